@@ -107,9 +107,15 @@ def context_advice_job(files: DataFrame, lines: DataFrame, days: int = 7, as_of=
     return fired_advice(account_reports(files, lines, days, as_of))
 
 
-def series_turns(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Canonical turns of the series reading (no ``"type"`` requirement)."""
+def series_turns(files: DataFrame, lines: DataFrame, days: int | None = None, as_of=None) -> DataFrame:
+    """Canonical turns of the series reading (no ``"type"`` requirement).
+
+    With ``days`` only files modified in that look-back are read, as the
+    dashboard does for its 7-day view; without it the whole lake is read.
+    """
     chosen = project_files(files)
+    if days is not None:
+        chosen = recent_files(chosen, days, as_of)
     return log_turns_as_turns(extract_turns(chosen, lines), chosen)
 
 
@@ -124,14 +130,21 @@ def usage_series(turns: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def usage_series_job(spark: SparkSession, files: DataFrame, lines: DataFrame, out_path: str) -> DataFrame:
+def usage_series_job(
+    spark: SparkSession,
+    files: DataFrame,
+    lines: DataFrame,
+    out_path: str,
+    days: int | None = None,
+    as_of=None,
+) -> DataFrame:
     """Write every series dataset below ``out_path`` and return rows per dataset and account.
 
     The parsed turns are staged once as Parquet, so the five datasets do not
     parse the log text five times.
     """
     staged = f"{out_path}/_turns"
-    series_turns(files, lines).write.mode("overwrite").parquet(staged)
+    series_turns(files, lines, days, as_of).write.mode("overwrite").parquet(staged)
     turns = spark.read.parquet(staged)
     summaries = []
     for name, df in usage_series(turns).items():
