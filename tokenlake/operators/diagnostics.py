@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenlake.functions.expressions import MIN_CONTEXT
 from tokenlake.functions.sql import TURNS_CTE
 from tokenlake.operators.turns import timed_turns
-from tokenlake.sources.paths import ensure_checkpoint_dir
+from tokenlake.sources.paths import scratch_dir
 
 SESSION_KEY = ("account_id", "session_id")
 CACHE_TTL_S = 300
@@ -191,48 +191,89 @@ def _next_at_or_after(nodes: DataFrame, offset: int, grid: int) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: cuts lineage, survives executor loss."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _segments(nodes: DataFrame, length: int) -> DataFrame:
+    """Each node's segment: runs of times with no gap of ``length`` or more.
+
+    A gap that long always opens a block, so segments chain independently.
+    Nodes are summarised per ``length``-wide bucket (min, max): only a
+    bucket's first time can open a segment, and only the previous bucket can
+    hold a time less than ``length`` before it.  The windows run over bucket
+    summaries, whose count is bounded by the account's time span.
+    """
+    b = _bucket(F.col("us"), length)
+    buckets = nodes.groupBy("account_id", b.alias("b")).agg(
+        F.min("us").alias("bmin"), F.max("us").alias("bmax")
+    )
+    w = Window.partitionBy("account_id").orderBy("b")
+    opens = (
+        F.lag("b").over(w).isNull()
+        | (F.lag("b").over(w) < F.col("b") - 1)
+        | (F.col("bmin") - F.lag("bmax").over(w) >= length)
+    )
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg = F.last(F.when(opens, F.col("bmin")), ignorenulls=True).over(running)
+    buckets = buckets.withColumn("seg", seg)
+    ends = buckets.groupBy("account_id", "seg").agg(F.max("bmax").alias("seg_end"))
+    return buckets.join(ends, ["account_id", "seg"]).select("account_id", "b", "seg", "seg_end")
+
+
 def block_starts(nodes: DataFrame, hours: int = BLOCK_HOURS, grid_s: int = 60) -> DataFrame:
     """Block starts per account from distinct turn times ``(account_id, us)``.
 
-    The earliest time opens a block; ``next(t)`` is the first time at or after
-    ``t + hours``; the starts are the orbit of the earliest time under ``next``.
-    Jump tables ``next^(2^k)`` are built by self-joins (uniform keys, no skew),
-    then the orbit is expanded level by level.  Each level is checkpointed to
-    the shared folder, which keeps plans small and survives executor loss.
-    Levels needed: log2 of the longest account span in blocks.
+    The first time of each segment (see :func:`_segments`) opens a block;
+    ``next(t)``, the first time at or after ``t + hours``, gives the following
+    start while it stays inside the segment.  Starts are the orbits of the
+    segment starts under ``next``: jump tables ``next^(2^k)`` are built by
+    self-joins on ``(account_id, us)`` (uniform keys, no skew), then each
+    orbit is expanded level by level.  The number of levels is log2 of the
+    longest segment in blocks.  Every level is written to the shared
+    checkpoint folder, which keeps plans small and survives executor loss.
+    ``nodes`` is read several times; pass a stored table.
     """
     spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    root = scratch_dir(spark, "blocks")
     length = hours * 3600 * _MICROS
-    jump = _next_at_or_after(nodes, length, grid_s * _MICROS).checkpoint(eager=True)
-    span = nodes.groupBy("account_id").agg((F.max("us") - F.min("us")).alias("span")).agg(
-        F.max("span")
-    ).first()[0]
+    segs = _written(_segments(nodes, length), f"{root}/segments")
+    placed = nodes.withColumn("b", _bucket(F.col("us"), length)).join(segs, ["account_id", "b"])
+    nxt = _next_at_or_after(nodes, length, grid_s * _MICROS)
+    jump = placed.join(nxt, ["account_id", "us"]).select(
+        "account_id", "us", F.when(F.col("nxt") <= F.col("seg_end"), F.col("nxt")).alias("nxt")
+    )
+    jump = _written(jump, f"{root}/jump0")
+    longest = segs.agg(F.max(F.col("seg_end") - F.col("seg"))).first()[0] or 0
     levels = 1
-    while span is not None and (1 << levels) <= span // length + 1:
+    while (1 << levels) < longest // length + 1:
         levels += 1
     tables = [jump]
-    for _ in range(1, levels):
+    for level in range(1, levels):
         prev = tables[-1]
-        nxt = prev.alias("p").join(
+        doubled = prev.alias("p").join(
             prev.alias("q"),
             (F.col("p.account_id") == F.col("q.account_id")) & (F.col("p.nxt") == F.col("q.us")),
             "left",
-        ).select(F.col("p.account_id").alias("account_id"), F.col("p.us").alias("us"), F.col("q.nxt").alias("nxt"))
-        tables.append(nxt.checkpoint(eager=True))
-    starts = nodes.groupBy("account_id").agg(F.min("us").alias("us"))
+        ).select(
+            F.col("p.account_id").alias("account_id"), F.col("p.us").alias("us"), F.col("q.nxt").alias("nxt")
+        )
+        tables.append(_written(doubled, f"{root}/jump{level}"))
+    starts = segs.select("account_id", F.col("seg").alias("us")).distinct()
     for level in reversed(range(levels)):
-        table = tables[level]
-        hop = starts.join(table, ["account_id", "us"]).where(F.col("nxt").isNotNull()).select(
+        hop = starts.join(tables[level], ["account_id", "us"]).where(F.col("nxt").isNotNull()).select(
             "account_id", F.col("nxt").alias("us")
         )
-        starts = starts.unionByName(hop).checkpoint(eager=True)
+        starts = _written(starts.unionByName(hop), f"{root}/starts{level}")
     return starts
 
 
 def usage_blocks_from_times(times: DataFrame, hours: int = BLOCK_HOURS) -> DataFrame:
     """Blocks from per-time aggregates ``(account_id, us, turns, total)``."""
     length = hours * 3600 * _MICROS
+    times = _written(times, scratch_dir(times.sparkSession, "block-times"))
     starts = block_starts(times.select("account_id", "us"), hours).withColumn(
         "hb", _bucket(F.col("us"), length)
     )
