@@ -55,3 +55,20 @@ def test_refresh_touches_only_changed_days(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "turns" / "day=2026-11-01").glob("*.parquet")) == day1
     row = read_turns_table(spark, table).where("file_id = 2").first()
     assert row["cache_creation_input_tokens"] == 7500
+
+
+def test_two_refreshes_in_a_row(spark, tmp_path):
+    table = str(tmp_path / "turns")
+    state = [(1, "acct", "p/a.jsonl", T0)]
+    lines = [_line(1, 1, 1, 6000)]
+    ingest_log_turns(spark, *_lake(spark, state, lines), table)
+    state = state + [(2, "acct", "p/b.jsonl", T0)]
+    lines = lines + [_line(2, 1, 3, 7000), _line(2, 2, 5, 8000)]
+    refresh_log_turns(spark, *_lake(spark, state, lines), table)
+    # b moves its rows off day 5 and a vanishes.
+    state = [(2, "acct", "p/b.jsonl", T0 + timedelta(hours=3))]
+    lines = [_line(2, 1, 3, 7000), _line(2, 2, 6, 8000)]
+    files_df, lines_df = _lake(spark, state, lines)
+    got = refresh_log_turns(spark, files_df, lines_df, table)
+    full = ingest_log_turns(spark, files_df, lines_df, str(tmp_path / "full"))
+    assert sort_rows(got.collect()) == sort_rows(full.collect())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenlake.functions.expressions import exact_div, floor_thousands, pct_one_decimal
 from tokenlake.functions.sql import TURNS_CTE, pct_sql
 from tokenlake.operators.sessions import OVERSIZE_LIMITS, session_summary, top_sessions
+from tokenlake.sources.paths import stored
 
 MISS_WASTE_FACTOR = 0.9
 
@@ -174,8 +175,13 @@ def usage_report_from_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def usage_report(turns: DataFrame) -> DataFrame:
-    """The flagship usage report, one row per account (see ``REPORT_COLUMNS``)."""
-    return usage_report_from_sessions(session_summary(turns))
+    """The flagship usage report, one row per account (see ``REPORT_COLUMNS``).
+
+    The session summary feeds both the scalar fields and the top sessions, so
+    it is stored once (one row per session, far fewer than turns) and both
+    branches read it; the turns are scanned and de-duplicated once.
+    """
+    return usage_report_from_sessions(stored(session_summary(turns), "sessions"))
 
 
 def report_json(report: DataFrame) -> DataFrame:

@@ -58,18 +58,31 @@ def read_turns_table(
 def ingest_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, out_path: str) -> DataFrame:
     """Parse the whole lake into a turns table at ``out_path`` and return it.
 
-    A re-run replaces the table.  A manifest of the files read is stored
-    beside the data, so :func:`refresh_log_turns` can continue from here.
+    A re-run replaces the table.  A manifest of the files read (with their
+    modification time and the days their rows fall on) is stored beside the
+    data, so :func:`refresh_log_turns` can continue from here.
     """
     write_turns_table(log_turns_with_day(files, lines), out_path)
-    _write_manifest(jsonl_files(files), out_path)
-    return read_turns_table(spark, out_path)
+    table = read_turns_table(spark, out_path, (*LOG_TURN_COLUMNS, "day"))
+    _write_manifest(jsonl_files(files), table, f"{out_path}/{MANIFEST_DIR}")
+    return table.select(*LOG_TURN_COLUMNS)
 
 
-def _write_manifest(listing: DataFrame, table_path: str) -> None:
-    listing.select("file_id", "modified_at").write.mode("overwrite").parquet(
-        f"{table_path}/{MANIFEST_DIR}"
+def _write_manifest(listing: DataFrame, rows: DataFrame, path: str) -> None:
+    """One row per listed file: id, modification time, days holding its rows.
+
+    A file's days are few (bounded by the days it was written on), so the set
+    per file stays small however many lines the file has.
+    """
+    days = rows.groupBy("file_id").agg(
+        F.collect_set("day").alias("days"), F.count_if(F.col("day").isNull()).alias("untimed")
     )
+    listing.select("file_id", "modified_at").join(days, "file_id", "left").select(
+        "file_id",
+        "modified_at",
+        F.coalesce("days", F.array().cast("array<date>")).alias("days"),
+        (F.coalesce("untimed", F.lit(0)) > 0).alias("has_untimed"),
+    ).write.mode("overwrite").parquet(path)
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
@@ -79,64 +92,91 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _day_filter(days: list, with_untimed: bool):
+    cond = F.col("day").isin(days) if days else F.lit(False)
+    return cond | F.col("day").isNull() if with_untimed else cond
+
+
 def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, table_path: str) -> DataFrame:
     """Bring the turns table at ``table_path`` up to date with the lake.
 
     The manifest from the last run lists each file with the modification time
-    it had then.  Files that are new or whose time changed are parsed again;
-    files that vanished lose their rows; all other rows stay as they are.
-    Rows are merged per file (delete, then insert) and only the day partitions
-    that gain or lose rows are rewritten.  With no change nothing is written.
+    it had then and the days its rows fall on.  Files that are new or whose
+    time changed are parsed again; files that vanished lose their rows; all
+    other rows stay as they are.  Rows are merged per file (delete, then
+    insert) and only the day partitions that gain or lose rows are read and
+    rewritten; the list of those days (bounded by the calendar) is the only
+    thing brought to the driver, to prune partitions.  With no change nothing
+    is written.
     """
     listing = jsonl_files(files).select("file_id", "file_path", "modified_at")
     manifest_path = f"{table_path}/{MANIFEST_DIR}"
+    stage_root = scratch_dir(spark, "refresh")
     if path_exists(spark, manifest_path):
-        seen = spark.read.parquet(manifest_path).select(
-            "file_id", F.col("modified_at").alias("seen_at")
+        # A snapshot: rewriting the whole table below also replaces its manifest folder.
+        spark.read.parquet(manifest_path).write.parquet(f"{stage_root}/seen")
+        seen = spark.read.parquet(f"{stage_root}/seen").select(
+            "file_id", F.col("modified_at").alias("seen_at"), "days", "has_untimed"
         )
     else:
-        seen = spark.createDataFrame([], "file_id bigint, seen_at timestamp")
-    changed = listing.join(seen, "file_id", "left").where(
+        seen = spark.createDataFrame([], "file_id bigint, seen_at timestamp, days array<date>, has_untimed boolean")
+    # The changed set is written once so every later step sees the same files.
+    changed = listing.join(seen.select("file_id", "seen_at"), "file_id", "left").where(
         F.col("seen_at").isNull() | (F.col("seen_at") != F.col("modified_at"))
     ).select("file_id", "file_path", "modified_at")
-    vanished = seen.join(listing, "file_id", "left_anti").select("file_id")
-    # The changed set is written once so every later step sees the same files.
-    stage_root = scratch_dir(spark, "refresh")
-    touched_path = f"{stage_root}/touched"
     changed.write.parquet(f"{stage_root}/changed")
     changed = spark.read.parquet(f"{stage_root}/changed")
-    changed.select("file_id").unionByName(vanished).write.parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
+    vanished = seen.join(listing, "file_id", "left_anti").select("file_id")
+    touched = changed.select("file_id").unionByName(vanished)
+    touched.write.parquet(f"{stage_root}/touched")
+    touched = spark.read.parquet(f"{stage_root}/touched")
     if touched.isEmpty():
         _delete_own(spark, stage_root)
         return read_turns_table(spark, table_path)
 
     fresh = log_turns_with_day(changed, lines)
-    if path_exists(spark, table_path) and path_exists(spark, f"{table_path}/_SUCCESS"):
+    fresh.write.parquet(f"{stage_root}/fresh")
+    fresh = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(f"{stage_root}/fresh")
+    old = seen.join(touched, "file_id", "left_semi")
+    old_days = old.select(F.explode("days").alias("day"))
+    day_rows = old_days.unionByName(fresh.select("day")).where(F.col("day").isNotNull()).distinct().collect()
+    days = sorted(r["day"] for r in day_rows)
+    untimed = bool(old.where("has_untimed").limit(1).count()) or bool(
+        fresh.where(F.col("day").isNull()).limit(1).count()
+    )
+    if path_exists(spark, f"{table_path}/_SUCCESS"):
         existing = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(table_path)
     else:
-        existing = spark.createDataFrame([], fresh.schema)
-    existing = existing.select(*fresh.columns)
-    old_days = existing.join(touched, "file_id", "left_semi").select("day")
-    days = old_days.unionByName(fresh.select("day")).distinct()
-    kept = existing.join(touched, "file_id", "left_anti").join(days, "day", "left_semi")
+        existing = spark.createDataFrame([], LOG_TURNS_TABLE_DDL)
+    kept = existing.where(_day_filter(days, untimed)).join(touched, "file_id", "left_anti")
     staged_path = f"{stage_root}/rows"
-    kept.unionByName(fresh).write.partitionBy("day").parquet(staged_path)
+    kept.unionByName(fresh.select(*existing.columns)).write.partitionBy("day").parquet(staged_path)
     staged = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(staged_path)
-    emptied = days.join(staged.select("day").distinct(), "day", "left_anti")
-    if emptied.isEmpty():
+    staged_days = {r["day"] for r in staged.select("day").distinct().collect()}
+    emptied = (set(days) | ({None} if untimed else set())) - staged_days
+    if not emptied:
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "day"
         ).parquet(table_path)
     else:
         # A day lost all its rows: rewrite the table as a whole from a staged copy.
         whole_path = f"{stage_root}/whole"
-        untouched = existing.join(days, "day", "left_anti")
-        untouched.unionByName(staged.select(*fresh.columns)).write.partitionBy("day").parquet(whole_path)
+        untouched = existing.where(~_day_filter(days, untimed) | (F.col("day").isNull() & F.lit(not untimed)))
+        untouched.unionByName(staged).write.partitionBy("day").parquet(whole_path)
         write_turns_table(spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(whole_path), table_path)
-    _write_manifest(listing, table_path)
+    table = read_turns_table(spark, table_path, (*LOG_TURN_COLUMNS, "day"))
+    changed_rows = table.where(_day_filter(days, untimed)).join(changed.select("file_id"), "file_id", "left_semi")
+    _write_manifest(listing, changed_rows, f"{stage_root}/manifest_changed")
+    kept_manifest = seen.join(listing.select("file_id"), "file_id", "left_semi").join(
+        changed.select("file_id"), "file_id", "left_anti"
+    ).select("file_id", F.col("seen_at").alias("modified_at"), "days", "has_untimed")
+    new_manifest = spark.read.parquet(f"{stage_root}/manifest_changed").join(
+        changed.select("file_id"), "file_id", "left_semi"
+    )
+    kept_manifest.unionByName(new_manifest).write.parquet(f"{stage_root}/manifest")
+    spark.read.parquet(f"{stage_root}/manifest").write.mode("overwrite").parquet(manifest_path)
     _delete_own(spark, stage_root)
-    return read_turns_table(spark, table_path)
+    return table.select(*LOG_TURN_COLUMNS)
 
 
 def union_turn_sources(log_turns: DataFrame, file_paths: DataFrame, turns: DataFrame) -> DataFrame:

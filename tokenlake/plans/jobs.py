@@ -35,6 +35,7 @@ from tokenlake.operators.series import (
     top_growth_curves,
 )
 from tokenlake.operators.turns import cache_timeline
+from tokenlake.sources.paths import stored
 from tokenlake.sources.lake import (
     exclude_subagents,
     extract_turns,
@@ -92,13 +93,13 @@ def context_report_job(
 
     With ``out_path`` the reports are written as text, one folder per account.
     """
-    reports = report_json(account_reports(files, lines, days, as_of))
+    reports = stored(report_json(account_reports(files, lines, days, as_of)), "report-json")
     all_owners = files.select("account_id").distinct()
     missing = all_owners.join(reports.select("account_id"), "account_id", "left_anti")
     result = reports.unionByName(no_files_report_json(missing, days))
     if out_path is not None:
-        result.write.mode("overwrite").partitionBy("account_id").text(out_path)
-        return spark.read.text(out_path).select("account_id", F.col("value").alias("report_json"))
+        result = stored(result, "reports")
+        result.repartition("account_id").write.mode("overwrite").partitionBy("account_id").text(out_path)
     return result
 
 

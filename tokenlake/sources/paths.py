@@ -53,3 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tokenlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df, name: str):
+    """Write ``df`` as Parquet to a new folder below the checkpoint root and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then read the stored table instead of recomputing (and
+    re-shuffling) it, and the lineage is cut at a copy every executor can read.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
