@@ -27,8 +27,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.load_turns(spark, table_path(data_dir, "turn_records"))
+# Text columns each family of queries needs from the turn records; the rest
+# stay out of the scan and the de-duplication shuffle.
+_ACCOUNT = ("account_id",)
+_SESSION = ("account_id", "session_id")
+_TIMED = ("account_id", "ts_text")
+_TIMED_SESSION = ("account_id", "session_id", "ts_text")
+_FILE = ("account_id", "file_path")
+_FILE_PROJECT = ("account_id", "file_path", "project")
+_SESSION_PLACE = ("account_id", "session_id", "project", "file_path")
+_SESSION_ORDER = ("account_id", "session_id", "file_path", "ts_text")
+
+
+def _turns(spark: SparkSession, data_dir: str, keep=records.IDENTITY_COLUMNS) -> DataFrame:
+    return records.load_turns(spark, table_path(data_dir, "turn_records"), keep)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,27 +59,27 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turn_sizes(spark, data_dir):
-    return turns.turn_sizes(_turns(spark, data_dir))
+    return turns.turn_sizes(_turns(spark, data_dir, ()))
 
 
 def flag_cache_misses(spark, data_dir):
-    return turns.flag_cache_misses(_turns(spark, data_dir))
+    return turns.flag_cache_misses(_turns(spark, data_dir, ()))
 
 
 def parse_timestamps(spark, data_dir):
-    return turns.parse_timestamps(_turns(spark, data_dir))
+    return turns.parse_timestamps(_turns(spark, data_dir, ("ts_text",)))
 
 
 def significant_turns(spark, data_dir):
-    return turns.significant_turn_rows(_turns(spark, data_dir))
+    return turns.significant_turn_rows(_turns(spark, data_dir, ("account_id", "session_id", "file_path")))
 
 
 def cache_timeline(spark, data_dir):
-    return turns.cache_timeline(_turns(spark, data_dir))
+    return turns.cache_timeline(_turns(spark, data_dir, _TIMED))
 
 
 def turns_chronological(spark, data_dir):
-    return turns.turns_chronological(_turns(spark, data_dir))
+    return turns.turns_chronological(_turns(spark, data_dir, ("account_id", "file_path", "ts_text")))
 
 
 def load_turn_records(spark, data_dir):
@@ -79,15 +91,15 @@ def load_turn_records(spark, data_dir):
 
 
 def session_rollup(spark, data_dir):
-    return sessions.session_rollup(_turns(spark, data_dir))
+    return sessions.session_rollup(_turns(spark, data_dir, _SESSION_PLACE))
 
 
 def session_stats(spark, data_dir):
-    return sessions.session_stats(sessions.session_peaks(_turns(spark, data_dir)))
+    return sessions.session_stats(sessions.session_peaks(_turns(spark, data_dir, _SESSION)))
 
 
 def oversized_counts(spark, data_dir):
-    return sessions.oversized_counts(sessions.session_peaks(_turns(spark, data_dir)))
+    return sessions.oversized_counts(sessions.session_peaks(_turns(spark, data_dir, _SESSION)))
 
 
 def top_sessions(spark, data_dir):
@@ -95,27 +107,27 @@ def top_sessions(spark, data_dir):
 
 
 def flag_sessions(spark, data_dir):
-    return sessions.flag_sessions(sessions.session_rollup(_turns(spark, data_dir)))
+    return sessions.flag_sessions(sessions.session_rollup(_turns(spark, data_dir, _SESSION_PLACE)))
 
 
 def session_profile(spark, data_dir):
-    return sessions.session_profile(_turns(spark, data_dir))
+    return sessions.session_profile(_turns(spark, data_dir, _SESSION_ORDER))
 
 
 def token_totals(spark, data_dir):
-    return report.token_totals(_turns(spark, data_dir))
+    return report.token_totals(_turns(spark, data_dir, _ACCOUNT))
 
 
 def report_period(spark, data_dir):
-    return report.report_period(_turns(spark, data_dir))
+    return report.report_period(_turns(spark, data_dir, _TIMED))
 
 
 def cache_hit_rate(spark, data_dir):
-    return report.cache_hit_rate(_turns(spark, data_dir))
+    return report.cache_hit_rate(_turns(spark, data_dir, _ACCOUNT))
 
 
 def miss_waste(spark, data_dir):
-    return report.miss_waste(_turns(spark, data_dir))
+    return report.miss_waste(_turns(spark, data_dir, _SESSION))
 
 
 def usage_report(spark, data_dir):
@@ -130,84 +142,84 @@ def recommendations(spark, data_dir):
 
 
 def file_rollup(spark, data_dir):
-    return series.file_rollup(_turns(spark, data_dir))
+    return series.file_rollup(_turns(spark, data_dir, _FILE_PROJECT))
 
 
 def context_growth(spark, data_dir):
-    return series.context_growth(_turns(spark, data_dir))
+    return series.context_growth(_turns(spark, data_dir, _FILE))
 
 
 def top_growth_curves(spark, data_dir):
-    return series.top_growth_curves(_turns(spark, data_dir))
+    return series.top_growth_curves(_turns(spark, data_dir, _FILE))
 
 
 def peak_histogram(spark, data_dir):
-    return series.peak_histogram(series.file_rollup(_turns(spark, data_dir)))
+    return series.peak_histogram(series.file_rollup(_turns(spark, data_dir, _FILE_PROJECT)))
 
 
 def daily_tokens(spark, data_dir):
-    return series.daily_tokens(_turns(spark, data_dir))
+    return series.daily_tokens(_turns(spark, data_dir, _TIMED))
 
 
 def series_counts(spark, data_dir):
-    return series.series_counts(_turns(spark, data_dir))
+    return series.series_counts(_turns(spark, data_dir, _FILE))
 
 
 # ---------------------------------------------------------------- breakdowns
 
 
 def daily_usage_by_account(spark, data_dir):
-    return breakdowns.daily_usage_by_account(_turns(spark, data_dir))
+    return breakdowns.daily_usage_by_account(_turns(spark, data_dir, _TIMED_SESSION))
 
 
 def daily_cache_hit_rate(spark, data_dir):
-    return breakdowns.daily_cache_hit_rate(_turns(spark, data_dir))
+    return breakdowns.daily_cache_hit_rate(_turns(spark, data_dir, _TIMED))
 
 
 def daily_tokens_local(spark, data_dir):
-    return breakdowns.daily_tokens_local(_turns(spark, data_dir), _accounts(spark, data_dir))
+    return breakdowns.daily_tokens_local(_turns(spark, data_dir, _TIMED), _accounts(spark, data_dir))
 
 
 def project_usage(spark, data_dir):
-    return breakdowns.project_usage(_turns(spark, data_dir))
+    return breakdowns.project_usage(_turns(spark, data_dir, ("account_id", "project", "session_id")))
 
 
 def oversized_sessions_by_plan(spark, data_dir):
-    return breakdowns.oversized_sessions_by_plan(_turns(spark, data_dir), _accounts(spark, data_dir))
+    return breakdowns.oversized_sessions_by_plan(_turns(spark, data_dir, _SESSION), _accounts(spark, data_dir))
 
 
 # ---------------------------------------------------------------- diagnostics
 
 
 def idle_gap_misses(spark, data_dir):
-    return diagnostics.idle_gap_misses(_turns(spark, data_dir))
+    return diagnostics.idle_gap_misses(_turns(spark, data_dir, _SESSION_ORDER))
 
 
 def wrapup_points(spark, data_dir):
-    return diagnostics.wrapup_points(_turns(spark, data_dir))
+    return diagnostics.wrapup_points(_turns(spark, data_dir, _SESSION_ORDER))
 
 
 def wrapup_points_by_window(spark, data_dir):
-    return diagnostics.wrapup_points_by_window(_turns(spark, data_dir), _accounts(spark, data_dir))
+    return diagnostics.wrapup_points_by_window(_turns(spark, data_dir, _SESSION_ORDER), _accounts(spark, data_dir))
 
 
 def usage_blocks(spark, data_dir):
-    return diagnostics.usage_blocks(_turns(spark, data_dir))
+    return diagnostics.usage_blocks(_turns(spark, data_dir, _TIMED))
 
 
 # ---------------------------------------------------------------- approximate
 
 
 def approx_daily_sessions(spark, data_dir):
-    return approx.approx_daily_sessions(_turns(spark, data_dir))
+    return approx.approx_daily_sessions(_turns(spark, data_dir, _TIMED_SESSION))
 
 
 def approx_peak_quantiles(spark, data_dir):
-    return approx.approx_peak_quantiles(sessions.session_peaks(_turns(spark, data_dir)))
+    return approx.approx_peak_quantiles(sessions.session_peaks(_turns(spark, data_dir, _SESSION)))
 
 
 def approx_heavy_sessions(spark, data_dir):
-    return approx.heavy_sessions(_turns(spark, data_dir))
+    return approx.heavy_sessions(_turns(spark, data_dir, _SESSION))
 
 
 # ---------------------------------------------------------------- validation
@@ -264,7 +276,8 @@ def ingest_log_turns(spark, data_dir):
 def union_turn_sources(spark, data_dir):
     files = _files(spark, data_dir)
     log_turns = lake.extract_turns(lake.jsonl_files(files), _lines(spark, data_dir))
-    return ingest.union_turn_sources(log_turns, files, _turns(spark, data_dir))
+    collected = _turns(spark, data_dir, ("account_id", "file_path", "session_id", "ts_text"))
+    return ingest.union_turn_sources(log_turns, files, collected)
 
 
 def report_turn_counts_from_logs(spark, data_dir):

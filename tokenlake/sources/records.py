@@ -111,42 +111,52 @@ def with_turn_measures(
 ) -> DataFrame:
     """Add ``ts``, ``day``, ``context``, ``total``, ``hit_pct`` and ``is_miss``.
 
-    Expects ``ts_text`` and the four counters with NULLs already replaced by 0.
+    Expects the four counters with NULLs already replaced by 0; ``ts`` and
+    ``day`` are added when ``ts_text`` is present.
     """
     ctx = context_size("input_tokens", "cache_read_input_tokens", "cache_creation_input_tokens")
+    if "ts_text" in df.columns:
+        df = df.withColumn("ts", parse_iso_instant("ts_text")).withColumn("day", utc_day("ts"))
     return (
-        df.withColumn("ts", parse_iso_instant("ts_text"))
-        .withColumn("day", utc_day("ts"))
-        .withColumn("context", ctx)
+        df.withColumn("context", ctx)
         .withColumn("total", total_size("context", "output_tokens"))
         .withColumn("hit_pct", hit_pct("context", "cache_read_input_tokens"))
         .withColumn("is_miss", cache_miss("context", "cache_read_input_tokens", min_context, miss_pct))
     )
 
 
+IDENTITY_COLUMNS = ("account_id", "project", "file_path", "session_id", "ts_text")
+
+
 def canonical_turns(
-    records: DataFrame, min_context: int = MIN_CONTEXT, miss_pct: int = MISS_PCT
+    records: DataFrame,
+    keep: tuple[str, ...] = IDENTITY_COLUMNS,
+    min_context: int = MIN_CONTEXT,
+    miss_pct: int = MISS_PCT,
 ) -> DataFrame:
     """One row per ``record_id`` with defaults applied and measures derived.
 
-    Copies are identical rows, so any one may stand for the record.  The
-    de-duplication is a hash aggregate on ``record_id`` (uniform keys, so no
-    skew); Catalyst prunes the columns a caller does not use through it.
+    Copies of a record are identical rows, so grouping by ``record_id`` with
+    the text columns as further keys and taking ``max`` of the numbers is an
+    exact de-duplication.  It plans as a hash aggregate (fixed-width buffers)
+    on uniformly spread keys.  ``keep`` names the text columns the caller
+    needs; leaving the others out keeps them out of the scan and the shuffle.
     """
-    deduped = records.dropDuplicates(["record_id"])
-    defaulted = deduped.select(
-        "record_id",
-        "account_id",
-        "project",
-        "file_path",
-        "seq",
-        F.coalesce("session_id", F.lit(UNKNOWN_SESSION)).alias("session_id"),
-        "ts_text",
-        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in COUNTERS],
+    keys = ["record_id", *keep]
+    deduped = records.groupBy(*keys).agg(
+        F.max("seq").alias("seq"), *[F.max(c).alias(c) for c in COUNTERS]
     )
-    return with_turn_measures(defaulted, min_context, miss_pct).select(*TURN_COLUMNS)
-
-
-def load_turns(spark: SparkSession, path: str) -> DataFrame:
-    """Read the collector's table and return canonical turns."""
-    return canonical_turns(read_turn_records(spark, path))
+    cols = []
+    for c in ("record_id", "account_id", "project", "file_path", "seq", "session_id", "ts_text"):
+        if c == "session_id" and c in keep:
+            cols.append(F.coalesce("session_id", F.lit(UNKNOWN_SESSION)).alias("session_id"))
+        elif c in keys or c == "seq":
+            cols.append(F.col(c))
+    defaulted = deduped.select(*cols, *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in COUNTERS])
+    measured = with_turn_measures(defaulted, min_context, miss_pct)
+    return measured.select(*[c for c in TURN_COLUMNS if c in measured.columns])
+
+
+def load_turns(spark: SparkSession, path: str, keep: tuple[str, ...] = IDENTITY_COLUMNS) -> DataFrame:
+    """Read the collector's table and return canonical turns (see :func:`canonical_turns`)."""
+    return canonical_turns(read_turn_records(spark, path), keep)
