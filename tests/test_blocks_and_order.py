@@ -3,6 +3,8 @@
 import random
 from datetime import timedelta
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, records_df
@@ -27,7 +29,8 @@ def _brute_blocks(times):
     return out
 
 
-def test_usage_blocks_equal_brute_force(spark):
+@pytest.mark.parametrize("max_in_task", [0, 3, 1_000_000])
+def test_usage_blocks_equal_brute_force(spark, max_in_task):
     rng = random.Random(7)
     rows, times = [], {}
     for i in range(400):
@@ -41,7 +44,7 @@ def test_usage_blocks_equal_brute_force(spark):
         times.setdefault(acct, []).append((ts.replace(tzinfo=None), total))
     got = {
         (r["account_id"], r["block_start"]): [r["turns"], r["total_tokens"]]
-        for r in usage_blocks(canonical_turns(records_df(spark, rows))).collect()
+        for r in usage_blocks(canonical_turns(records_df(spark, rows)), max_in_task=max_in_task).collect()
     }
     assert got == _brute_blocks(times)
 

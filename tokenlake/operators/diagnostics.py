@@ -8,12 +8,15 @@
 None of them sorts a session's or an account's turns in a single task.  Gaps
 are found with fixed time buckets (the previous turn within the lifetime can
 only sit in the same or the preceding bucket); the wrap-up point is an
-aggregate joined back to its session; blocks are chained with pointer doubling
-over distinct turn times.
+aggregate joined back to its session; blocks are chained per segment between
+pauses of five hours or more, in one task for segments of bounded size and by
+pointer doubling over distinct turn times for larger ones.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -208,7 +211,7 @@ def _segments(nodes: DataFrame, length: int) -> DataFrame:
     """
     b = _bucket(F.col("us"), length)
     buckets = nodes.groupBy("account_id", b.alias("b")).agg(
-        F.min("us").alias("bmin"), F.max("us").alias("bmax")
+        F.min("us").alias("bmin"), F.max("us").alias("bmax"), F.count(F.lit(1)).alias("bn")
     )
     w = Window.partitionBy("account_id").orderBy("b")
     opens = (
@@ -219,29 +222,88 @@ def _segments(nodes: DataFrame, length: int) -> DataFrame:
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seg = F.last(F.when(opens, F.col("bmin")), ignorenulls=True).over(running)
     buckets = buckets.withColumn("seg", seg)
-    ends = buckets.groupBy("account_id", "seg").agg(F.max("bmax").alias("seg_end"))
-    return buckets.join(ends, ["account_id", "seg"]).select("account_id", "b", "seg", "seg_end")
-
-
-def block_starts(nodes: DataFrame, hours: int = BLOCK_HOURS, grid_s: int = 60) -> DataFrame:
-    """Block starts per account from distinct turn times ``(account_id, us)``.
-
-    The first time of each segment (see :func:`_segments`) opens a block;
-    ``next(t)``, the first time at or after ``t + hours``, gives the following
-    start while it stays inside the segment.  Starts are the orbits of the
-    segment starts under ``next``: jump tables ``next^(2^k)`` are built by
-    self-joins on ``(account_id, us)`` (uniform keys, no skew), then each
-    orbit is expanded level by level.  The number of levels is log2 of the
-    longest segment in blocks.  Every level is written to the shared
-    checkpoint folder, which keeps plans small and survives executor loss.
-    ``nodes`` is read several times; pass a stored table.
+    ends = buckets.groupBy("account_id", "seg").agg(
+        F.max("bmax").alias("seg_end"), F.sum("bn").alias("seg_n")
+    )
+    return buckets.join(ends, ["account_id", "seg"]).select("account_id", "b", "seg", "seg_end", "seg_n")
+
+
+# Segments with at most this many distinct turn times are chained in one task.
+MAX_SEGMENT_IN_TASK = 2_000_000
+
+
+BLOCK_SCHEMA = "account_id string, start bigint, turns bigint, total_tokens bigint"
+
+
+def _chain_sorted(length: int):
+    """``mapInPandas`` body: the blocks of segments arriving sorted by
+    ``(account_id, seg, us)``, with their turn and token sums.
+
+    A segment may continue into the next Arrow batch, so the last segment of
+    each batch is held back (as a list of pieces, joined once) until its end
+    is seen.
     """
-    spark = nodes.sparkSession
-    root = scratch_dir(spark, "blocks")
-    length = hours * 3600 * _MICROS
-    segs = _written(_segments(nodes, length), f"{root}/segments")
-    placed = nodes.withColumn("b", _bucket(F.col("us"), length)).join(segs, ["account_id", "b"])
-    nxt = _next_at_or_after(nodes, length, grid_s * _MICROS)
+
+    def blocks_of(piece: pd.DataFrame, out: list) -> None:
+        times = piece["us"].to_numpy()
+        turns = np.concatenate([[0], np.cumsum(piece["turns"].to_numpy())])
+        total = np.concatenate([[0], np.cumsum(piece["total"].to_numpy())])
+        account = piece["account_id"].iloc[0]
+        i = 0
+        while i < len(times):
+            j = int(np.searchsorted(times, times[i] + length, side="left"))
+            out.append((account, int(times[i]), int(turns[j] - turns[i]), int(total[j] - total[i])))
+            i = j
+
+    def frame(out: list) -> pd.DataFrame:
+        return pd.DataFrame(out, columns=["account_id", "start", "turns", "total_tokens"]).astype(
+            {"start": "int64", "turns": "int64", "total_tokens": "int64"}
+        )
+
+    def run(batches):
+        pending: list = []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            acct = pdf["account_id"].to_numpy()
+            seg = pdf["seg"].to_numpy()
+            change = np.flatnonzero((acct[1:] != acct[:-1]) | (seg[1:] != seg[:-1])) + 1
+            bounds = [0, *change.tolist(), len(pdf)]
+            out: list = []
+            head_continues = bool(pending) and (
+                pending[-1]["account_id"].iloc[-1] == acct[0] and pending[-1]["seg"].iloc[-1] == seg[0]
+            )
+            if pending and not head_continues:
+                blocks_of(pd.concat(pending), out)
+                pending = []
+            for lo, hi in zip(bounds[:-2], bounds[1:-1]):
+                piece = pdf.iloc[lo:hi]
+                if lo == 0 and pending:
+                    blocks_of(pd.concat([*pending, piece]), out)
+                    pending = []
+                else:
+                    blocks_of(piece, out)
+            last = pdf.iloc[bounds[-2]:]
+            pending = [*pending, last] if (bounds[-2] == 0 and pending) else [last]
+            yield frame(out)
+        out = []
+        if pending:
+            blocks_of(pd.concat(pending), out)
+        yield frame(out)
+
+    return run
+
+
+def _doubling_starts(placed: DataFrame, segs: DataFrame, length: int, grid_s: int, root: str) -> DataFrame:
+    """Block starts of the given segments by pointer doubling (any segment size).
+
+    ``next(t)`` is kept while it stays inside ``t``'s segment.  Jump tables
+    ``next^(2^k)`` are built by self-joins on ``(account_id, us)`` (uniform
+    keys, no skew), then each segment's orbit is expanded level by level;
+    the number of levels is log2 of the longest segment in blocks.
+    """
+    spark = placed.sparkSession
+    nxt = _next_at_or_after(placed.select("account_id", "us"), length, grid_s * _MICROS)
     jump = placed.join(nxt, ["account_id", "us"]).select(
         "account_id", "us", F.when(F.col("nxt") <= F.col("seg_end"), F.col("nxt")).alias("nxt")
     )
@@ -270,28 +332,56 @@ def block_starts(nodes: DataFrame, hours: int = BLOCK_HOURS, grid_s: int = 60) -
     return starts
 
 
-def usage_blocks_from_times(times: DataFrame, hours: int = BLOCK_HOURS) -> DataFrame:
-    """Blocks from per-time aggregates ``(account_id, us, turns, total)``."""
+def usage_blocks_from_times(
+    times: DataFrame, hours: int = BLOCK_HOURS, max_in_task: int = MAX_SEGMENT_IN_TASK, grid_s: int = 60
+) -> DataFrame:
+    """Blocks from per-instant aggregates ``(account_id, us, turns, total)``.
+
+    A gap of ``hours`` or more always opens a block, so accounts are cut into
+    segments at such gaps (see :func:`_segments`) and each segment chains on
+    its own: its first time opens a block and the first time at or after a
+    block's end opens the next.  A segment with at most ``max_in_task``
+    distinct times is chained in one task: partitions are hashed by segment,
+    sorted by time and streamed through ``mapInPandas``, which emits each
+    block with its sums.  Larger segments, such as a busy account that never
+    pauses, go through :func:`_doubling_starts`, which spreads any segment
+    over the cluster; their turns are then matched to the starts.
+    Intermediate tables are written to the shared checkpoint folder.
+    """
+    spark = times.sparkSession
+    root = scratch_dir(spark, "blocks")
     length = hours * 3600 * _MICROS
-    times = _written(times, scratch_dir(times.sparkSession, "block-times"))
-    starts = block_starts(times.select("account_id", "us"), hours).withColumn(
-        "hb", _bucket(F.col("us"), length)
+    times = _written(times.select("account_id", "us", "turns", "total"), f"{root}/times")
+    segs = _written(_segments(times, length), f"{root}/segments")
+    placed = times.withColumn("b", _bucket(F.col("us"), length)).join(segs, ["account_id", "b"])
+    small = (
+        placed.where(F.col("seg_n") <= max_in_task)
+        .select("account_id", "seg", "us", "turns", "total")
+        .repartition("account_id", "seg")
+        .sortWithinPartitions("account_id", "seg", "us")
     )
-    # At most one block starts in each `hours`-aligned bucket, so a time's block
-    # starts in its own bucket or the one before.
-    cand = times.withColumn(
-        "hb", F.explode(F.array(_bucket(F.col("us"), length), _bucket(F.col("us"), length) - 1))
-    )
-    matched = cand.join(
-        starts.select("account_id", "hb", F.col("us").alias("start")), ["account_id", "hb"]
-    ).where((F.col("start") <= F.col("us")) & (F.col("us") < F.col("start") + length))
-    return matched.groupBy("account_id", "start").agg(
-        F.sum("turns").alias("turns"), F.sum("total").alias("total_tokens")
-    ).select(
-        "account_id",
-        F.timestamp_micros("start").alias("block_start"),
-        "turns",
-        "total_tokens",
+    blocks = small.mapInPandas(_chain_sorted(length), BLOCK_SCHEMA)
+    large_segs = segs.where(F.col("seg_n") > max_in_task)
+    if large_segs.limit(1).count():
+        large = placed.where(F.col("seg_n") > max_in_task)
+        starts = _doubling_starts(large, large_segs, length, grid_s, root).withColumn(
+            "hb", _bucket(F.col("us"), length)
+        )
+        # At most one block starts in each `hours`-aligned bucket, so a time's
+        # block starts in its own bucket or the one before.
+        cand = large.select("account_id", "us", "turns", "total").withColumn(
+            "hb", F.explode(F.array(_bucket(F.col("us"), length), _bucket(F.col("us"), length) - 1))
+        )
+        matched = cand.join(
+            starts.select("account_id", "hb", F.col("us").alias("start")), ["account_id", "hb"]
+        ).where((F.col("start") <= F.col("us")) & (F.col("us") < F.col("start") + length))
+        blocks = blocks.unionByName(
+            matched.groupBy("account_id", "start").agg(
+                F.sum("turns").alias("turns"), F.sum("total").alias("total_tokens")
+            )
+        )
+    return blocks.select(
+        "account_id", F.timestamp_micros("start").alias("block_start"), "turns", "total_tokens"
     )
 
 
@@ -302,11 +392,11 @@ def turn_times(turns: DataFrame) -> DataFrame:
     )
 
 
-def usage_blocks(turns: DataFrame, hours: int = BLOCK_HOURS) -> DataFrame:
+def usage_blocks(turns: DataFrame, hours: int = BLOCK_HOURS, max_in_task: int = MAX_SEGMENT_IN_TASK) -> DataFrame:
     """Usage per fixed-length block: the first turn opens ``[start, start + hours)``;
     the first turn at or after a block's end opens the next.  A block does not
     extend with later activity (unlike a session window)."""
-    return usage_blocks_from_times(turn_times(turns), hours)
+    return usage_blocks_from_times(turn_times(turns), hours, max_in_task)
 
 
 # Reference SQL (DuckDB) for the queries above; see tokenlake.functions.sql.
