@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenlake.functions.sql import TURNS_CTE
+from tokenlake.sources.paths import stored
 
 from tokenlake.operators.turns import timed_turns
 
@@ -47,15 +48,17 @@ def approx_peak_quantiles(
 def heavy_sessions(turns: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Sessions holding at least ``min_share`` of all tokens, with their totals.
 
-    Session totals come from a partial-then-final aggregate; the grand total is
-    one scalar from a one-row aggregate, compared in exact decimal arithmetic.
+    Session totals come from a partial-then-final aggregate, stored once; the
+    grand total is one scalar summed from them, compared in exact decimal
+    arithmetic.
     At most ``1 / min_share`` sessions can qualify.  The totals are exact, which
     is within any error an approximate heavy-hitter sketch would be allowed.
     """
-    grand = turns.agg(F.sum("total")).first()[0] or 0
-    per_session = turns.groupBy("account_id", "session_id").agg(
-        F.sum("total").alias("est_tokens")
+    per_session = stored(
+        turns.groupBy("account_id", "session_id").agg(F.sum("total").alias("est_tokens")),
+        "session-totals",
     )
+    grand = per_session.agg(F.sum("est_tokens")).first()[0] or 0
     share = F.col("est_tokens").cast("decimal(38,6)")
     return per_session.where(share >= F.lit(grand).cast("decimal(38,6)") * F.lit(min_share)).select(
         "account_id", "session_id", "est_tokens"

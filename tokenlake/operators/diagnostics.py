@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenlake.functions.expressions import MIN_CONTEXT
 from tokenlake.functions.sql import TURNS_CTE
 from tokenlake.operators.turns import timed_turns
-from tokenlake.sources.paths import scratch_dir
+from tokenlake.sources.paths import scratch_dir, stored
 
 SESSION_KEY = ("account_id", "session_id")
 CACHE_TTL_S = 300
@@ -70,12 +70,15 @@ def idle_gap_misses(turns: DataFrame, ttl_s: int = CACHE_TTL_S, min_context: int
         F.unix_micros("ts").alias("us"),
     ).withColumn("b", _bucket(F.col("us"), width))
     first_turn = F.struct("us", "eligible", "is_miss")
-    buckets = t.groupBy(*SESSION_KEY, "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("eligible").alias("ne"),
-        F.count_if("is_miss").alias("nm"),
-        F.min_by(first_turn, _turn_order()).alias("first"),
-        F.max("us").alias("max_us"),
+    buckets = stored(
+        t.groupBy(*SESSION_KEY, "b").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if("eligible").alias("ne"),
+            F.count_if("is_miss").alias("nm"),
+            F.min_by(first_turn, _turn_order()).alias("first"),
+            F.max("us").alias("max_us"),
+        ),
+        "gap-buckets",
     )
     w = Window.partitionBy(*SESSION_KEY).orderBy("b")
     prev_b = F.lag("b").over(w)
@@ -110,14 +113,18 @@ def idle_gap_misses(turns: DataFrame, ttl_s: int = CACHE_TTL_S, min_context: int
 
 
 def _wrapup(timed: DataFrame, reached: Column) -> DataFrame:
-    o = _turn_order()
-    t = timed.withColumn("o", o)
-    crossing = t.where(reached).groupBy(*SESSION_KEY).agg(F.min("o").alias("co"))
+    # The turns feed two branches (the crossing and the join back), so they
+    # are stored once instead of being read and de-duplicated twice.
+    t = stored(
+        timed.select(*SESSION_KEY, _turn_order().alias("o"), "total", reached.alias("reached")),
+        "wrapup-turns",
+    )
+    crossing = t.where("reached").groupBy(*SESSION_KEY).agg(F.min("o").alias("co"))
     joined = t.select(*SESSION_KEY, "o", "total").join(crossing, list(SESSION_KEY))
     after = F.col("o") > F.col("co")
-    return joined.groupBy(*SESSION_KEY).agg(
+    # The crossing is one value per session, so it joins the grouping keys.
+    return joined.groupBy(*SESSION_KEY, "co").agg(
         F.count_if(F.col("o") < F.col("co")).alias("turn_index"),
-        F.first("co").alias("co"),
         F.count_if(after).alias("turns_after"),
         F.coalesce(F.sum(F.when(after, F.col("total"))), F.lit(0).cast("bigint")).alias(
             "tokens_after"
@@ -174,7 +181,9 @@ def _next_at_or_after(nodes: DataFrame, offset: int, grid: int) -> DataFrame:
         .orderBy(F.desc("key"), F.asc("kind"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answered = u.withColumn("found", F.last("hit", ignorenulls=True).over(w_in)).where("kind = 1")
+    answered = stored(
+        u.withColumn("found", F.last("hit", ignorenulls=True).over(w_in)).where("kind = 1"), "next-answers"
+    )
     bucket_min = data.withColumn("fb", _bucket(F.col("key"), grid)).groupBy("account_id", "fb").agg(
         F.min("key").alias("bmin")
     )

@@ -13,6 +13,7 @@ from tokenlake.functions.expressions import MIN_CONTEXT
 from tokenlake.functions.sql import TURNS_CTE
 from tokenlake.operators.ordering import global_row_number
 from tokenlake.operators.turns import significant_turns, timed_turns
+from tokenlake.sources.paths import stored
 
 FILE_KEY = ("account_id", "file_path")
 HISTOGRAM_BINS = 20
@@ -56,11 +57,15 @@ def context_growth(turns: DataFrame, min_context: int = MIN_CONTEXT) -> DataFram
 def top_growth_curves(turns: DataFrame, k: int = 10, min_context: int = MIN_CONTEXT) -> DataFrame:
     """Per account: growth curves of the ``k`` files with the highest peaks.
 
-    Ranked by peak descending, then path.  The ranking keeps at most ``k`` rows
-    per account in each task before its shuffle; the ranked files select their
-    turns with an equi-join on the file key.
+    Ranked by peak descending, then path.  The significant turns are stored
+    once (they feed the ranking and the curves).  The ranking keeps at most
+    ``k`` rows per account in each task before its shuffle; the ranked files
+    select their turns with an equi-join on the file key.
     """
-    sig = significant_turns(turns, min_context).select(*FILE_KEY, "seq", "record_id", "context")
+    sig = stored(
+        significant_turns(turns, min_context).select(*FILE_KEY, "seq", "record_id", "context"),
+        "significant-turns",
+    )
     peaks = sig.groupBy(*FILE_KEY).agg(F.max("context").alias("peak"))
     w = Window.partitionBy("account_id").orderBy(F.desc("peak"), F.asc("file_path"))
     ranked = peaks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -81,6 +86,8 @@ def peak_histogram(files: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     closed.  With a single distinct peak the range is widened by 0.5 K each way,
     which puts every file in the middle bin.  ``files`` is :func:`file_rollup`.
     """
+    # The file peaks feed the ranges, the counts and the grid: stored once.
+    files = stored(files.select("account_id", "peak_k"), "file-peaks")
     rng = files.groupBy("account_id").agg(
         F.min("peak_k").alias("lo0"), F.max("peak_k").alias("hi0")
     )

@@ -27,20 +27,22 @@ def turn_records_validation(records: DataFrame, late_after_days: int = 1) -> Dat
     """Per account: rows, records, copies, NULL session ids, untimed, NULL counters, late.
 
     A record is late when it is timed and arrived more than ``late_after_days``
-    after its turn.  Copies are collapsed by a partial aggregate on
-    ``record_id`` first, so the per-account step sees one row per record.
+    after its turn.  Copies are collapsed by an aggregate on ``record_id``
+    first, so the per-account step sees one row per record.
     """
     any_null_counter = F.lit(False)
     for c in COUNTERS:
         any_null_counter = any_null_counter | F.col(c).isNull()
-    per_record = records.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("copies_seen"),
-        F.first("account_id").alias("account_id"),
-        F.first(F.col("session_id").isNull()).alias("null_session"),
-        F.first("ts_text").alias("ts_text"),
-        F.first(any_null_counter).alias("null_counter"),
-        F.first("ingested_at").alias("ingested_at"),
-    ).withColumn("ts", parse_iso_instant("ts_text"))
+    # Copies are identical rows: the other columns are further grouping keys,
+    # which keeps the aggregate hash-based.
+    per_record = records.groupBy(
+        "record_id",
+        "account_id",
+        F.col("session_id").isNull().alias("null_session"),
+        "ts_text",
+        any_null_counter.alias("null_counter"),
+        "ingested_at",
+    ).agg(F.count(F.lit(1)).alias("copies_seen")).withColumn("ts", parse_iso_instant("ts_text"))
     late = F.col("ts").isNotNull() & (
         F.col("ingested_at") > F.col("ts") + F.make_dt_interval(F.lit(late_after_days))
     )
@@ -79,10 +81,8 @@ def is_valid_json(lines: pd.Series) -> pd.Series:
 
 def log_lines_validation(lines: DataFrame) -> DataFrame:
     """Per account: rows, distinct lines, copies, empty lines, invalid JSON, usage lines."""
-    per_line = lines.groupBy("file_id", "line_no").agg(
-        F.count(F.lit(1)).alias("copies_seen"),
-        F.first("account_id").alias("account_id"),
-        F.first("line").alias("line"),
+    per_line = lines.groupBy("file_id", "line_no", "account_id", "line").agg(
+        F.count(F.lit(1)).alias("copies_seen")
     )
     blank = F.col("line").rlike(_BLANK_PATTERN)
     checked = per_line.select(

@@ -98,7 +98,6 @@ def context_report_job(
     missing = all_owners.join(reports.select("account_id"), "account_id", "left_anti")
     result = reports.unionByName(no_files_report_json(missing, days))
     if out_path is not None:
-        result = stored(result, "reports")
         result.repartition("account_id").write.mode("overwrite").partitionBy("account_id").text(out_path)
     return result
 

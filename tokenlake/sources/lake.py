@@ -128,10 +128,12 @@ def exclude_subagents(files: DataFrame, dirs: tuple[str, ...] = SUBAGENT_DIRS) -
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each physical line ``(file_id, line_no)`` once, however often delivered.
 
-    Copies are identical rows.  The hash aggregate on the two keys spreads even
-    a file that holds a large share of all lines over every reducer.
+    Copies are identical rows, so a plain ``distinct`` is an exact
+    de-duplication; it plans as a hash aggregate (no sort of long line texts)
+    keyed by the whole row, which spreads even a file holding a large share
+    of all lines over every reducer.
     """
-    return lines.dropDuplicates(["file_id", "line_no"])
+    return lines.select("file_id", "line_no", "account_id", "line").distinct()
 
 
 def lines_of_files(files: DataFrame, lines: DataFrame) -> DataFrame:
