@@ -42,6 +42,8 @@ EXACT = {
     "daily_tokens_local": (catalog.daily_tokens_local, breakdowns.DAILY_TOKENS_LOCAL_SQL),
     "project_usage": (catalog.project_usage, breakdowns.PROJECT_USAGE_SQL),
     "oversized_sessions_by_plan": (catalog.oversized_sessions_by_plan, breakdowns.OVERSIZED_SESSIONS_BY_PLAN_SQL),
+    "hourly_cache_misses": (catalog.hourly_cache_misses, breakdowns.HOURLY_CACHE_MISSES_SQL),
+    "cache_reuse": (catalog.cache_reuse, breakdowns.CACHE_REUSE_SQL),
     "idle_gap_misses": (catalog.idle_gap_misses, diagnostics.IDLE_GAP_MISSES_SQL),
     "wrapup_points": (catalog.wrapup_points, diagnostics.WRAPUP_POINTS_SQL),
     "wrapup_points_by_window": (catalog.wrapup_points_by_window, diagnostics.WRAPUP_POINTS_BY_WINDOW_SQL),

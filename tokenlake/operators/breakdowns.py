@@ -110,6 +110,43 @@ def oversized_sessions_by_plan(
     )
 
 
+def hourly_cache_misses(turns: DataFrame) -> DataFrame:
+    """Per account and UTC hour of day: timed turns, misses and hit rate.
+
+    Shows when in the day the cache misses (after breaks, overnight), which
+    the daily series averages away.  The hour is taken from the instant, not
+    the session zone.
+    """
+    hour = (F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) % 24).cast("int")
+    agg = timed_turns(turns).groupBy("account_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("turns"), F.count_if("is_miss").alias("cache_misses")
+    )
+    return agg.withColumn(
+        "cache_hit_rate_pct", pct_one_decimal(F.col("turns") - F.col("cache_misses"), "turns")
+    )
+
+
+def cache_reuse(turns: DataFrame) -> DataFrame:
+    """Per account: how often each token written to the cache was read back.
+
+    ``reuse_ratio`` is cache reads over cache writes (NULL with no writes);
+    ``uncached_input_pct`` is the share of input-side tokens sent uncached, to
+    one decimal.  A ratio near 1 means the cache barely pays for its writes.
+    """
+    agg = turns.groupBy("account_id").agg(
+        F.sum("input_tokens").alias("_in"),
+        F.sum("cache_read_input_tokens").alias("_cr"),
+        F.sum("cache_creation_input_tokens").alias("_cc"),
+    )
+    return agg.select(
+        "account_id",
+        floor_thousands("_cr").alias("cache_read_k"),
+        floor_thousands("_cc").alias("cache_creation_k"),
+        F.try_divide(F.col("_cr").cast("double"), F.col("_cc").cast("double")).alias("reuse_ratio"),
+        pct_one_decimal("_in", F.col("_in") + F.col("_cr") + F.col("_cc")).alias("uncached_input_pct"),
+    )
+
+
 # Reference SQL (DuckDB) for the queries above; see tokenlake.functions.sql.
 DAILY_USAGE_BY_ACCOUNT_SQL = TURNS_CTE + """SELECT account_id, day, count(DISTINCT session_id) AS sessions,
        count(*) AS turns, sum(total)::BIGINT AS total_tokens, count(*) FILTER (WHERE is_miss) AS cache_misses
@@ -133,3 +170,13 @@ SELECT coalesce(a.plan, 'unknown') AS plan, count(*) AS sessions,
        count(*) FILTER (WHERE peak > 200000) AS sessions_over_200k,
        count(*) FILTER (WHERE peak > 400000) AS sessions_over_400k
 FROM s LEFT JOIN accounts a USING (account_id) GROUP BY ALL"""
+HOURLY_CACHE_MISSES_SQL = TURNS_CTE + f"""SELECT account_id, (epoch_us(ts) // 3600000000 % 24)::INTEGER AS hour,
+       count(*) AS turns, count(*) FILTER (WHERE is_miss) AS cache_misses,
+       {pct_sql("count(*) - count(*) FILTER (WHERE is_miss)", "count(*)")} AS cache_hit_rate_pct
+FROM turns WHERE ts IS NOT NULL GROUP BY ALL"""
+CACHE_REUSE_SQL = TURNS_CTE + f"""SELECT account_id, (sum(cache_read_input_tokens) // 1000)::BIGINT AS cache_read_k,
+       (sum(cache_creation_input_tokens) // 1000)::BIGINT AS cache_creation_k,
+       CASE WHEN sum(cache_creation_input_tokens) = 0 THEN NULL
+            ELSE sum(cache_read_input_tokens)::DOUBLE / sum(cache_creation_input_tokens)::DOUBLE END AS reuse_ratio,
+       {pct_sql("sum(input_tokens)", "sum(input_tokens) + sum(cache_read_input_tokens) + sum(cache_creation_input_tokens)")} AS uncached_input_pct
+FROM turns GROUP BY ALL"""

@@ -188,6 +188,14 @@ def oversized_sessions_by_plan(spark, data_dir):
     return breakdowns.oversized_sessions_by_plan(_turns(spark, data_dir, _SESSION), _accounts(spark, data_dir))
 
 
+def hourly_cache_misses(spark, data_dir):
+    return breakdowns.hourly_cache_misses(_turns(spark, data_dir, _TIMED))
+
+
+def cache_reuse(spark, data_dir):
+    return breakdowns.cache_reuse(_turns(spark, data_dir, _ACCOUNT))
+
+
 # ---------------------------------------------------------------- diagnostics
 
 
