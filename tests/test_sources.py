@@ -52,3 +52,37 @@ def test_turn_records_schema_is_checked(spark, tmp_path):
 def test_tables_read_with_declared_schema(spark, data_root):
     df = read_turn_records(spark, os.path.join(data_root, "sf0.001", "turn_records.parquet"))
     assert [f.name for f in df.schema.fields][:3] == ["record_id", "account_id", "project"]
+
+
+def test_tree_round_trip_matches_tables(spark, data_root, tmp_path):
+    """Write the smallest lake out as a tree of files, read it back, compare."""
+    from tokenlake.plans import catalog
+    from tokenlake.sources.lake import distinct_lines, read_log_lines
+
+    d = f"{data_root}/sf0.001"
+    files = read_log_files(spark, catalog.table_path(d, "log_files"))
+    lines = distinct_lines(read_log_lines(spark, catalog.table_path(d, "log_lines")))
+    one = files.select("account_id").orderBy("account_id").first()["account_id"]
+    # Spark's file listing skips names starting with '_' or '.', so such paths stay out.
+    mine = files.where(F.col("account_id") == one).where(
+        ~F.col("file_path").rlike("(^|/)[_.]") & F.col("file_path").endswith(".jsonl")
+    )
+    root = tmp_path / "tree"
+    by_file = {}
+    for r in lines.join(mine.select("file_id", "file_path"), "file_id").collect():
+        by_file.setdefault(r["file_path"], []).append((r["line_no"], r["line"]))
+    for path, rows in by_file.items():
+        target = root / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        rows.sort()
+        assert [n for n, _ in rows] == list(range(1, len(rows) + 1))
+        target.write_text("\n".join(t for _, t in rows) + "\n", encoding="utf-8")
+    tree_files, tree_lines = read_log_tree(spark, str(root), one)
+    a = extract_turns(tree_files, tree_lines).join(tree_files, "file_id").select(
+        "file_path", "line_no", "session_id", "ts_text", "input_tokens", "output_tokens"
+    )
+    b = extract_turns(mine, lines).join(mine, "file_id").select(
+        "file_path", "line_no", "session_id", "ts_text", "input_tokens", "output_tokens"
+    )
+    assert a.count() > 0
+    assert sorted(a.collect()) == sorted(b.collect())

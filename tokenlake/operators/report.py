@@ -81,17 +81,17 @@ def cache_hit_rate(turns: DataFrame) -> DataFrame:
     )
 
 
-def _miss_waste_expr(misses, sum_peak, sessions):
-    # misses * (mean peak in K) * 0.9, in double arithmetic, truncated.
+def _miss_waste_expr(misses, sum_peak, sessions, factor: float = MISS_WASTE_FACTOR):
+    # misses * (mean peak in K) * factor, in double arithmetic, truncated.
     mean_k = sum_peak.cast("double") / 1000.0 / sessions.cast("double")
-    return F.floor(misses.cast("double") * mean_k * MISS_WASTE_FACTOR).cast("bigint")
+    return F.floor(misses.cast("double") * mean_k * factor).cast("bigint")
 
 
-def miss_waste(turns: DataFrame) -> DataFrame:
+def miss_waste(turns: DataFrame, factor: float = MISS_WASTE_FACTOR) -> DataFrame:
     """Per account: estimated extra K tokens from misses.
 
-    ``misses x mean session peak (K) x 0.9``; the missed turns' own sizes play
-    no part.  Peaks are per session, misses per turn.
+    ``misses x mean session peak (K) x factor``; the missed turns' own sizes
+    play no part.  Peaks are per session, misses per turn.
     """
     sessions = turns.groupBy("account_id", "session_id").agg(
         F.max("context").alias("peak"), F.count_if("is_miss").alias("misses")
@@ -101,7 +101,7 @@ def miss_waste(turns: DataFrame) -> DataFrame:
     )
     return agg.select(
         "account_id",
-        _miss_waste_expr(F.col("m"), F.col("p"), F.col("n")).alias("extra_tokens_from_misses_k"),
+        _miss_waste_expr(F.col("m"), F.col("p"), F.col("n"), factor).alias("extra_tokens_from_misses_k"),
     )
 
 

@@ -42,33 +42,78 @@ ADVICE = {
 }
 
 
-def recommendations(report: DataFrame) -> DataFrame:
-    """Six rows per account: ``(rule, fired, observed, threshold, advice)``."""
+def _rule(name: str, fired, observed, threshold: float, any_turns):
+    return F.struct(
+        F.lit(name).alias("rule"),
+        (fired & any_turns).alias("fired"),
+        observed.cast("double").alias("observed"),
+        F.lit(float(threshold)).alias("threshold"),
+        F.lit(ADVICE[name]).alias("advice"),
+    )
+
+
+def rule_large_context(limit_k: int = 200):
+    """Mean session peak (truncated K) above ``limit_k``: reset sessions sooner."""
     a = F.col("avg_final_context_k")
+    return _rule("large_context", a > limit_k, a, limit_k, F.col("total_turns") > 0)
+
+
+def rule_oversized_sessions(limit: int = 0):
+    """Some session passed 400K tokens: split the work."""
     o = F.col("sessions_over_400k")
+    return _rule("oversized_sessions", o > limit, o, limit, F.col("total_turns") > 0)
+
+
+def rule_low_hit_rate(min_pct: float = 90):
+    """Hit rate (one decimal) below ``min_pct``: prompt before the cache expires."""
     h = F.col("cache_hit_rate_pct")
-    m = F.col("cache_misses")
-    n = F.col("total_turns")
+    return _rule("low_hit_rate", h < min_pct, h, min_pct, F.col("total_turns") > 0)
+
+
+def rule_frequent_misses(max_pct: float = 5):
+    """Misses above ``max_pct``% of turns (cross-multiplied, exact): pause less."""
+    m, n = F.col("cache_misses"), F.col("total_turns")
+    observed = F.try_divide(m * 100, n.cast("double"))
+    return _rule("frequent_misses", m * 100 > n * max_pct, observed, max_pct, n > 0)
+
+
+def rule_miss_waste(limit_k: int = 1000):
+    """Estimated waste above ``limit_k`` thousand tokens: keep sessions short."""
     w = F.col("extra_tokens_from_misses_k")
-    i = F.col("total_input_k")
-    u = F.col("total_output_k")
-
-    def rule(name, fired, observed, threshold):
-        return F.struct(
-            F.lit(name).alias("rule"),
-            (fired & (n > 0)).alias("fired"),
-            observed.cast("double").alias("observed"),
-            F.lit(float(threshold)).alias("threshold"),
-            F.lit(ADVICE[name]).alias("advice"),
-        )
+    return _rule("miss_waste", w > limit_k, w, limit_k, F.col("total_turns") > 0)
+
+
+def rule_verbose_output(max_ratio: float = 0.3):
+    """Output above ``max_ratio`` of the uncached input (both truncated K): shorter replies.
+
+    Cross-multiplied in whole percent, so an account with no uncached input
+    fires as soon as it has output; the observed ratio is then NULL.
+    """
+    i, u = F.col("total_input_k"), F.col("total_output_k")
+    pct = int(round(max_ratio * 100))
+    observed = F.try_divide(u, i.cast("double"))
+    return _rule("verbose_output", u * 100 > i * pct, observed, max_ratio, F.col("total_turns") > 0)
+
+
+def recommendations(
+    report: DataFrame,
+    large_context_k: int = 200,
+    min_hit_pct: float = 90,
+    max_miss_pct: float = 5,
+    waste_limit_k: int = 1000,
+    verbose_ratio: float = 0.3,
+) -> DataFrame:
+    """Six rows per account: ``(rule, fired, observed, threshold, advice)``.
 
+    No rule fires for an account without turns.
+    """
     rules = F.array(
-        rule("large_context", a > 200, a, 200),
-        rule("oversized_sessions", o > 0, o, 0),
-        rule("low_hit_rate", h < 90, h, 90),
-        rule("frequent_misses", m * 100 > n * 5, F.try_divide(m * 100, n.cast("double")), 5),
-        rule("miss_waste", w > 1000, w, 1000),
-        rule("verbose_output", u * 100 > i * 30, F.try_divide(u, i.cast("double")), 0.3),
+        rule_large_context(large_context_k),
+        rule_oversized_sessions(),
+        rule_low_hit_rate(min_hit_pct),
+        rule_frequent_misses(max_miss_pct),
+        rule_miss_waste(waste_limit_k),
+        rule_verbose_output(verbose_ratio),
     )
     return report.select("account_id", F.inline(rules))
 

@@ -246,6 +246,22 @@ def log_turns_as_turns(log_turns: DataFrame, file_paths: DataFrame) -> DataFrame
     return with_turn_measures(shaped).select(*TURN_COLUMNS)
 
 
+def union_logs(sources: dict) -> tuple[DataFrame, DataFrame]:
+    """Bag union of several lakes, ``{account_id: (log_files, log_lines)}``.
+
+    Each lake's rows are tagged with its account; duplicates stay.  File ids
+    are made unique across lakes by hashing the account with the file id.
+    """
+    files_out, lines_out = None, None
+    for account_id, (files, lines) in sources.items():
+        fid = F.xxhash64(F.lit(account_id), F.col("file_id"))
+        f = files.select(fid.alias("file_id"), F.lit(account_id).alias("account_id"), "file_path", "modified_at")
+        ln = lines.select(fid.alias("file_id"), "line_no", F.lit(account_id).alias("account_id"), "line")
+        files_out = f if files_out is None else files_out.unionByName(f)
+        lines_out = ln if lines_out is None else lines_out.unionByName(ln)
+    return files_out, lines_out
+
+
 # ---------------------------------------------------------------- a tree of files
 
 
@@ -254,7 +270,8 @@ def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[Data
 
     Paths are made relative to ``root`` and URL-decoded.  Line numbers follow
     the file's byte order: a file's splits are ordered by their start offset and
-    lines within a split by their position.  Spark skips names starting with
+    lines within a split by their position (the read assigns increasing ids
+    within each split).  Spark skips names starting with
     ``_`` or ``.``, so such files are not read from a raw tree.  A missing root
     raises :class:`~tokenlake.sources.paths.MissingLogRoot`.
     """
@@ -279,12 +296,17 @@ def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[Data
     files = raw.groupBy("file_id", "account_id", "file_path").agg(
         F.max("modified_at").alias("modified_at")
     )
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("file_id").orderBy("block_start", "pos")
-    lines = raw.select(
+    # Line numbers: a global range sort by (file, split start, position), then
+    # each line's position minus its file's first position, so a very large
+    # file is numbered by many tasks rather than one.
+    from tokenlake.operators.ordering import global_row_number
+
+    order = [F.col("file_id"), F.col("block_start"), F.col("pos")]
+    numbered = global_row_number(raw.select("file_id", "block_start", "pos", "account_id", "line"), order, "g")
+    first = numbered.groupBy("file_id").agg(F.min("g").alias("g0"))
+    lines = numbered.join(first, "file_id").select(
         "file_id",
-        F.row_number().over(order).cast("bigint").alias("line_no"),
+        (F.col("g") - F.col("g0") + 1).cast("bigint").alias("line_no"),
         "account_id",
         "line",
     )
