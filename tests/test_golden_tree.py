@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tests.helpers import FILES_DDL, LINES_DDL, T0, usage_line
 from tokenlake.operators import diagnostics, rules, series, sessions
 from tokenlake.operators.turns import cache_timeline
-from tokenlake.operators.report import usage_report
 from tokenlake.plans import jobs
 from tokenlake.sources.lake import extract_turns, log_turns_as_turns
 

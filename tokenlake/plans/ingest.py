@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenlake.functions.expressions import MIN_CONTEXT, utc_day
-from tokenlake.functions.sql import LOG_TURNS_CTE, TURNS_CTE
+from tokenlake.functions.sql import LOG_TURNS_CTE
 from tokenlake.sources.lake import (
     LOG_TURN_COLUMNS,
     exclude_subagents,
