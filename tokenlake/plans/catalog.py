@@ -327,7 +327,7 @@ def _record_stream(spark, data_dir):
 def _run_update(spark, df, keys, name):
     root = scratch_dir(spark, name)
     streams.run_update_stream(df, f"{root}/changes", f"{root}/checkpoint")
-    return streams.latest_state(spark, f"{root}/changes", keys)
+    return streams.latest_state(spark, f"{root}/changes", keys, df.schema)
 
 
 def stream_daily_tokens(spark, data_dir):

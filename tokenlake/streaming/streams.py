@@ -34,6 +34,7 @@ from tokenlake.sources.lake import (
     jsonl_files,
     with_extracted_turn,
 )
+from tokenlake.sources.paths import path_exists
 from tokenlake.sources.records import COUNTERS, TURN_RECORDS_SCHEMA, UNKNOWN_SESSION, with_turn_measures
 
 DEFAULT_DEDUP_DELAY = "1 hour"
@@ -182,8 +183,16 @@ def run_append_stream(df: DataFrame, out_dir: str, checkpoint_dir: str, partitio
     return writer.start()
 
 
-def latest_state(spark: SparkSession, changelog_dir: str, keys: list[str]) -> DataFrame:
-    """Current value per key: the row from the latest batch that changed it."""
+def latest_state(spark: SparkSession, changelog_dir: str, keys: list[str], schema=None) -> DataFrame:
+    """Current value per key: the row from the latest batch that changed it.
+
+    ``schema`` (the aggregate's) gives an empty result when no batch has
+    written anything yet.
+    """
+    if not path_exists(spark, changelog_dir):
+        if schema is None:
+            raise FileNotFoundError(f"no changelog at {changelog_dir}")
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(changelog_dir)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
