@@ -41,10 +41,16 @@ def log_turns_with_day(files: DataFrame, lines: DataFrame) -> DataFrame:
     return extract_turns(jsonl_files(files), lines).withColumn("day", utc_day("ts"))
 
 
-def write_turns_table(df: DataFrame, path: str) -> None:
+def write_turns_table(df: DataFrame, path: str, within_day: tuple[str, ...] = ("file_id", "line_no")) -> None:
     """Write (replacing) a turns table partitioned by ``day``; untimed rows get
-    Spark's default partition."""
-    df.write.mode("overwrite").partitionBy("day").parquet(path)
+    Spark's default partition.
+
+    Rows are range-partitioned by ``day`` and then ``within_day`` first, so
+    each task holds a contiguous slice of days: the number of files per day
+    stays near (rows of that day / rows per task) instead of one file per day
+    from every task, and a heavy day is split over several tasks.
+    """
+    df.repartitionByRange("day", *within_day).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def read_turns_table(
@@ -150,7 +156,9 @@ def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, t
         existing = spark.createDataFrame([], LOG_TURNS_TABLE_DDL)
     kept = existing.where(_day_filter(days, untimed)).join(touched, "file_id", "left_anti")
     staged_path = f"{stage_root}/rows"
-    kept.unionByName(fresh.select(*existing.columns)).write.partitionBy("day").parquet(staged_path)
+    kept.unionByName(fresh.select(*existing.columns)).repartitionByRange("day", "file_id", "line_no").write.partitionBy(
+        "day"
+    ).parquet(staged_path)
     staged = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(staged_path)
     staged_days = {r["day"] for r in staged.select("day").distinct().collect()}
     emptied = (set(days) | ({None} if untimed else set())) - staged_days
@@ -226,7 +234,7 @@ def report_turn_counts_from_logs(files: DataFrame, lines: DataFrame, min_context
 def load_turn_records(spark: SparkSession, records: DataFrame, out_path: str) -> DataFrame:
     """Canonical turns from a collector's table, written partitioned by ``day``."""
     turns = canonical_turns(records)
-    write_turns_table(turns, out_path)
+    write_turns_table(turns, out_path, ("record_id",))
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in turns.schema.fields if f.name != "day")
     return read_turns_table(spark, out_path, TURN_COLUMNS, ddl + ", day date")
 
