@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenlake.sources.paths import ensure_checkpoint_dir
+from tokenlake.sources.paths import stored as stored_table
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -22,14 +22,15 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "pos", sta
     """Add ``name``: ``start``, ``start + 1``, ... following ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the result
-    to be deterministic.  The sorted data is checkpointed to the shared
-    checkpoint folder: the partition boundaries of a range sort are sampled, so
-    the counted partitions and the numbered ones must be the same stored data,
-    also after an executor is lost.
+    to be deterministic.  The sorted rows are written once, with their id, to
+    the shared checkpoint folder: the partition boundaries of a range sort are
+    sampled, so the counted partitions and the numbered ones must be the same
+    stored data, also after an executor is lost.  The id carries the sorted
+    partition's index and the row's place in it, so the stored table can be
+    read back in any split.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("__tl_mid", F.monotonically_increasing_id())
-    stored = sorted_df.checkpoint(eager=True)
+    stored = stored_table(sorted_df, "ordered")
     part = F.shiftright("__tl_mid", 33)
     counts = stored.groupBy(part.alias("__tl_part")).agg(F.count(F.lit(1)).alias("__tl_n"))
     running = Window.orderBy("__tl_part").rowsBetween(Window.unboundedPreceding, -1)
