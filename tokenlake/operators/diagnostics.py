@@ -213,7 +213,7 @@ def _segments(nodes: DataFrame, length: int) -> DataFrame:
     """Each node's segment: runs of times with no gap of ``length`` or more.
 
     A gap that long always opens a block, so segments chain independently.
-    Nodes are summarised per ``length``-wide bucket (min, max): only a
+    Nodes are summarised per ``length``-wide bucket (min, max, count): only a
     bucket's first time can open a segment, and only the previous bucket can
     hold a time less than ``length`` before it.  The windows run over bucket
     summaries, whose count is bounded by the account's time span.
@@ -311,7 +311,6 @@ def _doubling_starts(placed: DataFrame, segs: DataFrame, length: int, grid_s: in
     keys, no skew), then each segment's orbit is expanded level by level;
     the number of levels is log2 of the longest segment in blocks.
     """
-    spark = placed.sparkSession
     nxt = _next_at_or_after(placed.select("account_id", "us"), length, grid_s * _MICROS)
     jump = placed.join(nxt, ["account_id", "us"]).select(
         "account_id", "us", F.when(F.col("nxt") <= F.col("seg_end"), F.col("nxt")).alias("nxt")
