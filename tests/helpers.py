@@ -1,7 +1,6 @@
 """Small builders shared by the tests."""
 
 import json
-import math
 from datetime import datetime, timezone
 
 import duckdb
@@ -41,7 +40,11 @@ def records_df(spark, rows):
 
 
 def usage_line(session, ts, inp, out, cr, cc, kind="assistant"):
-    """A log record with the usage nested under message.usage; None leaves a key out."""
+    """A log record with the usage nested under message.usage; None leaves a key out.
+
+    The records are made up for the tests; they only mimic the shape of
+    assistant turns in session logs.
+    """
     usage = {}
     for k, v in (
         ("input_tokens", inp),
@@ -82,7 +85,3 @@ def duck(data_dir):
     return con
 
 
-def close(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b

@@ -1,4 +1,7 @@
-"""Extraction of counters, identity and time from raw log lines."""
+"""Extraction of counters, identity and time from raw log lines.
+
+Every line here is made up for the tests, including the malformed ones.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -4,7 +4,8 @@ Nine turns in one account: exactly 5,000 and 5,001 tokens of context,
 exactly 20% read from cache, gaps of exactly 300 s and 5 h, exactly 200K
 and one token above 400K, a text day that differs from the UTC day, an
 all-zero session and a file two levels deep.  Two decoys (a sub-agent file
-and a file last modified eight days earlier) must change nothing.
+and a file last modified eight days earlier) must change nothing.  All
+records are made up for the test.
 """
 
 import json

@@ -1,4 +1,7 @@
-"""The incremental refresh ends equal to a full parse of the current lake."""
+"""The incremental refresh ends equal to a full parse of the current lake.
+
+The small lakes here are made up for the tests.
+"""
 
 from datetime import timedelta
 

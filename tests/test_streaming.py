@@ -1,4 +1,7 @@
-"""Streams over several micro-batches and restarts equal the batch results."""
+"""Streams over several micro-batches and restarts equal the batch results.
+
+The turn records and log lines here are made up for the tests.
+"""
 
 from datetime import timedelta
 
