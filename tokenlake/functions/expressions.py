@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A turn is "significant" (charted by the series job) above this context size,
-# and only such turns can miss the cache.
-MIN_CONTEXT = 5000
-# A significant turn misses the cache when less than this share (in percent) of
-# its context was read from the cache.
-MISS_PCT = 20
+from tokenlake.thresholds import MIN_CONTEXT, MISS_PCT
 
 # JSON insignificant white space (RFC 8259): space, tab, line feed, return.
 _WS = "[ \\t\\n\\r]*"

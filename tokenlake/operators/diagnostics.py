@@ -21,15 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenlake.functions.expressions import MIN_CONTEXT
+from tokenlake.thresholds import BLOCK_HOURS, CACHE_TTL_S, WRAPUP_PCT, WRAPUP_WINDOW
 from tokenlake.functions.sql import TURNS_CTE
 from tokenlake.operators.turns import timed_turns
 from tokenlake.sources.paths import scratch_dir, stored
 
 SESSION_KEY = ("account_id", "session_id")
-CACHE_TTL_S = 300
-WRAPUP_WINDOW = 1_000_000
-WRAPUP_PCT = 40
-BLOCK_HOURS = 5
 _MICROS = 1_000_000
 
 

@@ -18,7 +18,7 @@ from tokenlake.functions.sql import TURNS_CTE, pct_sql
 from tokenlake.operators.sessions import OVERSIZE_LIMITS, session_summary, top_sessions
 from tokenlake.sources.paths import stored
 
-MISS_WASTE_FACTOR = 0.9
+from tokenlake.thresholds import MISS_WASTE_FACTOR, TOP_SESSIONS
 
 REPORT_COLUMNS = (
     "account_id",
@@ -146,7 +146,7 @@ def account_report_fields(sessions: DataFrame, limits: tuple[int, int] = OVERSIZ
     )
 
 
-def top_expensive_json(sessions: DataFrame, k: int = 3) -> DataFrame:
+def top_expensive_json(sessions: DataFrame, k: int = TOP_SESSIONS) -> DataFrame:
     """Per account: the top sessions as a compact JSON array, in rank order.
 
     At most ``k`` rows per account reach ``collect_list``, so the list is bounded.

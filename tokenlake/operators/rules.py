@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenlake.operators.report import USAGE_REPORT_SQL
+from tokenlake.thresholds import (
+    RULE_LARGE_CONTEXT_K,
+    RULE_MAX_MISS_PCT,
+    RULE_MIN_HIT_PCT,
+    RULE_VERBOSE_RATIO,
+    RULE_WASTE_LIMIT_K,
+)
 
 # (rule, advice) for the six rules, in evaluation order.
 ADVICE = {
@@ -52,7 +59,7 @@ def _rule(name: str, fired, observed, threshold: float, any_turns):
     )
 
 
-def rule_large_context(limit_k: int = 200):
+def rule_large_context(limit_k: int = RULE_LARGE_CONTEXT_K):
     """Mean session peak (truncated K) above ``limit_k``: reset sessions sooner."""
     a = F.col("avg_final_context_k")
     return _rule("large_context", a > limit_k, a, limit_k, F.col("total_turns") > 0)
@@ -64,26 +71,26 @@ def rule_oversized_sessions(limit: int = 0):
     return _rule("oversized_sessions", o > limit, o, limit, F.col("total_turns") > 0)
 
 
-def rule_low_hit_rate(min_pct: float = 90):
+def rule_low_hit_rate(min_pct: float = RULE_MIN_HIT_PCT):
     """Hit rate (one decimal) below ``min_pct``: prompt before the cache expires."""
     h = F.col("cache_hit_rate_pct")
     return _rule("low_hit_rate", h < min_pct, h, min_pct, F.col("total_turns") > 0)
 
 
-def rule_frequent_misses(max_pct: float = 5):
+def rule_frequent_misses(max_pct: float = RULE_MAX_MISS_PCT):
     """Misses above ``max_pct``% of turns (cross-multiplied, exact): pause less."""
     m, n = F.col("cache_misses"), F.col("total_turns")
     observed = F.try_divide(m * 100, n.cast("double"))
     return _rule("frequent_misses", m * 100 > n * max_pct, observed, max_pct, n > 0)
 
 
-def rule_miss_waste(limit_k: int = 1000):
+def rule_miss_waste(limit_k: int = RULE_WASTE_LIMIT_K):
     """Estimated waste above ``limit_k`` thousand tokens: keep sessions short."""
     w = F.col("extra_tokens_from_misses_k")
     return _rule("miss_waste", w > limit_k, w, limit_k, F.col("total_turns") > 0)
 
 
-def rule_verbose_output(max_ratio: float = 0.3):
+def rule_verbose_output(max_ratio: float = RULE_VERBOSE_RATIO):
     """Output above ``max_ratio`` of the uncached input (both truncated K): shorter replies.
 
     Cross-multiplied in whole percent, so an account with no uncached input
@@ -97,11 +104,11 @@ def rule_verbose_output(max_ratio: float = 0.3):
 
 def recommendations(
     report: DataFrame,
-    large_context_k: int = 200,
-    min_hit_pct: float = 90,
-    max_miss_pct: float = 5,
-    waste_limit_k: int = 1000,
-    verbose_ratio: float = 0.3,
+    large_context_k: int = RULE_LARGE_CONTEXT_K,
+    min_hit_pct: float = RULE_MIN_HIT_PCT,
+    max_miss_pct: float = RULE_MAX_MISS_PCT,
+    waste_limit_k: int = RULE_WASTE_LIMIT_K,
+    verbose_ratio: float = RULE_VERBOSE_RATIO,
 ) -> DataFrame:
     """Six rows per account: ``(rule, fired, observed, threshold, advice)``.
 

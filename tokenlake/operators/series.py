@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenlake.functions.expressions import MIN_CONTEXT
+from tokenlake.thresholds import HISTOGRAM_BINS, TOP_GROWTH_CURVES
 from tokenlake.functions.sql import TURNS_CTE
 from tokenlake.operators.ordering import global_row_number
 from tokenlake.operators.turns import significant_turns, timed_turns
 from tokenlake.sources.paths import stored
 
 FILE_KEY = ("account_id", "file_path")
-HISTOGRAM_BINS = 20
 
 
 def file_rollup(turns: DataFrame, min_context: int = MIN_CONTEXT) -> DataFrame:
@@ -54,7 +54,7 @@ def context_growth(turns: DataFrame, min_context: int = MIN_CONTEXT) -> DataFram
     )
 
 
-def top_growth_curves(turns: DataFrame, k: int = 10, min_context: int = MIN_CONTEXT) -> DataFrame:
+def top_growth_curves(turns: DataFrame, k: int = TOP_GROWTH_CURVES, min_context: int = MIN_CONTEXT) -> DataFrame:
     """Per account: growth curves of the ``k`` files with the highest peaks.
 
     Ranked by peak descending, then path.  The significant turns are stored

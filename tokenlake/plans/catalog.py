@@ -18,6 +18,7 @@ from tokenlake.plans import ingest, jobs
 from tokenlake.sources import lake, records
 from tokenlake.sources.paths import scratch_dir
 from tokenlake.streaming import streams
+from tokenlake.thresholds import REPORT_DAYS
 
 # The instant the file-age queries measure from when none is given.
 DEFAULT_AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
@@ -297,8 +298,8 @@ def scan_project_logs(spark, data_dir):
 
 
 def recent_log_files(spark, data_dir):
-    """Log files modified within 7 days before ``DEFAULT_AS_OF``."""
-    return lake.recent_files(_files(spark, data_dir), 7, DEFAULT_AS_OF)
+    """Log files modified within ``REPORT_DAYS`` days before ``DEFAULT_AS_OF``."""
+    return lake.recent_files(_files(spark, data_dir), REPORT_DAYS, DEFAULT_AS_OF)
 
 
 def exclude_subagent_files(spark, data_dir):
@@ -357,12 +358,12 @@ def context_report_job(spark, data_dir):
 
 def report_json(spark, data_dir):
     """Each account's report as nested JSON, or an error object without files."""
-    return jobs.context_report_job(spark, _files(spark, data_dir), _lines(spark, data_dir), None, 7, DEFAULT_AS_OF)
+    return jobs.context_report_job(spark, _files(spark, data_dir), _lines(spark, data_dir), None, REPORT_DAYS, DEFAULT_AS_OF)
 
 
 def context_advice_job(spark, data_dir):
     """The advice each account's 7-day report triggers."""
-    return jobs.context_advice_job(_files(spark, data_dir), _lines(spark, data_dir), 7, DEFAULT_AS_OF)
+    return jobs.context_advice_job(_files(spark, data_dir), _lines(spark, data_dir), REPORT_DAYS, DEFAULT_AS_OF)
 
 
 def usage_series_job(spark, data_dir):

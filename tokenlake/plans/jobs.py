@@ -44,24 +44,25 @@ from tokenlake.sources.lake import (
     project_files,
     recent_files,
 )
+from tokenlake.thresholds import REPORT_DAYS
 
 # Values of the report's non-count fields for an account with no turns.
 _ZERO_FIELDS = {"period": " ~ ", "top_expensive": "[]", "cache_hit_rate_pct": 0.0}
 
 
-def report_files(files: DataFrame, days: int = 7, as_of: datetime | str | None = None) -> DataFrame:
+def report_files(files: DataFrame, days: int = REPORT_DAYS, as_of: datetime | str | None = None) -> DataFrame:
     """Files the report reads: recent ``.jsonl`` files outside sub-agent folders."""
     return exclude_subagents(recent_files(jsonl_files(files), days, as_of))
 
 
-def report_turns(files: DataFrame, lines: DataFrame, days: int = 7, as_of=None) -> DataFrame:
+def report_turns(files: DataFrame, lines: DataFrame, days: int = REPORT_DAYS, as_of=None) -> DataFrame:
     """Canonical turns of the report reading (``"type"`` required on the line)."""
     chosen = report_files(files, days, as_of)
     parsed = extract_turns(chosen, lines).where("has_type")
     return log_turns_as_turns(parsed, chosen)
 
 
-def account_reports(files: DataFrame, lines: DataFrame, days: int = 7, as_of=None) -> DataFrame:
+def account_reports(files: DataFrame, lines: DataFrame, days: int = REPORT_DAYS, as_of=None) -> DataFrame:
     """The usage report for every account that owns a qualifying file.
 
     An account whose qualifying files hold no usage line gets a zero report.
@@ -86,7 +87,7 @@ def context_report_job(
     files: DataFrame,
     lines: DataFrame,
     out_path: str | None = None,
-    days: int = 7,
+    days: int = REPORT_DAYS,
     as_of=None,
 ) -> DataFrame:
     """One JSON report per account (error object when no file qualifies).
@@ -102,7 +103,7 @@ def context_report_job(
     return result
 
 
-def context_advice_job(files: DataFrame, lines: DataFrame, days: int = 7, as_of=None) -> DataFrame:
+def context_advice_job(files: DataFrame, lines: DataFrame, days: int = REPORT_DAYS, as_of=None) -> DataFrame:
     """The advice each account's 7-day report triggers: fired rules only."""
     return fired_advice(account_reports(files, lines, days, as_of))
 

@@ -30,6 +30,7 @@ from tokenlake.functions.expressions import (
 from tokenlake.functions.sql import LINES_CTE, LOG_TURN_SELECT, LOG_TURNS_CTE, counter_sql, quoted_sql
 from tokenlake.sources.paths import require_path
 from tokenlake.sources.records import COUNTERS, UNKNOWN_SESSION, read_checked_parquet
+from tokenlake.thresholds import REPORT_DAYS
 
 LOG_FILES_SCHEMA = T.StructType(
     [
@@ -90,7 +91,7 @@ def project_files(files: DataFrame) -> DataFrame:
     return files.where(path.endswith(".jsonl") & one_slash)
 
 
-def recent_files(files: DataFrame, days: int = 7, as_of: datetime | str | None = None) -> DataFrame:
+def recent_files(files: DataFrame, days: int = REPORT_DAYS, as_of: datetime | str | None = None) -> DataFrame:
     """Files modified at or after ``as_of - days * 24h``.
 
     The look-back is on the file's modification time, so old turns inside a
