@@ -351,19 +351,21 @@ def context_report_job(spark, data_dir):
         _files(spark, data_dir),
         _lines(spark, data_dir),
         scratch_dir(spark, "reports"),
-        7,
+        REPORT_DAYS,
         DEFAULT_AS_OF,
     )
 
 
 def report_json(spark, data_dir):
     """Each account's report as nested JSON, or an error object without files."""
-    return jobs.context_report_job(spark, _files(spark, data_dir), _lines(spark, data_dir), None, REPORT_DAYS, DEFAULT_AS_OF)
+    files, lines = _files(spark, data_dir), _lines(spark, data_dir)
+    return jobs.context_report_job(spark, files, lines, None, REPORT_DAYS, DEFAULT_AS_OF)
 
 
 def context_advice_job(spark, data_dir):
     """The advice each account's 7-day report triggers."""
-    return jobs.context_advice_job(_files(spark, data_dir), _lines(spark, data_dir), REPORT_DAYS, DEFAULT_AS_OF)
+    files, lines = _files(spark, data_dir), _lines(spark, data_dir)
+    return jobs.context_advice_job(files, lines, REPORT_DAYS, DEFAULT_AS_OF)
 
 
 def usage_series_job(spark, data_dir):
