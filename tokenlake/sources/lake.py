@@ -324,9 +324,11 @@ SELECT account_id, file_id, file_path, line_no, project, line FROM lines"""
 SCAN_PROJECT_LOGS_SQL = "WITH " + LINES_CTE + """
 SELECT account_id, file_id, file_path, line_no, project, line FROM lines
 WHERE len(string_split(file_path, '/')) = 2"""
-RECENT_LOG_FILES_SQL = """SELECT file_id, account_id, file_path, modified_at FROM log_files
+RECENT_LOG_FILES_SQL = """SELECT file_id, account_id, file_path, make_timestamp(epoch_us(modified_at)) AS modified_at
+FROM log_files
 WHERE modified_at >= TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 7 DAY"""
-EXCLUDE_SUBAGENT_FILES_SQL = """SELECT file_id, account_id, file_path, modified_at FROM log_files
+EXCLUDE_SUBAGENT_FILES_SQL = """SELECT file_id, account_id, file_path, make_timestamp(epoch_us(modified_at)) AS modified_at
+FROM log_files
 WHERE NOT regexp_matches(file_path, '(^|/)subagents/')"""
 USAGE_LINES_SQL = """SELECT DISTINCT ON (file_id, line_no) file_id, line_no, account_id, line FROM log_lines
 WHERE contains(line, '"assistant"') AND contains(line, '"input_tokens"') AND contains(line, '"type"')"""
