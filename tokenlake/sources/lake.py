@@ -29,7 +29,13 @@ from tokenlake.functions.expressions import (
 )
 from tokenlake.functions.sql import LINES_CTE, LOG_TURN_SELECT, LOG_TURNS_CTE, counter_sql, quoted_sql
 from tokenlake.sources.paths import require_path
-from tokenlake.sources.records import COUNTERS, UNKNOWN_SESSION, read_checked_parquet
+from tokenlake.sources.records import (
+    COUNTERS,
+    TURN_COLUMNS,
+    UNKNOWN_SESSION,
+    read_checked_parquet,
+    with_turn_measures,
+)
 from tokenlake.thresholds import REPORT_DAYS
 
 LOG_FILES_SCHEMA = T.StructType(
@@ -231,8 +237,6 @@ def log_turns_as_turns(log_turns: DataFrame, file_paths: DataFrame) -> DataFrame
     ``seq`` is the line number and ``record_id`` the file id, so the order
     (file_path, seq, record_id) is the order of lines in the lake.
     """
-    from tokenlake.sources.records import TURN_COLUMNS, with_turn_measures
-
     paths = file_paths.select("file_id", "file_path")
     shaped = log_turns.join(paths, "file_id").select(
         F.col("file_id").alias("record_id"),
@@ -299,7 +303,8 @@ def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[Data
     )
     # Line numbers: a global range sort by (file, split start, position), then
     # each line's position minus its file's first position, so a very large
-    # file is numbered by many tasks rather than one.
+    # file is numbered by many tasks rather than one.  (Imported here: the
+    # ordering module itself imports from this package.)
     from tokenlake.operators.ordering import global_row_number
 
     order = [F.col("file_id"), F.col("block_start"), F.col("pos")]
