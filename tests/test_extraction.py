@@ -93,6 +93,11 @@ def test_usage_line_tests(spark, line, report, series):
         ("2026-10-03T10:11:12Z ", None),
         ("2026-10-03T10:11:12Z\n", None),
         ("2026-10-03", None),
+        ("2026-02-29T10:00:00Z", None),
+        ("2024-02-29T10:00:00Z", "2024-02-29T10:00:00"),
+        ("2026-10-03T10:11:12+05:60", None),
+        ("2026-10-03T10:11:12+18:30", None),
+        ("2026-10-03T10:11:12.Z", None),
         ("junk", None),
         (None, None),
     ],

@@ -7,10 +7,13 @@ These fragments define the canonical turns and the parsed lake lines once.
 """
 
 # ISO-8601 instant as accepted by the turn-time parser; the guards mirror the
-# field ranges Spark's timestamp cast enforces (hour below 24, offset up to 18 h).
+# field ranges Spark's timestamp cast enforces (hour below 24, offset minutes
+# below 60, offset at most 18 h).
 ISO_TS_SQL = """CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?')
           AND substr({t}, 12, 2) <= '23'
           AND NOT regexp_matches({t}, '[+-](19|2[0-9]|[3-9][0-9]):[0-9]{{2}}$')
+          AND NOT regexp_matches({t}, '[+-][0-9]{{2}}:[6-9][0-9]$')
+          AND NOT regexp_matches({t}, '[+-]18:(0[1-9]|[1-5][0-9])$')
      THEN make_timestamp(epoch_us(try_cast(CASE WHEN regexp_matches({t}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {t} ELSE {t} || 'Z' END AS TIMESTAMPTZ)))
 END"""
 
