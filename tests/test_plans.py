@@ -27,3 +27,8 @@ def test_substring_filter_reaches_the_scan(spark, data_root):
 def test_file_selection_pushes_into_listing_scan(spark, data_root):
     plan = _plan(catalog.recent_log_files(spark, f"{data_root}/sf0.001"))
     assert "GreaterThanOrEqual(modified_at" in plan
+
+
+def test_time_filter_reaches_the_turn_scan(spark, data_root):
+    plan = _plan(catalog.daily_tokens(spark, f"{data_root}/sf0.001"))
+    assert "PushedFilters: [IsNotNull(ts_text)]" in plan

@@ -40,8 +40,18 @@ _SESSION_PLACE = ("account_id", "session_id", "project", "file_path")
 _SESSION_ORDER = ("account_id", "session_id", "file_path", "ts_text")
 
 
-def _turns(spark: SparkSession, data_dir: str, keep=records.IDENTITY_COLUMNS) -> DataFrame:
-    return records.load_turns(spark, table_path(data_dir, "turn_records"), keep)
+# Conditions on a record's own columns, applied before the de-duplication
+# shuffle for queries that only look at significant or timed turns.
+def _significant():
+    return records.significant_records()
+
+
+def _timed():
+    return records.timed_records()
+
+
+def _turns(spark: SparkSession, data_dir: str, keep=records.IDENTITY_COLUMNS, where=None) -> DataFrame:
+    return records.load_turns(spark, table_path(data_dir, "turn_records"), keep, where)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +86,12 @@ def parse_timestamps(spark, data_dir):
 
 def significant_turns(spark, data_dir):
     """Turns with more than 5,000 tokens of context, the ones the charts show."""
-    return turns.significant_turn_rows(_turns(spark, data_dir, ("account_id", "session_id", "file_path")))
+    return turns.significant_turn_rows(_turns(spark, data_dir, ("account_id", "session_id", "file_path"), _significant()))
 
 
 def cache_timeline(spark, data_dir):
     """One point per timed significant turn: time, context in K, hit or miss."""
-    return turns.cache_timeline(_turns(spark, data_dir, _TIMED))
+    return turns.cache_timeline(_turns(spark, data_dir, _TIMED, _timed() & _significant()))
 
 
 def turns_chronological(spark, data_dir):
@@ -163,32 +173,32 @@ def recommendations(spark, data_dir):
 
 def file_rollup(spark, data_dir):
     """Per log file: its largest significant context."""
-    return series.file_rollup(_turns(spark, data_dir, _FILE_PROJECT))
+    return series.file_rollup(_turns(spark, data_dir, _FILE_PROJECT, _significant()))
 
 
 def context_growth(spark, data_dir):
     """Each file's significant turns numbered in line order with context in K."""
-    return series.context_growth(_turns(spark, data_dir, _FILE))
+    return series.context_growth(_turns(spark, data_dir, _FILE, _significant()))
 
 
 def top_growth_curves(spark, data_dir):
     """Per account: growth curves of the ten files with the highest peaks."""
-    return series.top_growth_curves(_turns(spark, data_dir, _FILE))
+    return series.top_growth_curves(_turns(spark, data_dir, _FILE, _significant()))
 
 
 def peak_histogram(spark, data_dir):
     """Per account: file peaks in 20 equal-width bins, empty bins kept."""
-    return series.peak_histogram(series.file_rollup(_turns(spark, data_dir, _FILE_PROJECT)))
+    return series.peak_histogram(series.file_rollup(_turns(spark, data_dir, _FILE_PROJECT, _significant())))
 
 
 def daily_tokens(spark, data_dir):
     """Per account and UTC day: tokens of timed significant turns."""
-    return series.daily_tokens(_turns(spark, data_dir, _TIMED))
+    return series.daily_tokens(_turns(spark, data_dir, _TIMED, _timed() & _significant()))
 
 
 def series_counts(spark, data_dir):
     """Per account: files and significant turns behind the charts."""
-    return series.series_counts(_turns(spark, data_dir, _FILE))
+    return series.series_counts(_turns(spark, data_dir, _FILE, _significant()))
 
 
 # ---------------------------------------------------------------- breakdowns
@@ -196,17 +206,17 @@ def series_counts(spark, data_dir):
 
 def daily_usage_by_account(spark, data_dir):
     """Per account and UTC day: sessions, turns, tokens and misses."""
-    return breakdowns.daily_usage_by_account(_turns(spark, data_dir, _TIMED_SESSION))
+    return breakdowns.daily_usage_by_account(_turns(spark, data_dir, _TIMED_SESSION, _timed()))
 
 
 def daily_cache_hit_rate(spark, data_dir):
     """Per account and UTC day: turns, misses and hit rate."""
-    return breakdowns.daily_cache_hit_rate(_turns(spark, data_dir, _TIMED))
+    return breakdowns.daily_cache_hit_rate(_turns(spark, data_dir, _TIMED, _timed()))
 
 
 def daily_tokens_local(spark, data_dir):
     """Daily tokens with days cut in each account's own time zone."""
-    return breakdowns.daily_tokens_local(_turns(spark, data_dir, _TIMED), _accounts(spark, data_dir))
+    return breakdowns.daily_tokens_local(_turns(spark, data_dir, _TIMED, _timed() & _significant()), _accounts(spark, data_dir))
 
 
 def project_usage(spark, data_dir):
@@ -221,7 +231,7 @@ def oversized_sessions_by_plan(spark, data_dir):
 
 def hourly_cache_misses(spark, data_dir):
     """Per account and UTC hour of day: turns, misses and hit rate."""
-    return breakdowns.hourly_cache_misses(_turns(spark, data_dir, _TIMED))
+    return breakdowns.hourly_cache_misses(_turns(spark, data_dir, _TIMED, _timed()))
 
 
 def cache_reuse(spark, data_dir):
@@ -234,22 +244,22 @@ def cache_reuse(spark, data_dir):
 
 def idle_gap_misses(spark, data_dir):
     """Per account and gap class since the previous turn: turns, eligible turns, misses."""
-    return diagnostics.idle_gap_misses(_turns(spark, data_dir, _SESSION_ORDER))
+    return diagnostics.idle_gap_misses(_turns(spark, data_dir, _SESSION_ORDER, _timed()))
 
 
 def wrapup_points(spark, data_dir):
     """Per session: where context first reached 40% of a 1M window, and what followed."""
-    return diagnostics.wrapup_points(_turns(spark, data_dir, _SESSION_ORDER))
+    return diagnostics.wrapup_points(_turns(spark, data_dir, _SESSION_ORDER, _timed()))
 
 
 def wrapup_points_by_window(spark, data_dir):
     """Wrap-up points using each account's own context window."""
-    return diagnostics.wrapup_points_by_window(_turns(spark, data_dir, _SESSION_ORDER), _accounts(spark, data_dir))
+    return diagnostics.wrapup_points_by_window(_turns(spark, data_dir, _SESSION_ORDER, _timed()), _accounts(spark, data_dir))
 
 
 def usage_blocks(spark, data_dir):
     """Usage per five-hour rate-limit block."""
-    return diagnostics.usage_blocks(_turns(spark, data_dir, _TIMED))
+    return diagnostics.usage_blocks(_turns(spark, data_dir, _TIMED, _timed()))
 
 
 # ---------------------------------------------------------------- approximate
@@ -257,7 +267,7 @@ def usage_blocks(spark, data_dir):
 
 def approx_daily_sessions(spark, data_dir):
     """Per UTC day: estimated distinct active sessions."""
-    return approx.approx_daily_sessions(_turns(spark, data_dir, _TIMED_SESSION))
+    return approx.approx_daily_sessions(_turns(spark, data_dir, _TIMED_SESSION, _timed()))
 
 
 def approx_peak_quantiles(spark, data_dir):

@@ -9,7 +9,7 @@ the cache-miss flag and the parsed time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,11 +128,32 @@ def with_turn_measures(
 IDENTITY_COLUMNS = ("account_id", "project", "file_path", "session_id", "ts_text")
 
 
+def raw_context() -> Column:
+    """A record's context from its raw columns (NULL counters as 0)."""
+    zero = F.lit(0).cast("bigint")
+    return (
+        F.coalesce("input_tokens", zero)
+        + F.coalesce("cache_read_input_tokens", zero)
+        + F.coalesce("cache_creation_input_tokens", zero)
+    )
+
+
+def significant_records(min_context: int = MIN_CONTEXT) -> Column:
+    """Records whose context exceeds ``min_context``, testable before de-duplication."""
+    return raw_context() > min_context
+
+
+def timed_records() -> Column:
+    """Records that can carry a time (the text is present); pushes into the scan."""
+    return F.col("ts_text").isNotNull()
+
+
 def canonical_turns(
     records: DataFrame,
     keep: tuple[str, ...] = IDENTITY_COLUMNS,
     min_context: int = MIN_CONTEXT,
     miss_pct: int = MISS_PCT,
+    where: Column | None = None,
 ) -> DataFrame:
     """One row per ``record_id`` with defaults applied and measures derived.
 
@@ -141,7 +162,12 @@ def canonical_turns(
     exact de-duplication.  It plans as a hash aggregate (fixed-width buffers)
     on uniformly spread keys.  ``keep`` names the text columns the caller
     needs; leaving the others out keeps them out of the scan and the shuffle.
+    ``where`` is a condition on a record's own columns (see
+    :func:`significant_records`, :func:`timed_records`); copies agree on it,
+    so it is applied before the shuffle and can reach the Parquet scan.
     """
+    if where is not None:
+        records = records.where(where)
     keys = ["record_id", *keep]
     deduped = records.groupBy(*keys).agg(
         F.max("seq").alias("seq"), *[F.max(c).alias(c) for c in COUNTERS]
@@ -157,6 +183,8 @@ def canonical_turns(
     return measured.select(*[c for c in TURN_COLUMNS if c in measured.columns])
 
 
-def load_turns(spark: SparkSession, path: str, keep: tuple[str, ...] = IDENTITY_COLUMNS) -> DataFrame:
+def load_turns(
+    spark: SparkSession, path: str, keep: tuple[str, ...] = IDENTITY_COLUMNS, where: Column | None = None
+) -> DataFrame:
     """Read the collector's table and return canonical turns (see :func:`canonical_turns`)."""
-    return canonical_turns(read_turn_records(spark, path), keep)
+    return canonical_turns(read_turn_records(spark, path), keep, where=where)
