@@ -58,7 +58,7 @@ def report_files(files: DataFrame, days: int = REPORT_DAYS, as_of: datetime | st
 def report_turns(files: DataFrame, lines: DataFrame, days: int = REPORT_DAYS, as_of=None) -> DataFrame:
     """Canonical turns of the report reading (``"type"`` required on the line)."""
     chosen = report_files(files, days, as_of)
-    parsed = extract_turns(chosen, lines).where("has_type")
+    parsed = extract_turns(chosen, lines, require_type=True, narrow_first=True)
     return log_turns_as_turns(parsed, chosen)
 
 
@@ -117,7 +117,7 @@ def series_turns(files: DataFrame, lines: DataFrame, days: int | None = None, as
     chosen = project_files(files)
     if days is not None:
         chosen = recent_files(chosen, days, as_of)
-    return log_turns_as_turns(extract_turns(chosen, lines), chosen)
+    return log_turns_as_turns(extract_turns(chosen, lines, narrow_first=True), chosen)
 
 
 def usage_series(turns: DataFrame) -> dict[str, DataFrame]:

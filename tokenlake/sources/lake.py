@@ -143,13 +143,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", "account_id", "line").distinct()
 
 
-def lines_of_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+def lines_of_files(files: DataFrame, lines: DataFrame, narrow_first: bool = False) -> DataFrame:
     """Distinct lines of the selected files, with the file's path and project.
 
     The listing is joined on ``file_id``; adaptive execution broadcasts it when
     its measured size allows and otherwise splits a skewed file's partition.
+    With ``narrow_first`` (for selections such as the last 7 days), lines are
+    first semi-joined to the chosen file ids, so lines of other files never
+    reach the de-duplication shuffle.
     """
     f = files.select("file_id", "file_path", "modified_at")
+    if narrow_first:
+        lines = lines.join(files.select("file_id"), "file_id", "left_semi")
     return (
         distinct_lines(lines)
         .join(f, "file_id")
@@ -219,15 +224,19 @@ def extract_line_fields(lines: DataFrame) -> DataFrame:
     return with_extracted_turn(usage)
 
 
-def extract_turns(files: DataFrame, lines: DataFrame) -> DataFrame:
+def extract_turns(
+    files: DataFrame, lines: DataFrame, require_type: bool = False, narrow_first: bool = False
+) -> DataFrame:
     """Parse usage lines of the given files into turn rows (``LOG_TURN_COLUMNS``).
 
     The substring filter runs on the raw lines before the de-duplication
     shuffle, so only usage lines cross the network, and the regular
-    expressions run once per distinct usage line.
+    expressions run once per distinct usage line.  ``require_type`` keeps only
+    lines with a quoted ``"type"`` (the report reading); ``narrow_first`` see
+    :func:`lines_of_files`.
     """
-    candidates = lines.where(is_usage_line("line"))
-    joined = lines_of_files(files, candidates)
+    candidates = lines.where(is_usage_line("line", require_type))
+    joined = lines_of_files(files, candidates, narrow_first)
     return with_extracted_turn(joined).select(*LOG_TURN_COLUMNS)
 
 
