@@ -124,3 +124,18 @@ def test_utc_day_ignores_session_zone(spark):
 def test_pct_one_decimal_rounds_half_up(spark, part, whole, pct):
     df = spark.createDataFrame([(part, whole)], "p bigint, w bigint")
     assert df.select(pct_one_decimal("p", "w").alias("v")).first()["v"] == pct
+
+
+def test_days_in_a_fixed_zone(spark):
+    from tests.helpers import records_df
+    from tokenlake.operators.series import daily_tokens
+    from tokenlake.operators.turns import parse_timestamps
+    from tokenlake.sources.records import canonical_turns
+
+    turns = canonical_turns(
+        records_df(spark, [dict(ts_text="2026-11-01T23:30:00Z", input_tokens=6000, output_tokens=0)])
+    )
+    assert parse_timestamps(turns).first()["day"].isoformat() == "2026-11-01"
+    assert parse_timestamps(turns, "Asia/Taipei").first()["day"].isoformat() == "2026-11-02"
+    assert daily_tokens(turns, tz="America/New_York").first()["day"].isoformat() == "2026-11-01"
+    assert daily_tokens(turns, tz="Asia/Taipei").first()["day"].isoformat() == "2026-11-02"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenlake.functions.expressions import MIN_CONTEXT
+from tokenlake.functions.expressions import MIN_CONTEXT, local_day
 from tokenlake.thresholds import HISTOGRAM_BINS, TOP_GROWTH_CURVES
 from tokenlake.functions.sql import TURNS_CTE
 from tokenlake.operators.ordering import global_row_number
@@ -128,11 +128,17 @@ def peak_histogram(files: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
-def daily_tokens(turns: DataFrame, min_context: int = MIN_CONTEXT) -> DataFrame:
-    """Per account and UTC day: summed total of timed significant turns, and in M."""
+def daily_tokens(turns: DataFrame, min_context: int = MIN_CONTEXT, tz: str | None = None) -> DataFrame:
+    """Per account and day: summed total of timed significant turns, and in M.
+
+    Days are UTC dates, or dates in the IANA zone ``tz`` when given (see
+    :func:`tokenlake.operators.breakdowns.daily_tokens_local` for each
+    account's own zone).
+    """
+    day = F.col("day") if tz is None else local_day("ts", F.lit(tz))
     return (
         significant_turns(timed_turns(turns), min_context)
-        .groupBy("account_id", "day")
+        .groupBy("account_id", day.alias("day"))
         .agg(F.sum("total").alias("total_tokens"))
         .withColumn("total_m", F.col("total_tokens") / 1_000_000.0)
     )

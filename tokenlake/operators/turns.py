@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenlake.functions.expressions import MIN_CONTEXT
+from tokenlake.functions.expressions import MIN_CONTEXT, local_day
 from tokenlake.functions.sql import TURNS_CTE
 from tokenlake.operators.ordering import global_row_number
 
@@ -24,9 +24,13 @@ def flag_cache_misses(turns: DataFrame) -> DataFrame:
     return turns.select("record_id", "context", "hit_pct", "is_miss")
 
 
-def parse_timestamps(turns: DataFrame) -> DataFrame:
-    """Each turn's time text, parsed instant and UTC day (NULL when unparseable)."""
-    return turns.select("record_id", "ts_text", "ts", "day")
+def parse_timestamps(turns: DataFrame, tz: str | None = None) -> DataFrame:
+    """Each turn's time text, parsed instant and day (NULL when unparseable).
+
+    The day is the UTC date, or the date in the IANA zone ``tz`` when given.
+    """
+    day = F.col("day") if tz is None else local_day("ts", F.lit(tz)).alias("day")
+    return turns.select("record_id", "ts_text", "ts", day)
 
 
 def significant_turns(turns: DataFrame, min_context: int = MIN_CONTEXT) -> DataFrame:
