@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine; a cluster names a shared folder instead.
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        # spark.checkpoint.dir is fixed at start-up; the context's folder is settable.
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session

@@ -34,6 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        # Set with SparkContext.setCheckpointDir when not configured at start-up.
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
