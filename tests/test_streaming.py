@@ -122,3 +122,27 @@ def test_stream_ingest_restarts_without_duplicates(spark, tmp_path):
     got = read_turns_table(spark, out)
     expected = extract_turns(files.where(F.col("file_path").endswith(".jsonl")), lines_df)
     assert sort_rows(got.collect()) == sort_rows(expected.collect())
+
+
+def test_alert_and_block_streams_resume(spark, landing):
+    rows, copies, folder, root = landing
+    ordered = rows[:30] + copies[:2] + rows[30:] + copies[2:]
+    _land(spark, ordered, folder, 0, 25)
+
+    def alerts():
+        s = streams.read_record_stream(spark, folder, 1)
+        return _run(spark, streams.stream_session_peaks(s), ["account_id", "session_id"], f"{root}/alerts")
+
+    def blocks():
+        s = streams.read_record_stream(spark, folder, 1)
+        return _run(spark, streams.stream_turn_times(streams.stream_turns(s)), ["account_id", "us"], f"{root}/blocks")
+
+    alerts()
+    blocks()
+    # Later files include a record ten days late; both queries resume from their checkpoints.
+    _land(spark, ordered, folder, 25, len(ordered))
+    turns = canonical_turns(records_df(spark, rows))
+    expected_alerts = flag_sessions(session_rollup(turns)).drop("project")
+    assert sort_rows(streams.session_alerts_result(alerts()).collect()) == sort_rows(expected_alerts.collect())
+    expected_blocks = usage_blocks(turns)
+    assert sort_rows(streams.usage_blocks_result(blocks()).collect()) == sort_rows(expected_blocks.collect())
