@@ -14,6 +14,7 @@ from tokenlake.sources.records import SchemaMismatch, read_turn_records
 def test_log_tree_round_trip(spark, tmp_path):
     root = tmp_path / "logs"
     tree = {
+        "_hidden proj/s9.jsonl": [usage_line("s9", "2026-11-02T10:00:00Z", 1, 1, 1, 6000)],
         "my proj+1/s1.jsonl": [usage_line("s1", "2026-11-01T10:00:00Z", 1, 2, 3, 6000), '{"type":"user"}',
                                usage_line("s1", "2026-11-01T10:01:00Z", 4, 5, 6, 7000)],
         "p/s2/subagents/agent-1.jsonl": [usage_line("s2", None, 1, 1, 1, 1)],
@@ -25,14 +26,14 @@ def test_log_tree_round_trip(spark, tmp_path):
         path.write_text("\n".join(lines) + "\n")
     files, lines = read_log_tree(spark, str(root), "acct")
     paths = sorted(r["file_path"] for r in files.collect())
-    assert paths == ["my proj+1/s1.jsonl", "p/s2/subagents/agent-1.jsonl"]
+    assert paths == ["_hidden proj/s9.jsonl", "my proj+1/s1.jsonl", "p/s2/subagents/agent-1.jsonl"]
     got = {(r["file_path"], r["line_no"]): r["line"] for r in lines.join(files, "file_id").collect()}
     for rel, expected in tree.items():
         if rel.endswith(".jsonl"):
             assert [got[(rel, n + 1)] for n in range(len(expected))] == expected
     turns = extract_turns(files, lines).join(files.select("file_id", "file_path"), "file_id")
     projects = sorted({r["project"] for r in turns.collect()})
-    assert projects == ["my proj+1", "subagents"]
+    assert projects == ["_hidden proj", "my proj+1", "subagents"]
 
 
 def test_missing_root_raises(spark, tmp_path):
@@ -63,9 +64,10 @@ def test_tree_round_trip_matches_tables(spark, data_root, tmp_path):
     files = read_log_files(spark, catalog.table_path(d, "log_files"))
     lines = distinct_lines(read_log_lines(spark, catalog.table_path(d, "log_lines")))
     one = files.select("account_id").orderBy("account_id").first()["account_id"]
-    # Spark's file listing skips names starting with '_' or '.', so such paths stay out.
+    # Spark's listing skips names starting with '_' or '.' below the project
+    # folder (project folders named so are read), so such deeper paths stay out.
     mine = files.where(F.col("account_id") == one).where(
-        ~F.col("file_path").rlike("(^|/)[_.]") & F.col("file_path").endswith(".jsonl")
+        ~F.col("file_path").rlike("/[_.]") & F.col("file_path").endswith(".jsonl")
     )
     root = tmp_path / "tree"
     by_file = {}

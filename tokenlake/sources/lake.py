@@ -285,15 +285,16 @@ def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[Data
     Paths are made relative to ``root`` and URL-decoded.  Line numbers follow
     the file's byte order: a file's splits are ordered by their start offset and
     lines within a split by their position (the read assigns increasing ids
-    within each split).  Spark skips names starting with
-    ``_`` or ``.``, so such files are not read from a raw tree.  A missing root
-    raises :class:`~tokenlake.sources.paths.MissingLogRoot`.
+    within each split).  Spark's listing skips names starting with ``_`` or
+    ``.``; project folders named so are added as input roots of their own,
+    while deeper folders and files named so are still skipped.  A missing
+    root raises :class:`~tokenlake.sources.paths.MissingLogRoot`.
     """
     require_path(spark, root)
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.jsonl")
-        .text(root)
+        .text([root, *_hidden_project_dirs(spark, root)])
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("uri"),
@@ -328,6 +329,15 @@ def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[Data
     return files, lines
 
 
+def _hidden_project_dirs(spark: SparkSession, root: str) -> list[str]:
+    """Top-level folders of ``root`` whose names start with ``_`` or ``.``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/[._]*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return [st.getPath().toString() for st in found if st.isDirectory()]
+
+
 def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
 
