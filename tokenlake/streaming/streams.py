@@ -105,9 +105,11 @@ def stream_daily_cache_hit_rate(turns: DataFrame) -> DataFrame:
 
 
 def stream_session_peaks(records: DataFrame) -> DataFrame:
-    """Running peak per session: one state row per session.
+    """Running peak per session: one state row per session, kept without expiry.
 
     A maximum is unchanged by copies, so this query needs no de-duplication.
+    Sessions never close in the logs, so the state is not expired; with the
+    RocksDB state store a row costs a few dozen bytes on local disk.
     """
     ctx = sum(F.coalesce(c, F.lit(0).cast("bigint")) for c in (
         "input_tokens", "cache_read_input_tokens", "cache_creation_input_tokens"
