@@ -41,3 +41,16 @@ def test_advice_and_series(spark, tmp_path, capsys):
 
 def test_missing_root_exits_1(spark, tmp_path):
     assert main(["report", "--root", str(tmp_path / "absent")]) == 1
+
+
+def test_ingest_then_refresh_from_tables(spark, data_root, tmp_path, capsys):
+    tables = f"{data_root}/sf0.001"
+    out = str(tmp_path / "turns")
+    assert main(["ingest", "--tables", tables, "--out", out]) == 0
+    first = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert main(["refresh", "--tables", tables, "--out", out]) == 0
+    second = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert first == second and sum(r["turns"] for r in first) > 0
+    assert main(["report", "--tables", tables, "--as-of", "2026-12-01T00:00:00Z"]) == 0
+    reports = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert reports

@@ -1,13 +1,17 @@
-"""Command line: run the report, series or advice job on a log tree or lake tables.
+"""Command line: run the report, series, advice, ingest or refresh job on a log tree or lake tables.
 
     python -m tokenlake report --root ~/logs/projects [--days 7] [--out DIR]
     python -m tokenlake series --tables /lake [--days 7] --out DIR
     python -m tokenlake advice --root ~/logs/projects [--days 7]
+    python -m tokenlake ingest --tables /lake --out /lake/turns
+    python -m tokenlake refresh --tables /lake --out /lake/turns
 
 ``--root`` reads a tree of ``<project>/<session>.jsonl`` files for one
 account (``--account``, default ``local``); ``--tables`` reads a folder with
 ``log_files.parquet`` and ``log_lines.parquet``.  Without ``--out`` the
 report and the advice are printed as JSON lines (one per account or rule).
+``ingest`` writes the turns table to ``--out``; ``refresh`` brings an
+ingested table at ``--out`` up to date, parsing only changed files.
 A missing root exits with status 1; no qualifying file gives an error object.
 Run it with ``spark-submit`` on a cluster; ``spark.checkpoint.dir`` must name a
 shared folder.
@@ -21,7 +25,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tokenlake.plans import jobs
+from tokenlake.plans import ingest, jobs
 from tokenlake.sources import lake
 from tokenlake.sources.paths import MissingLogRoot
 from tokenlake.thresholds import REPORT_DAYS
@@ -39,7 +43,7 @@ def _lake(spark: SparkSession, args):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tokenlake", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=("report", "series", "advice"))
+    parser.add_argument("job", choices=("report", "series", "advice", "ingest", "refresh"))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--root", help="folder of <project>/<session>.jsonl log files")
     source.add_argument("--tables", help="folder with log_files.parquet and log_lines.parquet")
@@ -68,6 +72,14 @@ def main(argv: list[str] | None = None) -> int:
         else:
             for row in advice.orderBy("account_id", "rule").toLocalIterator():
                 print(json.dumps(row.asDict()))
+    elif args.job in ("ingest", "refresh"):
+        if args.out is None:
+            parser.error(f"{args.job} needs --out")
+        run = ingest.ingest_log_turns if args.job == "ingest" else ingest.refresh_log_turns
+        table = run(spark, files, lines, args.out)
+        counts = table.groupBy("account_id").count()
+        for row in counts.orderBy("account_id").toLocalIterator():
+            print(json.dumps({"account_id": row["account_id"], "turns": row["count"]}))
     else:
         if args.out is None:
             parser.error("series needs --out")
