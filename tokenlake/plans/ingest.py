@@ -36,9 +36,13 @@ LOG_TURNS_TABLE_DDL = (
 )
 
 
-def log_turns_with_day(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Parsed usage lines of the ``.jsonl`` files plus their UTC ``day``."""
-    return extract_turns(jsonl_files(files), lines).withColumn("day", utc_day("ts"))
+def log_turns_with_day(files: DataFrame, lines: DataFrame, narrow_first: bool = False) -> DataFrame:
+    """Parsed usage lines of the ``.jsonl`` files plus their UTC ``day``.
+
+    ``narrow_first`` semi-joins lines to the given files before the
+    de-duplication shuffle; use it when the files are a small subset.
+    """
+    return extract_turns(jsonl_files(files), lines, narrow_first=narrow_first).withColumn("day", utc_day("ts"))
 
 
 def write_turns_table(df: DataFrame, path: str, within_day: tuple[str, ...] = ("file_id", "line_no")) -> None:
@@ -140,7 +144,7 @@ def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, t
         _delete_own(spark, stage_root)
         return read_turns_table(spark, table_path)
 
-    fresh = log_turns_with_day(changed, lines)
+    fresh = log_turns_with_day(changed, lines, narrow_first=True)
     fresh.write.parquet(f"{stage_root}/fresh")
     fresh = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(f"{stage_root}/fresh")
     old = seen.join(touched, "file_id", "left_semi")
