@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = " \t\n\v\f\r"
 SPACE = r"[\x20\x09-\x0D]+"
 
 

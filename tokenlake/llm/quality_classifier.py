@@ -12,11 +12,13 @@ score is the sigmoid of the mean of those numbers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenlake.llm.textbytes import Texts, find_words, segment_sums, slices, text_bytes
@@ -135,20 +137,24 @@ def train(labelled: DataFrame, sample: int = 4000, width: int = 4, epochs: int =
     return descend(*unpacked, labels, width, epochs, rate, seed)
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` with the column ``score`` added (replacing one of that name).
-
-    NULL and empty texts get the score of no evidence.  The model is a fixed
-    megabyte, sent to the workers once.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def scorer(spark: SparkSession, model: Model) -> Callable[[str], Column]:
+    """A column function from text to score; the model, half a megabyte, is sent to the workers once."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def probability(texts):
-        import pandas as pd
-
+    def score(texts: pd.Series) -> pd.Series:
         column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
         parts = [shared.value.score(p.column("text")) for p in slices([column], "text")]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
-    return documents.withColumn("score", probability("text"))
+    return score
+
+
+def score(documents: DataFrame, model: Model) -> DataFrame:
+    """``doc_id, score`` of every row; NULL and empty texts get the score of no evidence."""
+    return documents.select("doc_id", scorer(documents.sparkSession, model)("text").alias("score"))
+
+
+def keep_good(documents: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The documents that score ``least`` or more, with their columns unchanged."""
+    return documents.filter(scorer(documents.sparkSession, model)("text") >= least)

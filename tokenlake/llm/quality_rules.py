@@ -1,8 +1,7 @@
 """Quality rules whose cut-offs carry a guarantee against false rejection.
 
 Each rule rejects documents whose share of something undesirable (symbols,
-repeated lines, repeated phrases, upper case, exclamation marks) is above a
-cut-off.  The cut-offs are learned per stratum from labelled good documents: a
+repeated lines, repeated phrases, exclamation marks) is above a cut-off.  The cut-offs are learned per stratum from labelled good documents: a
 cut-off is accepted only when an exact binomial test shows, at the stated
 confidence, that it rejects at most the allowed share of good documents.  The
 test levels are divided among all strata and rules; within one rule the
@@ -17,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenlake.llm.expressions import SPACE, bind, total, words
+from tokenlake.llm.expressions import BLANKS, bind, total, words
 from tokenlake.sources.paths import stored
 
 SYMBOLS = "#*$%&|<>"
@@ -27,14 +26,13 @@ SHARES = {
     "symbol_share": "least(1.0, n_symbols / greatest(word_chars, 1))",
     "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "repeat_share": "n_repeat_words / greatest(n_words, 1)",
-    "upper_share": "n_upper / greatest(word_chars, 1)",
     "shout_share": "n_shouts / greatest(word_chars, 1)",
 }
 
 
 def count_chars(text: Column, chars: str) -> Column:
     """How many characters of ``text`` are among ``chars``."""
-    return (F.length(text) - F.length(F.translate(text, chars, ""))).cast("long")
+    return (F.length(text) - F.length(F.regexp_replace(text, f"[{chars}]+", ""))).cast("long")
 
 
 def repeated_words(tokens: Column, window: int = 3) -> Column:
@@ -48,18 +46,24 @@ def repeated_words(tokens: Column, window: int = 3) -> Column:
         same = lambda x, i: (x["h"] == F.get(phrases, i - 1)["h"]) | (x["h"] == F.get(phrases, i + 1)["h"])
         return F.sort_array(F.transform(F.filter(phrases, same), lambda x: x["i"]))
 
+    def counted(hashes: Column) -> Column:
+        # Sorting is only worth it where some phrase does occur twice.
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        repeats = bind(placed, lambda p: bind(twice(p), covered))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeats)
+
     def phrases(w: Column) -> Column:
-        at = lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(window)]).alias("h"), i.alias("i"))
-        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - window), at))
+        at = lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(window)])
+        return F.transform(F.sequence(F.lit(0), F.size(w) - window), at)
 
-    some = lambda w: F.when(F.size(w) > window, bind(phrases(w), lambda p: bind(twice(p), covered)))
+    some = lambda w: F.when(F.size(w) > window, bind(phrases(w), counted))
     return F.coalesce(bind(tokens, some), F.lit(0)).cast("long")
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
     """``doc_id, lang`` and the counts the rules are built on; a NULL text counts as empty."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.regexp_replace(x, SPACE, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.ltrim(x, F.lit(BLANKS))) > 0)
     read = documents.select("doc_id", "lang", text.alias("text"), words(text).alias("w"))
     counted = bind(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("d")))
     return read.select(
@@ -70,7 +74,6 @@ def text_counts(documents: DataFrame) -> DataFrame:
         count_chars(F.col("text"), SYMBOLS).alias("n_symbols"),
         counted.alias("lines"),
         repeated_words(F.col("w")).alias("n_repeat_words"),
-        count_chars(F.col("text"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_upper"),
         count_chars(F.col("text"), "!").alias("n_shouts"),
     ).select(
         "*",

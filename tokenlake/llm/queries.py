@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenlake.llm import licenses, mixing, quality_classifier, quality_rules, secrets, token_files, url_templates
+from tokenlake.llm import decontamination, jaccard_join, licenses, mixing, quality_classifier, quality_rules, secrets, token_files, url_templates
 from tokenlake.sources.paths import scratch_dir
 
 #: Verdicts stated in advance, as (verdict, host and path).
@@ -95,3 +95,22 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names."""
     return licenses.find_licenses(table(spark, data_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    found = decontamination.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated(found).alias("contaminated"),
+        "n_near",
+    )
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.link_documents(table(spark, data_dir, "documents"))
