@@ -10,9 +10,12 @@ The join is exact and depends on the size of the sets:
 
 The boundary is the largest size whose subsets cost no more than scanning its
 lists.  Work then narrows in steps.  Equal sets count as one.  Sets whose keys
-hardly recur anywhere drop out.  The rest first link to the set they share most
+hardly recur anywhere drop out, and then those too few of whose shingles occur
+in any other set that is left.  The rest first link to the set they share most
 keys with, which joins large groups of near copies without comparing all their
-members; only pairs that are still in different groups are compared after that.
+members; after that, only pairs in different groups are compared whose
+recurring shingles, inside and outside a set that both were compared with,
+would suffice for a link.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ from tokenlake.sources.paths import stored
 
 SHINGLE = 5
 
+#: How often sets without enough recurring shingles are sorted out; each pass takes support from the next.
+PASSES = 2
+
 
 def shared_at_least(n: np.ndarray | int) -> np.ndarray | int:
     """How many shingles a set of ``n`` shares with any partner: 80 %, rounded up."""
@@ -92,7 +98,7 @@ def keys(own: np.ndarray, boundary: int) -> np.ndarray:
 
 
 KEY = np.dtype([("key", "u8"), ("set_key", "i8")])
-MEMBER = np.dtype([("key", "u8"), ("set_id", "i8"), ("n", "i4"), ("group", "i8")])
+MEMBER = np.dtype([("key", "u8"), ("set_id", "i8"), ("n", "i4"), ("group", "i8"), ("recurring", "i4"), ("center", "i8"), ("common", "i4")])
 
 
 def runs_of(values: np.ndarray) -> np.ndarray:
@@ -102,6 +108,37 @@ def runs_of(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
+def count_recurring(sent: DataFrame) -> DataFrame:
+    """``recurring, found``: sets, and how many of their packed keys another set has too."""
+
+    def recur(batches):
+        records = unpacked(batches, KEY)
+        records = records[np.lexsort((records["set_key"], records["key"]))]
+        if len(records):
+            records = records[np.concatenate([[True], records[1:] != records[:-1]])]
+        sizes = np.diff(runs_of(records["key"]))
+        found, n = np.unique(records["set_key"][np.repeat(sizes > 1, sizes)], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["recurring", "found"])
+
+    counts = dealt(sent).mapInArrow(recur, "recurring long, found long")
+    return stored(counts.groupBy("recurring").agg(F.sum("found").alias("found")), "recurring-sets")
+
+
+def recurring_members(sets: DataFrame) -> DataFrame:
+    """Count the shingles that each of ``set_id, members`` shares with any other of them."""
+    buckets = bucket_count(sets.sparkSession)
+
+    def send(batches):
+        for batch in batches:
+            members = [np.frombuffer(m.as_buffer(), np.uint64) for m in batch.column("members")]
+            records = np.empty(sum(map(len, members)), KEY)
+            records["key"] = np.concatenate(members)
+            records["set_key"] = np.repeat(batch.column("set_id").to_numpy(), [len(m) for m in members])
+            yield from packed(records, records["key"], buckets)
+
+    return count_recurring(sets.select("set_id", "members").mapInArrow(send, PACKED_DDL))
+
+
 def recurring_sets(documents: DataFrame, boundary: int) -> tuple[DataFrame, DataFrame]:
     """All documents' ``doc_id, n_shingles, set_key``, and the keys of sets that may have a partner.
 
@@ -132,54 +169,47 @@ def recurring_sets(documents: DataFrame, boundary: int) -> tuple[DataFrame, Data
         if held:
             yield from packed(joined := np.concatenate(held), joined["key"], buckets)
 
-    def recur(batches):
-        records = unpacked(batches, KEY)
-        records = records[np.lexsort((records["set_key"], records["key"]))]
-        same = records[1:] == records[:-1]
-        records = records[np.concatenate([[True], ~same])] if len(records) else records
-        edges = runs_of(records["key"])
-        often = np.repeat(np.diff(edges) > 1, np.diff(edges)) if len(records) else np.zeros(0, bool)
-        found, n = np.unique(records["set_key"][often], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["recurring", "n"])
-
     read = documents.select("doc_id", "text")
     measured = stored(read.mapInArrow(measure, "doc_id long, n_shingles long, set_key long"), "shingle-sets")
-    counts = dealt(read.mapInArrow(send, PACKED_DDL)).mapInArrow(recur, "recurring long, n long")
-    return measured, stored(counts.groupBy("recurring").agg(F.sum("n").alias("n")), "recurring-sets")
+    return measured, count_recurring(read.mapInArrow(send, PACKED_DDL))
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are alike, by their exact intersection."""
+    """The pairs ``a, b`` with the exact number of shingles in ``common``, and whether they are ``linked``."""
 
     def check(batches):
         for batch in batches:
-            kept = []
+            common, linked = [], []
             for left, right in zip(batch.column("left"), batch.column("right")):
                 one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                kept.append(100 * both >= 80 * (len(one) + len(two) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                common.append(len(np.intersect1d(one, two, assume_unique=True)))
+                linked.append(100 * common[-1] >= 80 * (len(one) + len(two) - common[-1]))
+            columns = [batch.column("a"), batch.column("b"), pa.array(common, pa.int32()), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "common", "linked"])
 
     left = sets.select(F.col("set_id").alias("a"), F.col("members").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("members").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long, common int, linked boolean")
 
 
 def meet(sets: DataFrame, boundary: int, same_group: bool) -> DataFrame:
     """Pairs ``a, b`` of sets that share a key, with the number ``n`` of keys they share.
 
     With ``same_group`` each set meets only the first set of each list; otherwise
-    it meets every set of another group whose size allows a link.
+    it meets every set of another group with which a link is possible by their
+    sizes and recurring shingles.
     """
     buckets = bucket_count(sets.sparkSession)
 
     def send(batches):
         for batch in batches:
             held = []
-            for i, n, group, members in zip(*(batch.column(c) for c in ("set_id", "n", "group", "members"))):
+            for members, *fields in zip(*(batch.column(c) for c in ("members", *MEMBER.names[1:]))):
                 own = keys(np.frombuffer(members.as_buffer(), np.uint64), boundary)
                 records = np.empty(len(own), MEMBER)
-                records["key"], records["set_id"], records["n"], records["group"] = own, i.as_py(), n.as_py(), group.as_py()
+                records["key"] = own
+                for name, value in zip(MEMBER.names[1:], fields):
+                    records[name] = value.as_py()
                 held.append(records)
             if held:
                 yield from packed(joined := np.concatenate(held), joined["key"], buckets)
@@ -191,17 +221,22 @@ def meet(sets: DataFrame, boundary: int, same_group: bool) -> DataFrame:
         long = np.flatnonzero(np.diff(edges) > 1)
         held, size = [], 0
         for a, b in zip(edges[long].tolist(), edges[long + 1].tolist()):
-            ids, n, group = (records[c][a:b] for c in ("set_id", "n", "group"))
+            ids, n, group, recurring, center, common = (records[c][a:b] for c in MEMBER.names[1:])
             if same_group:
                 first = ids.min()
                 met = np.stack([np.full(b - a - 1, first), ids[ids != first]], axis=1)
                 held.append(met)
                 size += len(met)
             elif (group != group[0]).any():
-                # Sizes ascend: a set's possible partners are those up to a quarter larger.
-                reach = np.searchsorted(4 * n, 5 * n, side="right")
-                for i in range(len(ids)):
-                    others = np.flatnonzero(group[i + 1 : reach[i]] != group[i]) + i + 1
+                # A link needs four ninths of both sizes in common, and sizes ascend here.
+                reach = np.searchsorted(4 * n, 9 * recurring - 4 * n, side="right")
+                for i in np.flatnonzero(reach > np.arange(len(ids)) + 1).tolist():
+                    after = slice(i + 1, reach[i])
+                    beyond = np.minimum(recurring[after] - common[after], recurring[i] - common[i])
+                    through = np.minimum(common[after], common[i]) + beyond
+                    most = np.where(center[after] == center[i], through, recurring[after])
+                    able = (group[after] != group[i]) & (9 * most >= 4 * (n[after] + n[i]))
+                    others = np.flatnonzero(able) + i + 1
                     if len(others):
                         held.append(np.sort(np.stack([np.full(len(others), ids[i]), ids[others]], axis=1), axis=1))
                         size += len(others)
@@ -234,7 +269,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     # A partner may be a fifth smaller and then lists fewer spare keys.
     enough = F.when(4 * n <= 5 * boundary, 1).otherwise(F.expr("(4 * n_shingles + 4) div 5 div 20 + 1"))
     alive = stored(
-        classes.filter("n_shingles > 0").join(recurring, F.col("set_key") == F.col("recurring")).filter(F.col("n") >= enough).select("set_id"),
+        classes.filter("n_shingles > 0").join(recurring, F.col("set_key") == F.col("recurring")).filter(F.col("found") >= enough).select("set_id"),
         "possible-sets",
     )
 
@@ -248,20 +283,37 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
     texts = documents.select("doc_id", "text").join(alive, F.col("doc_id") == F.col("set_id")).select("doc_id", "text")
     sets = stored(texts.mapInArrow(collect, "set_id long, n int, members binary").dropDuplicates(["set_id"]), "set-members")
-
-    nearest = meet(sets.withColumn("group", F.col("set_id")), boundary, same_group=True)
+    for _ in range(PASSES):
+        shared = recurring_members(sets).withColumnRenamed("recurring", "r")
+        able = sets.select("set_id", "n", "members").join(shared, F.col("set_id") == F.col("r"))
+        sets = stored(
+            able.filter("9 * found >= 4 * (n + (4 * n + 4) div 5)").select("set_id", "n", "members", F.col("found").alias("recurring")),
+            "matching-sets",
+        )
+
+    alone = {"group": F.col("set_id"), "center": F.col("set_id"), "common": F.col("n")}
+    nearest = meet(sets.withColumns(alone), boundary, same_group=True)
     nearest = nearest.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
-    first_links = stored(compare(nearest.select("a", "b"), sets), "first-links")
-    groups = components(first_links)
-    grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "n", "members", F.coalesce("component", "set_id").alias("group")
+    compared = stored(compare(nearest.select("a", "b"), sets), "nearest-sets")
+    first_links = compared.filter("linked").select("a", "b")
+    placed = sets.join(components(first_links), F.col("set_id") == F.col("node"), "left").join(
+        compared.select("a", "b", "common"), F.col("set_id") == F.col("b"), "left"
+    )
+    grouped = placed.select(
+        "set_id",
+        "n",
+        "members",
+        "recurring",
+        F.coalesce("component", "set_id").alias("group"),
+        F.coalesce("a", "set_id").alias("center"),
+        F.coalesce("common", "n").alias("common"),
     )
     sizes = lambda side: sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"))
     smaller = F.least("n_a", "n_b")
     across = stored(meet(grouped, boundary, same_group=False), "pairs-across-groups")
     needed = F.when(4 * smaller <= 5 * boundary, 1).otherwise(F.floor(smaller / 20) + 1)
     across = across.join(sizes("a"), "a").join(sizes("b"), "b").filter(F.col("n") >= needed).select("a", "b")
-    more_links = stored(compare(across, sets), "more-links")
+    more_links = stored(compare(across, sets).filter("linked").select("a", "b"), "more-links")
     linked = components(first_links.union(more_links))
 
     known = classes.join(linked, F.col("set_id") == F.col("node"), "left").select(
