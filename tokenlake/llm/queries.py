@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenlake.llm import decontamination, jaccard_join, licenses, mixing, quality_classifier, quality_rules, secrets, token_files, url_templates
+from tokenlake.llm import (
+    decontamination,
+    jaccard_join,
+    licenses,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    secrets,
+    token_files,
+    url_templates,
+)
 from tokenlake.sources.paths import scratch_dir
 
 #: Verdicts stated in advance, as (verdict, host and path).
@@ -114,3 +125,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.link_documents(table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that stand earlier in the corpus."""
+    return repeated_passages.remove_repeats(table(spark, data_dir, "documents")).drop("kept")
