@@ -144,8 +144,9 @@ def find_contamination(documents: DataFrame, items: DataFrame, length: int = 13,
         )
         return F.when(F.col("places").isNotNull(), F.transform(F.array(letters_and_digits(ascii_lower(text))), same)[0])
 
+    # Texts are dealt by id at every size, so the plan doesn't change as the data grow.
     checked = stored(
-        read.join(candidates, F.col("doc_id") == F.col("candidate"), "left").select(
+        read.join(candidates.hint("merge"), F.col("doc_id") == F.col("candidate"), "left").select(
             "doc_id",
             F.size(letters_and_digits(F.col("text"))).cast("long").alias("n_words"),
             exact(F.col("text")).alias("hits"),
