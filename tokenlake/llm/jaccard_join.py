@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenlake.llm.components import components
-from tokenlake.llm.packing import PACKED_DDL, bucket_count, dealt, packed, table_of, unpacked
+from tokenlake.llm.packing import PACKED_DDL, bucket_count, dealt, gathered, packed, unpacked
 from tokenlake.llm.textbytes import ascii_lowered, find_words, mixed, shingles, slices, text_bytes
 from tokenlake.sources.paths import stored
 
@@ -97,6 +97,8 @@ def keys(own: np.ndarray, boundary: int) -> np.ndarray:
     return np.concatenate(out) if out else own
 
 
+TALLY = np.dtype([("set_key", "i8"), ("found", "i8")])
+MET = np.dtype([("a", "i8"), ("b", "i8"), ("n", "i8")])
 KEY = np.dtype([("key", "u8"), ("set_key", "i8")])
 MEMBER = np.dtype([("key", "u8"), ("set_id", "i8"), ("n", "i4"), ("group", "i8"), ("recurring", "i4"), ("center", "i8"), ("common", "i4")])
 
@@ -111,6 +113,8 @@ def runs_of(values: np.ndarray) -> np.ndarray:
 def count_recurring(sent: DataFrame) -> DataFrame:
     """``recurring, found``: sets, and how many of their packed keys another set has too."""
 
+    partitions = bucket_count(sent.sparkSession, 1)
+
     def recur(batches):
         records = unpacked(batches, KEY)
         records = records[np.lexsort((records["set_key"], records["key"]))]
@@ -118,10 +122,13 @@ def count_recurring(sent: DataFrame) -> DataFrame:
             records = records[np.concatenate([[True], records[1:] != records[:-1]])]
         sizes = np.diff(runs_of(records["key"]))
         found, n = np.unique(records["set_key"][np.repeat(sizes > 1, sizes)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["recurring", "found"])
+        tally = np.empty(len(found), TALLY)
+        tally["set_key"], tally["found"] = found, n
+        yield from packed(tally, mixed(found.view(np.uint64)), partitions)
 
-    counts = dealt(sent).mapInArrow(recur, "recurring long, found long")
-    return stored(counts.groupBy("recurring").agg(F.sum("found").alias("found")), "recurring-sets")
+    total = lambda tally, first: (tally["set_key"][first], np.add.reduceat(tally["found"], first))
+    counts = gathered(dealt(sent).mapInArrow(recur, PACKED_DDL), TALLY, ("set_key",), "recurring long, found long", total)
+    return stored(counts, "recurring-sets")
 
 
 def recurring_members(sets: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def meet(sets: DataFrame, boundary: int, same_group: bool) -> DataFrame:
     it meets every set of another group with which a link is possible by their
     sizes and recurring shingles.
     """
-    buckets = bucket_count(sets.sparkSession)
+    buckets, partitions = bucket_count(sets.sparkSession), bucket_count(sets.sparkSession, 1)
 
     def send(batches):
         for batch in batches:
@@ -241,17 +248,21 @@ def meet(sets: DataFrame, boundary: int, same_group: bool) -> DataFrame:
                         held.append(np.sort(np.stack([np.full(len(others), ids[i]), ids[others]], axis=1), axis=1))
                         size += len(others)
             if size > 2_000_000:
-                yield counted(held)
+                yield from counted(held)
                 held, size = [], 0
         if held:
-            yield counted(held)
+            yield from counted(held)
 
     def counted(held):
         met, n = np.unique(np.concatenate(held), axis=0, return_counts=True)
-        return table_of(np.rec.fromarrays([met[:, 0], met[:, 1], n], names="a,b,n"))
+        met = np.asfortranarray(met)
+        records = np.empty(len(met), MET)
+        records["a"], records["b"], records["n"] = met[:, 0], met[:, 1], n
+        return packed(records, mixed(mixed(met[:, 0].view(np.uint64)) + met[:, 1].view(np.uint64)), partitions)
 
-    found = dealt(sets.mapInArrow(send, PACKED_DDL)).mapInArrow(pair, "a long, b long, n long")
-    return found.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    total = lambda met, first: (met["a"][first], met["b"][first], np.add.reduceat(met["n"], first))
+    found = dealt(sets.mapInArrow(send, PACKED_DDL)).mapInArrow(pair, PACKED_DDL)
+    return gathered(found, MET, ("a", "b"), "a long, b long, n long", total)
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -281,7 +292,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
                 names=["set_id", "n", "members"],
             )
 
-    texts = documents.select("doc_id", "text").join(alive, F.col("doc_id") == F.col("set_id")).select("doc_id", "text")
+    # Texts are dealt by id at every size, so the plan doesn't change as the data grow.
+    texts = documents.select("doc_id", "text").join(alive.hint("merge"), F.col("doc_id") == F.col("set_id")).select("doc_id", "text")
     sets = stored(texts.mapInArrow(collect, "set_id long, n int, members binary").dropDuplicates(["set_id"]), "set-members")
     for _ in range(PASSES):
         shared = recurring_members(sets).withColumnRenamed("recurring", "r")

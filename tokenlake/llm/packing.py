@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 PACKED_DDL = "bucket int, records binary"
 
 
-def bucket_count(spark: SparkSession) -> int:
+def bucket_count(spark: SparkSession, per_partition: int = 8) -> int:
     """A few buckets per shuffle partition, so that hashing them deals the records out evenly."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def packed(records: np.ndarray, key: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -44,6 +44,23 @@ def dealt(rows: DataFrame) -> DataFrame:
     return rows.repartition("bucket")
 
 
-def table_of(records: np.ndarray) -> pa.RecordBatch:
-    """A structured array as an Arrow batch with a column per field."""
-    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(records[n])) for n in records.dtype.names], names=list(records.dtype.names))
+def gathered(sent: DataFrame, dtype: np.dtype, ids: tuple[str, ...], ddl: str, combine) -> DataFrame:
+    """Records sent by id, one result row per id.
+
+    ``combine(records, first)`` gets a partition's records sorted by the fields
+    ``ids`` and the place where each id begins, and returns the result columns.
+    """
+
+    def collect(batches):
+        records = unpacked(batches, dtype)
+        records = records[np.lexsort([records[c] for c in reversed(ids)])]
+        new = np.zeros(len(records), bool)
+        new[:1] = True
+        for c in ids:
+            new[1:] |= records[c][1:] != records[c][:-1]
+        first = np.flatnonzero(new)
+        if len(first):
+            names = [c.split()[0] for c in ddl.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in combine(records, first)], names=names)
+
+    return dealt(sent).mapInArrow(collect, ddl)
