@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenlake.llm.packing import PACKED_DDL, bucket_count, dealt, packed, unpacked
+from tokenlake.llm.packing import PACKED_DDL, bucket_count, dealt, gathered, packed, unpacked
 from tokenlake.llm.textbytes import BASE, CODES, INVERSE, Texts, mixed, powers, slices, text_bytes
 from tokenlake.sources.paths import stored
 
@@ -35,6 +35,7 @@ LENGTH = 100
 ANCHOR = 64
 
 PLACE = np.dtype([("key", "u8"), ("doc_id", "i8")])
+SPAN = np.dtype([("doc_id", "i8"), ("start", "i8"), ("end", "i8")])
 ENTRY = np.dtype([("shared", "u1"), ("rest", "u1"), ("left", "u1"), ("doc_id", "i8"), ("start", "i8")])
 
 
@@ -63,8 +64,8 @@ def chosen_places(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def recurring_places(documents: DataFrame) -> DataFrame:
-    """``id, keys``: per document, packed hashes of its places that occur more than once anywhere."""
-    buckets = bucket_count(documents.sparkSession)
+    """``id, keys``: per document, the packed hashes of its places that occur more than once anywhere."""
+    buckets, partitions = bucket_count(documents.sparkSession), bucket_count(documents.sparkSession, 1)
 
     def send(batches):
         held, size = [], 0
@@ -85,13 +86,13 @@ def recurring_places(documents: DataFrame) -> DataFrame:
         again = np.zeros(len(records) + 1, bool)
         again[1:-1] = records["key"][1:] == records["key"][:-1]
         records = records[again[1:] | again[:-1]]
-        records = records[np.argsort(records["doc_id"], kind="stable")]
-        first = np.flatnonzero(np.concatenate([[True], np.diff(records["doc_id"]) != 0])) if len(records) else np.zeros(0, int)
-        parts = [records["key"][a:b].tobytes() for a, b in zip(first, [*first[1:], len(records)])]
-        yield pa.RecordBatch.from_arrays([pa.array(records["doc_id"][first]), pa.array(parts, pa.binary())], names=["id", "part"])
+        yield from packed(records, mixed(records["doc_id"].astype(np.uint64)), partitions)
 
-    found = dealt(documents.mapInArrow(send, PACKED_DDL)).mapInArrow(recur, "id long, part binary")
-    return found.groupBy("id").agg(F.collect_list("part").alias("parts"))
+    def keys(records, first):
+        return records["doc_id"][first], [records["key"][a:b].tobytes() for a, b in zip(first, [*first[1:], len(records)])]
+
+    found = dealt(documents.mapInArrow(send, PACKED_DDL)).mapInArrow(recur, PACKED_DDL)
+    return gathered(found, PLACE, ("doc_id",), "id long, keys binary", keys)
 
 
 def entries_of(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int, int]]:
@@ -104,10 +105,9 @@ def entries_of(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int, int]]:
     text, first, last, place, hashes = chosen_places(texts)
     data, ids = texts.data.tobytes(), batch.column("doc_id").to_pylist()
     edges = np.searchsorted(text, np.arange(len(batch) + 1))
-    for i, parts in enumerate(batch.column("parts")):
-        known = np.concatenate([np.frombuffer(p, np.uint64) for p in parts.as_py()])
+    for i, keys in enumerate(batch.column("keys")):
         own = slice(edges[i], edges[i + 1])
-        keep = np.isin(hashes[own], known)
+        keep = np.isin(hashes[own], np.frombuffer(keys.as_buffer(), np.uint64))
         for a, b, p in zip(first[own][keep].tolist(), last[own][keep].tolist(), place[own][keep].tolist()):
             yield data[p : b + LENGTH] + data[a:p], p - a, ids[i], a - int(texts.starts[i])
 
@@ -230,7 +230,8 @@ def united(spans: np.ndarray) -> np.ndarray:
 
 
 def repeated_spans(flagged: DataFrame) -> DataFrame:
-    """``id, starts, ends`` of repeats in documents given with their recurring places."""
+    """``id, spans``: packed, disjoint repeats of documents given with their recurring places."""
+    partitions = bucket_count(flagged.sparkSession, 1)
     # Range boundaries come from the places of at most a hundred documents.
     sample = flagged.orderBy(F.xxhash64("doc_id")).limit(100).toArrow()
     anchors = sorted(e[0][:ANCHOR] for b in sample.to_batches() for e in entries_of(b))
@@ -261,16 +262,15 @@ def repeated_spans(flagged: DataFrame) -> DataFrame:
                 runs[bucket].append(run)
         for bucket in list(runs):
             found = list(repeats(merge([decoded(r) for r in runs.pop(bucket)])))
-            spans = np.array(found, np.int64).reshape(-1, 3)
-            spans = spans[np.argsort(spans[:, 0], kind="stable")]
-            first = np.flatnonzero(np.concatenate([[True], np.diff(spans[:, 0]) != 0])) if len(spans) else np.zeros(0, int)
-            own = [united(spans[a:b, 1:]) for a, b in zip(first, [*first[1:], len(spans)])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(spans[first, 0]), pa.array([s.tobytes() for s in own], pa.binary())], names=["id", "part"]
-            )
+            spans = np.array(found, SPAN)
+            yield from packed(spans, mixed(spans["doc_id"].astype(np.uint64)), partitions)
+
+    def union(spans, first):
+        places = np.stack([spans["start"], spans["end"]], axis=1)
+        return spans["doc_id"][first], [united(places[a:b]).tobytes() for a, b in zip(first, [*first[1:], len(spans)])]
 
-    found = dealt(flagged.mapInArrow(send, PACKED_DDL)).mapInArrow(merge_ranges, "id long, part binary")
-    return found.groupBy("id").agg(F.collect_list("part").alias("spans"))
+    found = dealt(flagged.mapInArrow(send, PACKED_DDL)).mapInArrow(merge_ranges, PACKED_DDL)
+    return gathered(found, SPAN, ("doc_id",), "id long, spans binary", union)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -284,14 +284,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     read = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     places = recurring_places(read)
-    flagged = stored(read.join(places, F.col("doc_id") == F.col("id")).select("doc_id", "text", "parts"), "recurring-texts")
+    flagged = stored(read.join(places, F.col("doc_id") == F.col("id")).select("doc_id", "text", "keys"), "recurring-texts")
 
     def cut(batches):
         for part in slices(batches, "text"):
             rows = []
             for doc, text, spans in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                 data = text.encode()
-                gone = united(np.concatenate([np.frombuffer(s, np.int64).reshape(-1, 2) for s in spans]))
+                gone = np.frombuffer(spans, np.int64).reshape(-1, 2)
                 edges = [0, *gone.ravel().tolist(), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((doc, len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept))
