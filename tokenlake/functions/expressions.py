@@ -33,12 +33,13 @@ def _col(c: Column | str) -> Column:
 def exact_div(value: Column | str, divisor: int | Column) -> Column:
     """``floor(value / divisor)`` for non-negative integers, without doubles.
 
-    Sums of token counters can pass 2^53, where a double division would round;
-    decimal arithmetic keeps the quotient exact.
+    Sums of token counters can pass 2^53, where a double division would round.
+    Taking the remainder off first leaves a division without a fraction, which
+    decimals do exactly; a fraction would be rounded before the floor.
     """
-    d = F.lit(divisor) if isinstance(divisor, int) else divisor
-    q = _col(value).cast("decimal(38,0)") / d.cast("decimal(38,0)")
-    return F.floor(q).cast("bigint")
+    v = _col(value).cast("decimal(38,0)")
+    d = (F.lit(divisor) if isinstance(divisor, int) else divisor).cast("decimal(38,0)")
+    return ((v - v % d) / d).cast("bigint")
 
 
 def extract_counter(line: Column | str, key: str) -> Column:
@@ -135,7 +136,7 @@ def pct_one_decimal(part: Column | str, whole: Column | str) -> Column:
     """
     p = _col(part).cast("decimal(38,0)")
     w = _col(whole).cast("decimal(38,0)")
-    tenths = F.floor((p * 2000 + w) / (w * 2))
+    tenths = exact_div(p * 2000 + w, w * 2)
     return F.when(w > 0, tenths.cast("double") / 10.0).otherwise(F.lit(0.0))
 
 

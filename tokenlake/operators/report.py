@@ -194,7 +194,7 @@ def report_json(report: DataFrame) -> DataFrame:
 
 def no_files_report_json(accounts: DataFrame, days: int) -> DataFrame:
     """The error object for accounts with no qualifying log file."""
-    msg = f"No session files modified in the last {days} days"
+    msg = f"nothing to report: no log file changed within {days} days"
     return accounts.select(
         "account_id", F.to_json(F.struct(F.lit(msg).alias("error"))).alias("report_json")
     )

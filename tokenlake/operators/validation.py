@@ -7,6 +7,7 @@ kind of defect, so an operator can watch them over time.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,12 +58,47 @@ def turn_records_validation(records: DataFrame, late_after_days: int = 1) -> Dat
     )
 
 
+_JSON_TOKEN = re.compile(
+    r"""[ \t\n\r]*(?:(?P<mark>[\[\]{}:,])
+    |(?P<text>"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")
+    |(?P<other>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null))""",
+    re.VERBOSE,
+)
+
+
+def _deep_json_ok(text: str) -> bool:
+    """The check for texts nested too deeply for a recursive parser: a list of open brackets."""
+    at, opened, expected = 0, [], "value"
+    while token := _JSON_TOKEN.match(text, at):
+        at, mark = token.end(), token["mark"]
+        if mark in ("[", "{") and expected in ("value", "first value"):
+            opened.append(mark)
+            expected = "first value" if mark == "[" else "first key"
+        elif token["text"] and expected in ("key", "first key"):
+            expected = ":"
+        elif mark is None and expected in ("value", "first value"):
+            expected = "next"
+        elif mark == ":" and expected == ":":
+            expected = "value"
+        elif mark == "," and expected == "next" and opened:
+            expected = "value" if opened[-1] == "[" else "key"
+        elif opened and (opened[-1], mark) in (("[", "]"), ("{", "}")) and expected in ("next", "first value", "first key"):
+            opened.pop()
+            expected = "next"
+        else:
+            return False
+    return expected == "next" and not opened and not text[at:].strip(" \t\n\r")
+
+
 def _strict_json_ok(text: str) -> bool:
     def reject(_):
         raise ValueError("not RFC 8259")
 
     try:
-        json.loads(text, parse_constant=reject)
+        # Numbers are checked but not converted: they may have any length.
+        json.loads(text, parse_constant=reject, parse_int=str, parse_float=str)
+    except RecursionError:
+        return _deep_json_ok(text)
     except ValueError:
         return False
     return True
@@ -74,24 +110,24 @@ def is_valid_json(lines: pd.Series) -> pd.Series:
 
     Spark's own parsers accept trailing text after the first value, so the
     strict check runs in Python, one Arrow batch at a time.  It only runs on
-    distinct, non-blank lines.
+    lines that are not blank.
     """
     return lines.map(_strict_json_ok).astype(bool)
 
 
 def log_lines_validation(lines: DataFrame) -> DataFrame:
     """Per account: rows, distinct lines, copies, empty lines, invalid JSON, usage lines."""
-    per_line = lines.groupBy("file_id", "line_no", "account_id", "line").agg(
-        F.count(F.lit(1)).alias("copies_seen")
-    )
     blank = F.col("line").rlike(_BLANK_PATTERN)
-    checked = per_line.select(
+    # Copies have equal flags, so the texts themselves are not shuffled.
+    flagged = lines.select(
+        "file_id",
+        "line_no",
         "account_id",
-        "copies_seen",
         blank.alias("empty"),
         F.when(~blank, ~is_valid_json("line")).otherwise(F.lit(False)).alias("invalid_json"),
         is_usage_line("line").alias("usage"),
     )
+    checked = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("copies_seen"))
     return checked.groupBy("account_id").agg(
         F.sum("copies_seen").alias("rows"),
         F.count(F.lit(1)).alias("lines"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenlake.operators import approx, breakdowns, diagnostics, report, rules, series, sessions, turns, validation
 from tokenlake.plans import ingest, jobs
 from tokenlake.sources import lake, records
-from tokenlake.sources.paths import scratch_dir
+from tokenlake.sources.paths import is_folder, scratch_dir
 from tokenlake.streaming import streams
 from tokenlake.thresholds import REPORT_DAYS
 
@@ -31,6 +31,9 @@ def table_path(data_dir: str, name: str) -> str:
 # Text columns each family of queries needs from the turn records; the rest
 # stay out of the scan and the de-duplication shuffle.
 _ACCOUNT = ("account_id",)
+#: Part files that a stream takes up in one batch.
+FILES_PER_BATCH = 100
+
 _SESSION = ("account_id", "session_id")
 _TIMED = ("account_id", "ts_text")
 _TIMED_SESSION = ("account_id", "session_id", "ts_text")
@@ -125,7 +128,7 @@ def oversized_counts(spark, data_dir):
 
 def top_sessions(spark, data_dir):
     """Per account: the three sessions with the largest peak context."""
-    return sessions.top_sessions(sessions.session_summary(_turns(spark, data_dir)))
+    return sessions.top_sessions(sessions.session_rollup(_turns(spark, data_dir, _SESSION_PLACE)))
 
 
 def flag_sessions(spark, data_dir):
@@ -388,8 +391,16 @@ def usage_series_job(spark, data_dir):
 # ---------------------------------------------------------------- streams
 
 
+def _stream_of(read, spark, data_dir, table):
+    """Stream a table that is either one Parquet file or a folder of part files."""
+    path = f"{data_dir}/{table}.parquet"
+    if is_folder(spark, path):
+        return read(spark, path, FILES_PER_BATCH)
+    return read(spark, data_dir, FILES_PER_BATCH, f"{table}.parquet")
+
+
 def _record_stream(spark, data_dir):
-    return streams.read_record_stream(spark, data_dir, 1, "turn_records.parquet")
+    return _stream_of(streams.read_record_stream, spark, data_dir, "turn_records")
 
 
 def _run_update(spark, df, keys, name):
@@ -428,7 +439,7 @@ def stream_usage_blocks(spark, data_dir):
 
 def stream_ingest_log_turns(spark, data_dir):
     """The lake ingest as a stream over delivered log lines."""
-    lines = streams.read_line_stream(spark, data_dir, 1, "log_lines.parquet")
+    lines = _stream_of(streams.read_line_stream, spark, data_dir, "log_lines")
     root = scratch_dir(spark, "stream-log-turns")
     parsed = streams.stream_log_turns(lines, _files(spark, data_dir))
     streams.run_append_stream(parsed, f"{root}/turns", f"{root}/checkpoint")

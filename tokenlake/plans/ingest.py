@@ -117,12 +117,14 @@ def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, t
     insert) and only the day partitions that gain or lose rows are read and
     rewritten; the list of those days (bounded by the calendar) is the only
     thing brought to the driver, to prune partitions.  With no change nothing
-    is written.
+    is written.  Without a manifest (a first run, or one that was stopped before
+    it wrote one) the table is written anew from all files.
     """
     listing = jsonl_files(files).select("file_id", "file_path", "modified_at")
     manifest_path = f"{table_path}/{MANIFEST_DIR}"
     stage_root = scratch_dir(spark, "refresh")
-    if path_exists(spark, manifest_path):
+    known = path_exists(spark, manifest_path)
+    if known:
         # A snapshot: rewriting the whole table below also replaces its manifest folder.
         spark.read.parquet(manifest_path).write.parquet(f"{stage_root}/seen")
         seen = spark.read.parquet(f"{stage_root}/seen").select(
@@ -154,7 +156,7 @@ def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, t
     untimed = bool(old.where("has_untimed").limit(1).count()) or bool(
         fresh.where(F.col("day").isNull()).limit(1).count()
     )
-    if path_exists(spark, f"{table_path}/_SUCCESS"):
+    if known and path_exists(spark, f"{table_path}/_SUCCESS"):
         existing = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(table_path)
     else:
         existing = spark.createDataFrame([], LOG_TURNS_TABLE_DDL)
@@ -166,7 +168,9 @@ def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, t
     staged = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(staged_path)
     staged_days = {r["day"] for r in staged.select("day").distinct().collect()}
     emptied = (set(days) | ({None} if untimed else set())) - staged_days
-    if not emptied:
+    if not known:
+        write_turns_table(staged, table_path)
+    elif not emptied:
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "day"
         ).parquet(table_path)
@@ -214,7 +218,9 @@ def report_turn_counts_from_logs(files: DataFrame, lines: DataFrame, min_context
     report_ids = exclude_subagents(jsonl_files(files)).select("file_id", F.lit(True).alias("in_report"))
     series_ids = project_files(files).select("file_id", F.lit(True).alias("in_series"))
     parsed = extract_turns(jsonl_files(files), lines)
-    ctx = F.col("input_tokens") + F.col("cache_read_input_tokens") + F.col("cache_creation_input_tokens")
+    # Single counters may be as large as a long; their sum is taken as a decimal.
+    sizes = [F.col(c).cast("decimal(20,0)") for c in ("input_tokens", "cache_read_input_tokens", "cache_creation_input_tokens")]
+    ctx = sizes[0] + sizes[1] + sizes[2]
     flagged = (
         parsed.join(report_ids, "file_id", "left")
         .join(series_ids, "file_id", "left")

@@ -217,11 +217,18 @@ def with_extracted_turn(df: DataFrame) -> DataFrame:
 def extract_line_fields(lines: DataFrame) -> DataFrame:
     """Counters, session id and raw time of every distinct usage line, any file.
 
-    Needs only the lines: the substring filter runs before the de-duplication
-    shuffle, and the regular expressions run once per distinct usage line.
+    Needs only the lines; the text of a line is parsed where it is read.
     """
-    usage = distinct_lines(lines.where(is_usage_line("line")))
-    return with_extracted_turn(usage)
+    return parsed_lines(lines.where(is_usage_line("line")))
+
+
+def parsed_lines(usage: DataFrame) -> DataFrame:
+    """Parse usage lines, then drop repeated deliveries.
+
+    Copies of a line parse to equal rows, so only the short parsed fields cross
+    the network, not the text of the lines.
+    """
+    return with_extracted_turn(usage.select("file_id", "line_no", "account_id", "line")).drop("line").distinct()
 
 
 def extract_turns(
@@ -229,15 +236,17 @@ def extract_turns(
 ) -> DataFrame:
     """Parse usage lines of the given files into turn rows (``LOG_TURN_COLUMNS``).
 
-    The substring filter runs on the raw lines before the de-duplication
-    shuffle, so only usage lines cross the network, and the regular
-    expressions run once per distinct usage line.  ``require_type`` keeps only
+    Lines are filtered and parsed where they are read, and copies dropped
+    afterwards (:func:`parsed_lines`).  ``require_type`` keeps only
     lines with a quoted ``"type"`` (the report reading); ``narrow_first`` see
     :func:`lines_of_files`.
     """
     candidates = lines.where(is_usage_line("line", require_type))
-    joined = lines_of_files(files, candidates, narrow_first)
-    return with_extracted_turn(joined).select(*LOG_TURN_COLUMNS)
+    if narrow_first:
+        candidates = candidates.join(files.select("file_id"), "file_id", "left_semi")
+    listing = files.select("file_id", "file_path", "modified_at")
+    turns = parsed_lines(candidates).join(listing, "file_id")
+    return turns.withColumn("project", project_of_path("file_path")).select(*LOG_TURN_COLUMNS)
 
 
 def log_turns_as_turns(log_turns: DataFrame, file_paths: DataFrame) -> DataFrame:
@@ -294,6 +303,7 @@ def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[Data
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.jsonl")
+        .option("lineSep", "\n")
         .text([root, *_hidden_project_dirs(spark, root)])
         .select(
             F.col("value").alias("line"),

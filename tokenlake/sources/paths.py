@@ -19,6 +19,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise :class:`MissingLogRoot` when ``path`` does not exist."""
     if not path_exists(spark, path):

@@ -37,9 +37,6 @@ from tokenlake.sources.lake import (
 from tokenlake.sources.paths import path_exists
 from tokenlake.sources.records import COUNTERS, TURN_RECORDS_SCHEMA, UNKNOWN_SESSION, with_turn_measures
 
-DEFAULT_DEDUP_DELAY = "1 hour"
-
-
 # ---------------------------------------------------------------- sources
 
 
@@ -66,11 +63,18 @@ def read_line_stream(
     return _parquet_stream(spark, LOG_LINES_SCHEMA, source_dir, max_files_per_trigger, glob)
 
 
-def stream_turns(records: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Canonical turns from a record stream, copies dropped (see module notes)."""
-    deduped = records.withWatermark("ingested_at", dedup_delay).dropDuplicatesWithinWatermark(
-        ["record_id"]
-    )
+def stream_turns(records: DataFrame, dedup_delay: str | None = None) -> DataFrame:
+    """Canonical turns from a record stream, copies dropped.
+
+    Records count in whatever order they arrive, so every ``record_id`` stays
+    in the state.  Where the collector delivers in the order of
+    ``ingested_at``, ``dedup_delay`` bounds the state: ids are then forgotten,
+    and records dropped, once they are that much older than the newest one.
+    """
+    if dedup_delay is None:
+        deduped = records.dropDuplicates(["record_id"])
+    else:
+        deduped = records.withWatermark("ingested_at", dedup_delay).dropDuplicatesWithinWatermark(["record_id"])
     defaulted = deduped.select(
         "record_id",
         "account_id",
