@@ -35,9 +35,6 @@ from tokenlake.sources.paths import stored
 
 SHINGLE = 5
 
-#: How often sets without enough recurring shingles are sorted out; each pass takes support from the next.
-PASSES = 2
-
 
 def shared_at_least(n: np.ndarray | int) -> np.ndarray | int:
     """How many shingles a set of ``n`` shares with any partner: 80 %, rounded up."""
@@ -295,13 +292,9 @@ def link_documents(documents: DataFrame) -> DataFrame:
     # Texts are dealt by id at every size, so the plan doesn't change as the data grow.
     texts = documents.select("doc_id", "text").join(alive.hint("merge"), F.col("doc_id") == F.col("set_id")).select("doc_id", "text")
     sets = stored(texts.mapInArrow(collect, "set_id long, n int, members binary").dropDuplicates(["set_id"]), "set-members")
-    for _ in range(PASSES):
-        shared = recurring_members(sets).withColumnRenamed("recurring", "r")
-        able = sets.select("set_id", "n", "members").join(shared, F.col("set_id") == F.col("r"))
-        sets = stored(
-            able.filter("9 * found >= 4 * (n + (4 * n + 4) div 5)").select("set_id", "n", "members", F.col("found").alias("recurring")),
-            "matching-sets",
-        )
+    shared = recurring_members(sets).withColumnRenamed("recurring", "r")
+    able = sets.join(shared, F.col("set_id") == F.col("r")).filter("9 * found >= 4 * (n + (4 * n + 4) div 5)")
+    sets = stored(able.select("set_id", "n", "members", F.col("found").alias("recurring")), "matching-sets")
 
     alone = {"group": F.col("set_id"), "center": F.col("set_id"), "common": F.col("n")}
     nearest = meet(sets.withColumns(alone), boundary, same_group=True)
