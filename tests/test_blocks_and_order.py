@@ -29,8 +29,8 @@ def _brute_blocks(times):
     return out
 
 
-@pytest.mark.parametrize("max_in_task", [0, 3, 1_000_000])
-def test_usage_blocks_equal_brute_force(spark, max_in_task):
+@pytest.mark.parametrize("span_blocks", [1, 3, 24])
+def test_usage_blocks_equal_brute_force(spark, span_blocks):
     rng = random.Random(7)
     rows, times = [], {}
     for i in range(400):
@@ -44,7 +44,7 @@ def test_usage_blocks_equal_brute_force(spark, max_in_task):
         times.setdefault(acct, []).append((ts.replace(tzinfo=None), total))
     got = {
         (r["account_id"], r["block_start"]): [r["turns"], r["total_tokens"]]
-        for r in usage_blocks(canonical_turns(records_df(spark, rows)), max_in_task=max_in_task).collect()
+        for r in usage_blocks(canonical_turns(records_df(spark, rows)), span_blocks=span_blocks).collect()
     }
     assert got == _brute_blocks(times)
 

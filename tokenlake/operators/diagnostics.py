@@ -5,12 +5,9 @@
   and how much is spent after that point?
 * :func:`usage_blocks` - usage per five-hour rate-limit block.
 
-None of them sorts a session's or an account's turns in a single task.  Gaps
-are found with fixed time buckets (the previous turn within the lifetime can
-only sit in the same or the preceding bucket); the wrap-up point is an
-aggregate joined back to its session; blocks are chained per segment between
-pauses of five hours or more, in one task for segments of bounded size and by
-pointer doubling over distinct turn times for larger ones.
+None of them sorts a session's or an account's turns in a single task.  All
+three cut time into fixed buckets or spans, summarise each one separately, and
+look only at the summaries to connect neighbours.
 """
 
 from __future__ import annotations
@@ -24,11 +21,14 @@ from tokenlake.functions.expressions import MIN_CONTEXT
 from tokenlake.thresholds import BLOCK_HOURS, CACHE_TTL_S, WRAPUP_PCT, WRAPUP_WINDOW
 from tokenlake.functions.sql import TURNS_CTE
 from tokenlake.operators.turns import timed_turns
-from tokenlake.sources.paths import scratch_dir, stored
+from tokenlake.sources.paths import stored
 
 SESSION_KEY = ("account_id", "session_id")
 _MICROS = 1_000_000
 
+#: Width of the time buckets in which a session's turns are summed around its wrap-up point.
+WRAPUP_BUCKET_S = 300
+
 
 def _bucket(micros: Column, width: int) -> Column:
     """``floor(micros / width)`` in exact integer arithmetic."""
@@ -110,32 +110,47 @@ def idle_gap_misses(turns: DataFrame, ttl_s: int = CACHE_TTL_S, min_context: int
 
 
 def _wrapup(timed: DataFrame, reached: Column) -> DataFrame:
-    # The turns feed two branches (the crossing and the join back), so they
-    # are stored once instead of being read and de-duplicated twice.
+    bucket = _bucket(F.unix_micros("ts"), WRAPUP_BUCKET_S * _MICROS)
+    # The turns feed two branches, so they are stored once instead of being
+    # read and de-duplicated twice.
     t = stored(
-        timed.select(*SESSION_KEY, _turn_order().alias("o"), "total", reached.alias("reached")),
+        timed.select(*SESSION_KEY, bucket.alias("b"), _turn_order().alias("o"), "total", reached.alias("reached")),
         "wrapup-turns",
     )
-    crossing = t.where("reached").groupBy(*SESSION_KEY).agg(F.min("o").alias("co"))
-    joined = t.select(*SESSION_KEY, "o", "total").join(crossing, list(SESSION_KEY))
-    after = F.col("o") > F.col("co")
-    # The crossing is one value per session, so it joins the grouping keys.
-    return joined.groupBy(*SESSION_KEY, "co").agg(
-        F.count_if(F.col("o") < F.col("co")).alias("turn_index"),
-        F.count_if(after).alias("turns_after"),
-        F.coalesce(F.sum(F.when(after, F.col("total"))), F.lit(0).cast("bigint")).alias(
-            "tokens_after"
+    buckets = stored(
+        t.groupBy(*SESSION_KEY, "b").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("total").alias("total"), F.min(F.when(F.col("reached"), F.col("o"))).alias("co")
         ),
-    ).select(*SESSION_KEY, "turn_index", F.col("co.ts").alias("ts"), "turns_after", "tokens_after")
+        "wrapup-buckets",
+    )
+    crossing = stored(
+        buckets.where(F.col("co").isNotNull()).groupBy(*SESSION_KEY).agg(F.min("co").alias("co"), F.min("b").alias("cb")),
+        "wrapup-crossings",
+    )
+    # Buckets before and after the crossing count as a whole; only the turns of
+    # its own bucket are compared with it.
+    count = lambda when, n: F.when(when, n).otherwise(F.lit(0).cast("bigint"))
+    parts = lambda before, after, n: [
+        *SESSION_KEY, "co", count(before, n).alias("before"), count(after, n).alias("after"), count(after, F.col("total")).alias("tokens"),
+    ]
+    whole = buckets.drop("co").join(crossing, list(SESSION_KEY)).select(
+        *parts(F.col("b") < F.col("cb"), F.col("b") > F.col("cb"), F.col("n"))
+    )
+    own = t.join(crossing.withColumnRenamed("cb", "b"), [*SESSION_KEY, "b"]).select(
+        *parts(F.col("o") < F.col("co"), F.col("o") > F.col("co"), F.lit(1).cast("bigint"))
+    )
+    return whole.unionByName(own).groupBy(*SESSION_KEY, F.col("co.ts").alias("ts")).agg(
+        F.sum("before").alias("turn_index"), F.sum("after").alias("turns_after"), F.sum("tokens").alias("tokens_after")
+    ).select(*SESSION_KEY, "turn_index", "ts", "turns_after", "tokens_after")
 
 
 def wrapup_points(turns: DataFrame, window_tokens: int = WRAPUP_WINDOW, pct: int = WRAPUP_PCT) -> DataFrame:
     """Per session: first timed turn whose context reaches ``pct``% of the window.
 
     Gives that turn's index among the session's timed turns (from 0) and time,
-    and how many timed turns and tokens followed it.  The crossing is a
-    per-session minimum joined back to the session's turns; a hot session's
-    partition is split by adaptive skew-join handling.
+    and how many timed turns and tokens followed it.  Turns are summed per time
+    bucket first, so a session with a large share of all turns is spread over
+    many tasks.
     """
     reached = F.col("context") * 100 >= F.lit(window_tokens * pct)
     return _wrapup(timed_turns(turns), reached)
@@ -155,238 +170,150 @@ def wrapup_points_by_window(
 
 # ---------------------------------------------------------------- usage blocks
 
-
-def _next_at_or_after(nodes: DataFrame, offset: int, grid: int) -> DataFrame:
-    """For each node ``(account_id, us)``, the first node at or after ``us + offset``.
-
-    Queries and nodes meet in fine time buckets of width ``grid``: a query is
-    answered inside its bucket when a node there is late enough, else by the
-    first node of the next non-empty bucket.  Both windows are bounded by a
-    bucket's or an account's bucket count, never by the turn count.
+#: A span is this many blocks long; one task holds one account's instants of a span at a time.
+SPAN_BLOCKS = 24
+_SPAN = ("account_id", "span")
+
+
+def _whole_spans(batches):
+    """Sorted batches, cut anew so that no account's span is divided."""
+    held, key = [], None
+    for batch in batches:
+        if batch.empty:
+            continue
+        accounts, spans = (batch[c].to_numpy() for c in _SPAN)
+        last = (accounts[-1], spans[-1])
+        tail = int(((accounts == last[0]) & (spans == last[1])).argmax())
+        if tail == 0 and key == last:
+            held.append(batch)
+            continue
+        whole = [*held, batch.iloc[:tail]] if tail else held
+        if whole:
+            yield pd.concat(whole, ignore_index=True)
+        held, key = [batch.iloc[tail:]], last
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _followers(frame: pd.DataFrame, length: int, width: int):
+    """For each instant: its account's span as a number, the time since the span
+    began, and which row opens the next block if this one opens a block (itself
+    when that row lies beyond the span)."""
+    accounts, spans = (frame[c].to_numpy() for c in _SPAN)
+    change = (accounts[1:] != accounts[:-1]) | (spans[1:] != spans[:-1])
+    group = np.concatenate([[0], np.cumsum(change)])
+    since = frame["us"].to_numpy() - spans * width
+    place = group * (2 * width) + since
+    after = np.searchsorted(place, place + length)
+    own = np.arange(len(frame))
+    inside = group[np.minimum(after, len(frame) - 1)] == group
+    return group, since, np.where(inside & (after < len(frame)), after, own)
+
+
+def _exits(length: int, width: int):
+    """When the last block of a span ends, for every instant that may open its first one.
+
+    A block from the span before ends within one block length, so only instants
+    up to there, and the first one beyond, can be first.  Of neighbours with the
+    same exit only the last is kept.
     """
-    data = nodes.select(
-        "account_id", F.col("us").alias("key"), F.col("us").alias("hit"),
-        F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("src"),
-    )
-    queries = nodes.select(
-        "account_id", (F.col("us") + offset).alias("key"), F.lit(None).cast("bigint").alias("hit"),
-        F.lit(1).alias("kind"), F.col("us").alias("src"),
-    )
-    u = data.unionByName(queries).withColumn("fb", _bucket(F.col("key"), grid))
-    w_in = (
-        Window.partitionBy("account_id", "fb")
-        .orderBy(F.desc("key"), F.asc("kind"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answered = stored(
-        u.withColumn("found", F.last("hit", ignorenulls=True).over(w_in)).where("kind = 1"), "next-answers"
-    )
-    bucket_min = data.withColumn("fb", _bucket(F.col("key"), grid)).groupBy("account_id", "fb").agg(
-        F.min("key").alias("bmin")
-    )
-    open_q = answered.where(F.col("found").isNull()).select("account_id", "fb").distinct()
-    marks = (
-        bucket_min.unionByName(open_q.withColumn("bmin", F.lit(None).cast("bigint")))
-        .groupBy("account_id", "fb")
-        .agg(F.min("bmin").alias("bmin"))
-    )
-    w_after = Window.partitionBy("account_id").orderBy(F.desc("fb")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    later = marks.withColumn("after", F.min("bmin").over(w_after)).select("account_id", "fb", "after")
-    return (
-        answered.join(later, ["account_id", "fb"], "left")
-        .select("account_id", F.col("src").alias("us"), F.coalesce("found", "after").alias("nxt"))
-    )
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: cuts lineage, survives executor loss."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _segments(nodes: DataFrame, length: int) -> DataFrame:
-    """Each node's segment: runs of times with no gap of ``length`` or more.
-
-    A gap that long always opens a block, so segments chain independently.
-    Nodes are summarised per ``length``-wide bucket (min, max, count): only a
-    bucket's first time can open a segment, and only the previous bucket can
-    hold a time less than ``length`` before it.  The windows run over bucket
-    summaries, whose count is bounded by the account's time span.
-    """
-    b = _bucket(F.col("us"), length)
-    buckets = nodes.groupBy("account_id", b.alias("b")).agg(
-        F.min("us").alias("bmin"), F.max("us").alias("bmax"), F.count(F.lit(1)).alias("bn")
-    )
-    w = Window.partitionBy("account_id").orderBy("b")
-    opens = (
-        F.lag("b").over(w).isNull()
-        | (F.lag("b").over(w) < F.col("b") - 1)
-        | (F.col("bmin") - F.lag("bmax").over(w) >= length)
-    )
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = F.last(F.when(opens, F.col("bmin")), ignorenulls=True).over(running)
-    buckets = buckets.withColumn("seg", seg)
-    ends = buckets.groupBy("account_id", "seg").agg(
-        F.max("bmax").alias("seg_end"), F.sum("bn").alias("seg_n")
-    )
-    return buckets.join(ends, ["account_id", "seg"]).select("account_id", "b", "seg", "seg_end", "seg_n")
-
-
-# Segments with at most this many distinct turn times are chained in one task.
-MAX_SEGMENT_IN_TASK = 2_000_000
 
+    def run(batches):
+        for frame in _whole_spans(batches):
+            group, since, last = _followers(frame, length, width)
+            while (last[last] != last).any():
+                last = last[last]
+            late = since >= length
+            begins = np.concatenate([[True], group[1:] != group[:-1]])
+            first = np.flatnonzero(~late | begins | ~np.concatenate([[False], late[:-1]]))
+            frame = frame[[*_SPAN, "us"]].assign(leaves=frame["us"].to_numpy()[last] + length).iloc[first]
+            exits, group = frame["leaves"].to_numpy(), group[first]
+            yield frame[np.concatenate([(exits[1:] != exits[:-1]) | (group[1:] != group[:-1]), [True]])]
 
-BLOCK_SCHEMA = "account_id string, start bigint, turns bigint, total_tokens bigint"
+    return run
 
 
-def _chain_sorted(length: int):
-    """``mapInPandas`` body: the blocks of segments arriving sorted by
-    ``(account_id, seg, us)``, with their turn and token sums.
+def _carried(batches):
+    """Follow each account from span to span: when the block open at a span's start ends."""
+    never = -(1 << 62)
+    here, until, entered = (None, None), never, False
+    for batch in batches:
+        rows = []
+        for account, span, us, leaves in zip(*(batch[c].tolist() for c in (*_SPAN, "us", "leaves"))):
+            if (account, span) != here:
+                until = until if account == here[0] else never
+                here, entered = (account, span), False
+                rows.append((account, span, until))
+            if not entered and us >= until:
+                until, entered = leaves, True
+        yield pd.DataFrame(rows, columns=[*_SPAN, "until"]).astype({"span": "int64", "until": "int64"})
 
-    A segment may continue into the next Arrow batch, so the last segment of
-    each batch is held back (as a list of pieces, joined once) until its end
-    is seen.
-    """
 
-    def blocks_of(piece: pd.DataFrame, out: list) -> None:
-        times = piece["us"].to_numpy()
-        turns = np.concatenate([[0], np.cumsum(piece["turns"].to_numpy())])
-        total = np.concatenate([[0], np.cumsum(piece["total"].to_numpy())])
-        account = piece["account_id"].iloc[0]
-        i = 0
-        while i < len(times):
-            j = int(np.searchsorted(times, times[i] + length, side="left"))
-            out.append((account, int(times[i]), int(turns[j] - turns[i]), int(total[j] - total[i])))
-            i = j
-
-    def frame(out: list) -> pd.DataFrame:
-        return pd.DataFrame(out, columns=["account_id", "start", "turns", "total_tokens"]).astype(
-            {"start": "int64", "turns": "int64", "total_tokens": "int64"}
-        )
+def _block_sums(length: int, width: int):
+    """Turns and tokens of each block within a span, given when the carried block ends."""
 
     def run(batches):
-        pending: list = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            acct = pdf["account_id"].to_numpy()
-            seg = pdf["seg"].to_numpy()
-            change = np.flatnonzero((acct[1:] != acct[:-1]) | (seg[1:] != seg[:-1])) + 1
-            bounds = [0, *change.tolist(), len(pdf)]
-            out: list = []
-            head_continues = bool(pending) and (
-                pending[-1]["account_id"].iloc[-1] == acct[0] and pending[-1]["seg"].iloc[-1] == seg[0]
+        for frame in _whole_spans(batches):
+            group, _, after = _followers(frame, length, width)
+            us, until = frame["us"].to_numpy(), frame["until"].to_numpy()
+            own = us >= until
+            begins = np.concatenate([[True], group[1:] != group[:-1]])
+            at = np.flatnonzero(own & (begins | ~np.concatenate([[False], own[:-1]])))
+            opens = np.zeros(len(frame), np.int64)
+            while len(at):
+                opens[at] = at
+                at = after[at][after[at] != at]
+            start = np.where(own, us[np.maximum.accumulate(opens)], until - length)
+            edges = np.flatnonzero(begins | np.concatenate([[True], start[1:] != start[:-1]]))
+            yield pd.DataFrame(
+                {
+                    "account_id": frame["account_id"].to_numpy()[edges],
+                    "start": start[edges],
+                    "turns": np.add.reduceat(frame["turns"].to_numpy(), edges),
+                    "total": np.add.reduceat(frame["total"].to_numpy(), edges),
+                }
             )
-            if pending and not head_continues:
-                blocks_of(pd.concat(pending), out)
-                pending = []
-            for lo, hi in zip(bounds[:-2], bounds[1:-1]):
-                piece = pdf.iloc[lo:hi]
-                if lo == 0 and pending:
-                    blocks_of(pd.concat([*pending, piece]), out)
-                    pending = []
-                else:
-                    blocks_of(piece, out)
-            last = pdf.iloc[bounds[-2]:]
-            pending = [*pending, last] if (bounds[-2] == 0 and pending) else [last]
-            yield frame(out)
-        out = []
-        if pending:
-            blocks_of(pd.concat(pending), out)
-        yield frame(out)
 
     return run
 
 
-def _doubling_starts(placed: DataFrame, segs: DataFrame, length: int, grid_s: int, root: str) -> DataFrame:
-    """Block starts of the given segments by pointer doubling (any segment size).
-
-    ``next(t)`` is kept while it stays inside ``t``'s segment.  Jump tables
-    ``next^(2^k)`` are built by self-joins on ``(account_id, us)`` (uniform
-    keys, no skew), then each segment's orbit is expanded level by level;
-    the number of levels is log2 of the longest segment in blocks.
-    """
-    nxt = _next_at_or_after(placed.select("account_id", "us"), length, grid_s * _MICROS)
-    jump = placed.join(nxt, ["account_id", "us"]).select(
-        "account_id", "us", F.when(F.col("nxt") <= F.col("seg_end"), F.col("nxt")).alias("nxt")
-    )
-    jump = _written(jump, f"{root}/jump0")
-    longest = segs.agg(F.max(F.col("seg_end") - F.col("seg"))).first()[0] or 0
-    levels = 1
-    while (1 << levels) < longest // length + 1:
-        levels += 1
-    tables = [jump]
-    for level in range(1, levels):
-        prev = tables[-1]
-        doubled = prev.alias("p").join(
-            prev.alias("q"),
-            (F.col("p.account_id") == F.col("q.account_id")) & (F.col("p.nxt") == F.col("q.us")),
-            "left",
-        ).select(
-            F.col("p.account_id").alias("account_id"), F.col("p.us").alias("us"), F.col("q.nxt").alias("nxt")
-        )
-        tables.append(_written(doubled, f"{root}/jump{level}"))
-    starts = segs.select("account_id", F.col("seg").alias("us")).distinct()
-    for level in reversed(range(levels)):
-        hop = starts.join(tables[level], ["account_id", "us"]).where(F.col("nxt").isNotNull()).select(
-            "account_id", F.col("nxt").alias("us")
-        )
-        starts = _written(starts.unionByName(hop), f"{root}/starts{level}")
-    return starts
-
-
-def usage_blocks_from_times(
-    times: DataFrame, hours: int = BLOCK_HOURS, max_in_task: int = MAX_SEGMENT_IN_TASK, grid_s: int = 60
-) -> DataFrame:
+def usage_blocks_from_times(times: DataFrame, hours: int = BLOCK_HOURS, span_blocks: int = SPAN_BLOCKS) -> DataFrame:
     """Blocks from per-instant aggregates ``(account_id, us, turns, total)``.
 
-    A gap of ``hours`` or more always opens a block, so accounts are cut into
-    segments at such gaps (see :func:`_segments`) and each segment chains on
-    its own: its first time opens a block and the first time at or after a
-    block's end opens the next.  A segment with at most ``max_in_task``
-    distinct times is chained in one task: partitions are hashed by segment,
-    sorted by time and streamed through ``mapInPandas``, which emits each
-    block with its sums.  Larger segments, such as a busy account that never
-    pauses, go through :func:`_doubling_starts`, which spreads any segment
-    over the cluster; their turns are then matched to the starts.
-    Intermediate tables are written to the shared checkpoint folder.
+    Where a block opens depends on all blocks before it.  Time is therefore cut
+    into spans of ``span_blocks`` blocks, which are worked on separately, so an
+    account that never pauses is spread over many tasks:
+
+    1. Each span lists when its last block would end, for every instant that
+       may open its first block.
+    2. These short lists are followed from span to span, which tells each span
+       until when the block before it lasts.
+    3. Each span then sums its blocks; one that crosses into the next span is
+       added up from both.
+
+    Instants without an account are left out.
     """
-    spark = times.sparkSession
-    root = scratch_dir(spark, "blocks")
     length = hours * 3600 * _MICROS
-    times = _written(times.select("account_id", "us", "turns", "total"), f"{root}/times")
-    segs = _written(_segments(times, length), f"{root}/segments")
-    placed = times.withColumn("b", _bucket(F.col("us"), length)).join(segs, ["account_id", "b"])
-    small = (
-        placed.where(F.col("seg_n") <= max_in_task)
-        .select("account_id", "seg", "us", "turns", "total")
-        .repartition("account_id", "seg")
-        .sortWithinPartitions("account_id", "seg", "us")
+    width = span_blocks * length
+    placed = times.where(F.col("account_id").isNotNull()).select(
+        "account_id", _bucket(F.col("us"), width).alias("span"), "us", "turns", "total"
     )
-    blocks = small.mapInPandas(_chain_sorted(length), BLOCK_SCHEMA)
-    large_segs = segs.where(F.col("seg_n") > max_in_task)
-    if large_segs.limit(1).count():
-        large = placed.where(F.col("seg_n") > max_in_task)
-        starts = _doubling_starts(large, large_segs, length, grid_s, root).withColumn(
-            "hb", _bucket(F.col("us"), length)
-        )
-        # At most one block starts in each `hours`-aligned bucket, so a time's
-        # block starts in its own bucket or the one before.
-        cand = large.select("account_id", "us", "turns", "total").withColumn(
-            "hb", F.explode(F.array(_bucket(F.col("us"), length), _bucket(F.col("us"), length) - 1))
-        )
-        matched = cand.join(
-            starts.select("account_id", "hb", F.col("us").alias("start")), ["account_id", "hb"]
-        ).where((F.col("start") <= F.col("us")) & (F.col("us") < F.col("start") + length))
-        blocks = blocks.unionByName(
-            matched.groupBy("account_id", "start").agg(
-                F.sum("turns").alias("turns"), F.sum("total").alias("total_tokens")
-            )
-        )
-    return blocks.select(
-        "account_id", F.timestamp_micros("start").alias("block_start"), "turns", "total_tokens"
+    placed = stored(placed, "block-times")
+    in_order = lambda df: df.repartition(*_SPAN).sortWithinPartitions(*_SPAN, "us")
+    exits = in_order(placed.select(*_SPAN, "us")).mapInPandas(
+        _exits(length, width), "account_id string, span bigint, us bigint, leaves bigint"
+    )
+    carried = stored(
+        exits.repartition("account_id")
+        .sortWithinPartitions("account_id", "us")
+        .mapInPandas(_carried, "account_id string, span bigint, until bigint"),
+        "carried-blocks",
+    )
+    sums = in_order(placed.join(carried, list(_SPAN))).mapInPandas(
+        _block_sums(length, width), "account_id string, start bigint, turns bigint, total bigint"
+    )
+    return sums.groupBy("account_id", F.timestamp_micros("start").alias("block_start")).agg(
+        F.sum("turns").alias("turns"), F.sum("total").alias("total_tokens")
     )
 
 
@@ -397,11 +324,11 @@ def turn_times(turns: DataFrame) -> DataFrame:
     )
 
 
-def usage_blocks(turns: DataFrame, hours: int = BLOCK_HOURS, max_in_task: int = MAX_SEGMENT_IN_TASK) -> DataFrame:
+def usage_blocks(turns: DataFrame, hours: int = BLOCK_HOURS, span_blocks: int = SPAN_BLOCKS) -> DataFrame:
     """Usage per fixed-length block: the first turn opens ``[start, start + hours)``;
     the first turn at or after a block's end opens the next.  A block does not
     extend with later activity (unlike a session window)."""
-    return usage_blocks_from_times(turn_times(turns), hours, max_in_task)
+    return usage_blocks_from_times(turn_times(turns), hours, span_blocks)
 
 
 # Reference SQL (DuckDB) for the queries above; see tokenlake.functions.sql.

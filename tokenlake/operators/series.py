@@ -33,12 +33,12 @@ def _index_within_files(sig: DataFrame) -> DataFrame:
     """Number each file's rows from 0 by ``seq`` then ``record_id``.
 
     A global range sort numbers all rows; a file's index is its position minus
-    the position of its first row.  Both steps are distributed, so a file that
-    holds a large share of the turns is split over many tasks.
+    the position of its first row.  The first positions are stored, so that the
+    join can split a file that holds a large share of the turns.
     """
     order = [F.col(c).asc() for c in (*FILE_KEY, "seq", "record_id")]
     numbered = global_row_number(sig, order, "__tl_pos", start=0)
-    first = numbered.groupBy(*FILE_KEY).agg(F.min("__tl_pos").alias("__tl_first"))
+    first = stored(numbered.groupBy(*FILE_KEY).agg(F.min("__tl_pos").alias("__tl_first")), "first-positions")
     return (
         numbered.join(first, list(FILE_KEY))
         .withColumn("turn_index", F.col("__tl_pos") - F.col("__tl_first"))
@@ -69,7 +69,7 @@ def top_growth_curves(turns: DataFrame, k: int = TOP_GROWTH_CURVES, min_context:
     peaks = sig.groupBy(*FILE_KEY).agg(F.max("context").alias("peak"))
     w = Window.partitionBy("account_id").orderBy(F.desc("peak"), F.asc("file_path"))
     ranked = peaks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    chosen = sig.join(ranked.select(*FILE_KEY, "rank"), list(FILE_KEY))
+    chosen = sig.join(stored(ranked.select(*FILE_KEY, "rank"), "ranked-files"), list(FILE_KEY))
     return _index_within_files(chosen).select(
         "account_id",
         "rank",

@@ -28,7 +28,7 @@ from tokenlake.functions.expressions import (
     project_of_path,
 )
 from tokenlake.functions.sql import LINES_CTE, LOG_TURN_SELECT, LOG_TURNS_CTE, counter_sql, quoted_sql
-from tokenlake.sources.paths import require_path
+from tokenlake.sources.paths import require_path, stored
 from tokenlake.sources.records import (
     COUNTERS,
     TURN_COLUMNS,
@@ -329,7 +329,7 @@ def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[Data
 
     order = [F.col("file_id"), F.col("block_start"), F.col("pos")]
     numbered = global_row_number(raw.select("file_id", "block_start", "pos", "account_id", "line"), order, "g")
-    first = numbered.groupBy("file_id").agg(F.min("g").alias("g0"))
+    first = stored(numbered.groupBy("file_id").agg(F.min("g").alias("g0")), "first-lines")
     lines = numbered.join(first, "file_id").select(
         "file_id",
         (F.col("g") - F.col("g0") + 1).cast("bigint").alias("line_no"),
