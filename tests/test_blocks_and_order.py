@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import T0, records_df
 from tokenlake.operators.diagnostics import idle_gap_misses, usage_blocks
+from tokenlake.operators.limits import warmup_schedule_effect
 from tokenlake.operators.ordering import global_row_number
 from tokenlake.sources.records import canonical_turns
 
@@ -82,3 +83,17 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert sorted(r["pos"] for r in numbered) == list(range(1, 5001))
     by_pos = [r["k"] for r in sorted(numbered, key=lambda r: r["pos"])]
     assert by_pos == sorted(by_pos)
+
+
+def test_warmup_messages_shift_blocks_in_local_time(spark):
+    # In UTC the 14:00 message opens a block that ends at 19:00, before the last turn.  In Tokyo all
+    # turns fall between midnight and 05:00, when no message is sent.
+    moments = [("2026-01-05T15:00:00Z", 10), ("2026-01-05T18:30:00Z", 20), ("2026-01-05T19:30:00Z", 40)]
+    rows = [
+        dict(record_id=i, account_id=a, ts_text=t, input_tokens=n, output_tokens=0, cache_read_input_tokens=0,
+             cache_creation_input_tokens=0)
+        for i, (a, (t, n)) in enumerate((a, m) for a in ("tokyo", "none") for m in moments)
+    ]
+    accounts = spark.createDataFrame([("tokyo", "Asia/Tokyo")], "account_id string, tz string")
+    got = {r["account_id"]: tuple(r)[1:] for r in warmup_schedule_effect(canonical_turns(records_df(spark, rows)), accounts).collect()}
+    assert got == {"tokyo": (1, 70, 1, 70), "none": (1, 70, 2, 40)}

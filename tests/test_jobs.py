@@ -3,8 +3,13 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
+from tests.helpers import records_df
+from tokenlake.operators.report import report_by_project_json, report_json, usage_report
 from tokenlake.plans import catalog, jobs
 from tokenlake.sources import lake
+from tokenlake.sources.records import canonical_turns
 
 
 def _lake(spark, data_root):
@@ -47,3 +52,20 @@ def test_series_job_writes_every_dataset(spark, data_root, tmp_path):
     assert names == {"growth_curves", "peak_histogram", "cache_timeline", "daily_tokens", "series_counts"}
     for name in names:
         assert spark.read.parquet(f"{out}/{name}").count() > 0
+
+
+def test_project_reports_equal_reports_of_each_project_alone(spark):
+    rows = [
+        dict(record_id=i, account_id=f"a{i % 2}", project=[None, 'q"x', "p"][i % 3], file_path=f"{i % 3}/s.jsonl", session_id=f"s{i % 4}",
+             ts_text=f"2026-11-{1 + i % 9:02}T10:00:00Z", input_tokens=1000 * i, output_tokens=i, cache_read_input_tokens=500 * (i % 5) * i,
+             cache_creation_input_tokens=0)
+        for i in range(60)
+    ]
+    turns = canonical_turns(records_df(spark, rows))
+    got = {(r["project"], r["account_id"]): r["report"] for r in report_by_project_json(turns).collect()}
+    alone = {
+        (project, r["account_id"]): r["report_json"]
+        for project in (None, 'q"x', "p")
+        for r in report_json(usage_report(turns.where(F.col("project").eqNullSafe(F.lit(project))))).collect()
+    }
+    assert got == alone

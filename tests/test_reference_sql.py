@@ -7,7 +7,19 @@ repeated keys.
 import pytest
 
 from tests.helpers import duck, sort_rows
-from tokenlake.operators import approx, breakdowns, diagnostics, report, rules, series, sessions, turns, validation
+from tokenlake.operators import (
+    approx,
+    breakdowns,
+    diagnostics,
+    limits,
+    report,
+    rules,
+    series,
+    sessions,
+    spending,
+    turns,
+    validation,
+)
 from tokenlake.plans import catalog, ingest
 from tokenlake.sources import lake
 
@@ -48,6 +60,10 @@ EXACT = {
     "wrapup_points": (catalog.wrapup_points, diagnostics.WRAPUP_POINTS_SQL),
     "wrapup_points_by_window": (catalog.wrapup_points_by_window, diagnostics.WRAPUP_POINTS_BY_WINDOW_SQL),
     "usage_blocks": (catalog.usage_blocks, diagnostics.USAGE_BLOCKS_SQL),
+    "blocks_by_plan": (catalog.blocks_by_plan, limits.BLOCKS_BY_PLAN_SQL),
+    "model_usage": (catalog.model_usage, spending.MODEL_USAGE_SQL),
+    "prompt_costs": (catalog.prompt_costs, spending.PROMPT_COSTS_SQL),
+    "stream_flag_sessions_with_project": (catalog.stream_flag_sessions_with_project, sessions.FLAG_SESSIONS_SQL),
     "approx_heavy_sessions": (catalog.approx_heavy_sessions, approx.APPROX_HEAVY_SESSIONS_SQL),
     "turn_records_validation": (catalog.turn_records_validation, validation.TURN_RECORDS_VALIDATION_SQL),
     "log_lines_validation": (catalog.log_lines_validation, validation.LOG_LINES_VALIDATION_SQL),

@@ -1,6 +1,7 @@
 """Readers: a tree of JSONL files, schema checks, missing roots."""
 
 import os
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,15 @@ def test_tree_round_trip_matches_tables(spark, data_root, tmp_path):
     )
     assert a.count() > 0
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_log_tree_leaves_old_files_unread(spark, tmp_path):
+    for name, age_days in (("new", 1), ("old", 30)):
+        path = tmp_path / "logs" / "p" / f"{name}.jsonl"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("{}\n")
+        when = datetime.now().timestamp() - age_days * 86400
+        os.utime(path, (when, when))
+    files, lines = read_log_tree(spark, str(tmp_path / "logs"), "a", datetime.now(timezone.utc) - timedelta(days=7))
+    assert {r["file_path"] for r in files.collect()} == {"p/new.jsonl", "p/old.jsonl"}
+    assert [r["file_path"] for r in lines.join(files, "file_id").collect()] == ["p/new.jsonl"]

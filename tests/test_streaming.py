@@ -113,13 +113,15 @@ def test_stream_ingest_restarts_without_duplicates(spark, tmp_path):
     out, ckpt = str(tmp_path / "turns"), str(tmp_path / "ckpt")
     lines_df = spark.createDataFrame(line_rows, LINES_DDL)
     lines_df.limit(5).coalesce(1).write.mode("append").parquet(folder)
-    stream = streams.stream_log_turns(streams.read_line_stream(spark, folder, 1), files)
+    stream = streams.stream_log_turns(streams.read_line_stream(spark, folder, 1))
     streams.run_append_stream(stream, out, ckpt)
     # A copy of an already written line, plus the rest of the lines.
     spark.createDataFrame(line_rows[2:], LINES_DDL).coalesce(1).write.mode("append").parquet(folder)
-    stream = streams.stream_log_turns(streams.read_line_stream(spark, folder, 1), files)
+    stream = streams.stream_log_turns(streams.read_line_stream(spark, folder, 1))
     streams.run_append_stream(stream, out, ckpt)
-    got = read_turns_table(spark, out)
+    # Lines wait in the table until their file is listed.
+    assert streams.listed_turns(read_turns_table(spark, out), files.where("file_id = 2")).isEmpty()
+    got = streams.listed_turns(read_turns_table(spark, out), files)
     expected = extract_turns(files.where(F.col("file_path").endswith(".jsonl")), lines_df)
     assert sort_rows(got.collect()) == sort_rows(expected.collect())
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,11 @@ def _lake(spark: SparkSession, args):
             lake.read_log_files(spark, f"{base}/log_files.parquet"),
             lake.read_log_lines(spark, f"{base}/log_lines.parquet"),
         )
-    return lake.read_log_tree(spark, args.root, args.account)
+    since = None
+    if args.job in ("report", "series", "advice"):
+        as_of = datetime.fromisoformat(args.as_of.replace("Z", "+00:00")) if args.as_of else datetime.now(timezone.utc)
+        since = as_of - timedelta(days=args.days)
+    return lake.read_log_tree(spark, args.root, args.account, since)
 
 
 def main(argv: list[str] | None = None) -> int:

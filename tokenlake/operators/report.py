@@ -20,6 +20,8 @@ from tokenlake.sources.paths import stored
 
 from tokenlake.thresholds import MISS_WASTE_FACTOR, TOP_SESSIONS
 
+MISS_WASTE_PCT = round(MISS_WASTE_FACTOR * 100)
+
 REPORT_COLUMNS = (
     "account_id",
     "period",
@@ -192,6 +194,24 @@ def report_json(report: DataFrame) -> DataFrame:
     return report.select("account_id", F.to_json(body).alias("report_json"))
 
 
+def report_by_project_json(turns: DataFrame) -> DataFrame:
+    """``account_id, project, report``: the usage report of each project as JSON text.
+
+    An account and project together take the account's place in the report; a
+    session that worked in several projects counts in each with its turns there.
+    The estimate of extra tokens is worked in integers.
+    """
+    pair = F.to_json(F.struct("account_id", "project"))
+    sessions = stored(session_summary(turns.withColumn("account_id", pair)), "project-sessions")
+    extra = F.sum("misses").cast("decimal(19,0)") * F.sum("peak").cast("decimal(19,0)") * MISS_WASTE_PCT
+    waste = sessions.groupBy("account_id").agg(
+        exact_div(extra, F.count(F.lit(1)) * 100_000).alias("extra_tokens_from_misses_k")
+    )
+    report = usage_report_from_sessions(sessions).drop("extra_tokens_from_misses_k").join(waste, "account_id")
+    key = F.from_json("account_id", "account_id string, project string")
+    return report_json(report).select(key["account_id"].alias("account_id"), key["project"].alias("project"), F.col("report_json").alias("report"))
+
+
 def no_files_report_json(accounts: DataFrame, days: int) -> DataFrame:
     """The error object for accounts with no qualifying log file."""
     msg = f"nothing to report: no log file changed within {days} days"

@@ -13,7 +13,19 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenlake.operators import approx, breakdowns, diagnostics, report, rules, series, sessions, turns, validation
+from tokenlake.operators import (
+    approx,
+    breakdowns,
+    diagnostics,
+    limits,
+    report,
+    rules,
+    series,
+    sessions,
+    spending,
+    turns,
+    validation,
+)
 from tokenlake.plans import ingest, jobs
 from tokenlake.sources import lake, records
 from tokenlake.sources.paths import is_folder, scratch_dir
@@ -212,6 +224,11 @@ def daily_usage_by_account(spark, data_dir):
     return breakdowns.daily_usage_by_account(_turns(spark, data_dir, _TIMED_SESSION, _timed()))
 
 
+def report_by_project_json(spark, data_dir):
+    """The usage report of each account and project as JSON text."""
+    return report.report_by_project_json(_turns(spark, data_dir, _SESSION_PLACE + ("ts_text",)))
+
+
 def daily_cache_hit_rate(spark, data_dir):
     """Per account and UTC day: turns, misses and hit rate."""
     return breakdowns.daily_cache_hit_rate(_turns(spark, data_dir, _TIMED, _timed()))
@@ -265,6 +282,26 @@ def usage_blocks(spark, data_dir):
     return diagnostics.usage_blocks(_turns(spark, data_dir, _TIMED, _timed()))
 
 
+def blocks_by_plan(spark, data_dir):
+    """Per subscription plan: usage of its five-hour blocks, to compare limits."""
+    return limits.blocks_by_plan(_turns(spark, data_dir, _TIMED, _timed()), _accounts(spark, data_dir))
+
+
+def warmup_schedule_effect(spark, data_dir):
+    """Each account's busiest five-hour block, with and without warm-up messages."""
+    return limits.warmup_schedule_effect(_turns(spark, data_dir, _TIMED, _timed()), _accounts(spark, data_dir))
+
+
+def model_usage(spark, data_dir):
+    """Tokens per account and model, every reply counted once."""
+    return spending.model_usage(_files(spark, data_dir), _lines(spark, data_dir))
+
+
+def prompt_costs(spark, data_dir):
+    """Model calls, largest context and tokens that each prompt set off."""
+    return spending.prompt_costs(_files(spark, data_dir), _lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- approximate
 
 
@@ -430,6 +467,13 @@ def stream_session_alerts(spark, data_dir):
     return streams.session_alerts_result(state)
 
 
+def stream_flag_sessions_with_project(spark, data_dir):
+    """Session alerts kept by a stream, with the project of the turn that set the peak."""
+    agg = streams.stream_session_peak_projects(_record_stream(spark, data_dir))
+    state = _run_update(spark, agg, ["account_id", "session_id"], "stream-session-projects")
+    return streams.session_project_alerts_result(state)
+
+
 def stream_usage_blocks(spark, data_dir):
     """Five-hour usage blocks from per-instant totals kept by a stream."""
     agg = streams.stream_turn_times(streams.stream_turns(_record_stream(spark, data_dir)))
@@ -441,6 +485,5 @@ def stream_ingest_log_turns(spark, data_dir):
     """The lake ingest as a stream over delivered log lines."""
     lines = _stream_of(streams.read_line_stream, spark, data_dir, "log_lines")
     root = scratch_dir(spark, "stream-log-turns")
-    parsed = streams.stream_log_turns(lines, _files(spark, data_dir))
-    streams.run_append_stream(parsed, f"{root}/turns", f"{root}/checkpoint")
-    return ingest.read_turns_table(spark, f"{root}/turns")
+    streams.run_append_stream(streams.stream_log_turns(lines), f"{root}/turns", f"{root}/checkpoint")
+    return streams.listed_turns(ingest.read_turns_table(spark, f"{root}/turns"), _files(spark, data_dir))

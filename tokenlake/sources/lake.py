@@ -15,7 +15,7 @@ record's nesting is not fixed and cut-off lines still count.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,10 +288,14 @@ def union_logs(sources: dict) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- a tree of files
 
 
-def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[DataFrame, DataFrame]:
+def read_log_tree(
+    spark: SparkSession, root: str, account_id: str, modified_since: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Read a tree of ``*.jsonl`` files into ``(log_files, log_lines)`` frames.
 
-    Paths are made relative to ``root`` and URL-decoded.  Line numbers follow
+    Every file is listed; with ``modified_since`` the lines of files older than
+    that are not read.  Paths are made relative to ``root`` and URL-decoded.
+    Line numbers follow
     the file's byte order: a file's splits are ordered by their start offset and
     lines within a split by their position (the read assigns increasing ids
     within each split).  Spark's listing skips names starting with ``_`` or
@@ -300,27 +304,31 @@ def read_log_tree(spark: SparkSession, root: str, account_id: str) -> tuple[Data
     root raises :class:`~tokenlake.sources.paths.MissingLogRoot`.
     """
     require_path(spark, root)
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.jsonl")
-        .option("lineSep", "\n")
-        .text([root, *_hidden_project_dirs(spark, root)])
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("pos"),
-        )
-    )
+    roots = [root, *_hidden_project_dirs(spark, root)]
     base = root.rstrip("/") + "/"
-    decoded = F.url_decode(F.regexp_replace("uri", "\\+", "%2B"))
-    rel = F.regexp_replace(decoded, "^.*?" + _regex_quote(base.split("://")[-1]), "")
-    raw = raw.withColumn("file_path", rel).withColumn("account_id", F.lit(account_id))
-    raw = raw.withColumn("file_id", F.xxhash64("account_id", "file_path"))
-    files = raw.groupBy("file_id", "account_id", "file_path").agg(
-        F.max("modified_at").alias("modified_at")
-    )
+
+    def read(kind: str, columns: list[Column], options: dict[str, str]) -> DataFrame:
+        reader = spark.read.format(kind).options(recursiveFileLookup="true", pathGlobFilter="*.jsonl", **options)
+        found = reader.load(roots).select(*columns, F.col("_metadata.file_path").alias("uri"))
+        decoded = F.url_decode(F.regexp_replace("uri", "\\+", "%2B"))
+        rel = F.regexp_replace(decoded, "^.*?" + _regex_quote(base.split("://")[-1]), "")
+        located = found.withColumn("file_path", rel).withColumn("account_id", F.lit(account_id))
+        return located.withColumn("file_id", F.xxhash64("account_id", "file_path"))
+
+    # Only the listing is used here; the contents stay unread.
+    listed = read("binaryFile", [F.col("_metadata.file_modification_time").alias("modified_at")], {})
+    files = listed.select("file_id", "account_id", "file_path", "modified_at")
+    recent = {}
+    if modified_since is not None:
+        # Spark keeps files modified after the given second.
+        since = modified_since.astimezone(timezone.utc) - timedelta(seconds=1)
+        recent = {"modifiedAfter": since.strftime("%Y-%m-%dT%H:%M:%S"), "timeZone": "UTC"}
+    position = [
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("pos"),
+    ]
+    raw = read("text", position, {"lineSep": "\n", **recent})
     # Line numbers: a global range sort by (file, split start, position), then
     # each line's position minus its file's first position, so a very large
     # file is numbered by many tasks rather than one.  (Imported here: the

@@ -11,6 +11,7 @@ from tokenlake.streaming.streams import (
     session_alerts_result,
     stream_daily_cache_hit_rate,
     stream_daily_tokens,
+    listed_turns,
     stream_log_turns,
     stream_session_peaks,
     stream_turn_times,
@@ -29,6 +30,7 @@ __all__ = [
     "session_alerts_result",
     "stream_daily_cache_hit_rate",
     "stream_daily_tokens",
+    "listed_turns",
     "stream_log_turns",
     "stream_session_peaks",
     "stream_turn_times",

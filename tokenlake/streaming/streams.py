@@ -5,13 +5,9 @@ Sources are folders of Parquet files that a collector appends to (new files
 only; a file is read once).  Every query keeps its progress and state in a
 checkpoint folder, so a stopped query resumes where it left off.
 
-Turn records are delivered at least once, and a copy is an identical row,
-ingestion time included.  Copies are dropped with
-``dropDuplicatesWithinWatermark`` on ``record_id`` over the ingestion time:
-while the watermark has not passed a record, its key is in state; once it
-has, any copy arriving is behind the watermark and is dropped as late.
-Records themselves arrive in ingestion order, so originals are never late.
-The state holds only the keys inside the delay.
+Turn records are delivered at least once, and a copy is an identical row.  They
+count in any order of arrival, so every ``record_id`` stays in state; see
+:func:`stream_turns` for a bounded state.
 
 Aggregates run in update mode and each micro-batch's changed rows go to a
 changelog folder, one sub-folder per batch id written with overwrite, so a
@@ -125,6 +121,21 @@ def stream_session_peaks(records: DataFrame) -> DataFrame:
     ).groupBy("account_id", "session_id").agg(F.max("context").alias("peak"))
 
 
+def stream_session_peak_projects(records: DataFrame) -> DataFrame:
+    """Running peak per session with the turn that set it.
+
+    Of turns with the same context the first by file, line and id counts, not
+    the first to arrive.  Copies change nothing, so none are dropped.
+    """
+    context = sum(F.coalesce(c, F.lit(0).cast("bigint")) for c in (
+        "input_tokens", "cache_read_input_tokens", "cache_creation_input_tokens"
+    ))
+    place = F.struct((-context).alias("below"), "file_path", "seq", "record_id", "project")
+    return records.groupBy("account_id", F.coalesce("session_id", F.lit(UNKNOWN_SESSION)).alias("session_id")).agg(
+        F.min(place).alias("top")
+    )
+
+
 def stream_turn_times(turns: DataFrame) -> DataFrame:
     """Running turns and tokens per account and distinct turn instant."""
     return turns.where(F.col("ts").isNotNull()).groupBy(
@@ -132,17 +143,23 @@ def stream_turn_times(turns: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("turns"), F.sum("total").alias("total"))
 
 
-def stream_log_turns(lines: DataFrame, files: DataFrame) -> DataFrame:
+def stream_log_turns(lines: DataFrame) -> DataFrame:
     """Usage lines of a line stream parsed into turn rows, each physical line once.
 
     Copies of a line carry no arrival time, so the de-duplication keeps every
     usage line's key in state (a few bytes per line; use the RocksDB state
-    store at scale).  The listing is a static table joined per micro-batch.
+    store at scale).  Lines may arrive before their file is listed:
+    :func:`listed_turns` adds the listing when the table is read.
     """
     usage = lines.where(is_usage_line("line")).dropDuplicates(["file_id", "line_no"])
-    joined = usage.join(jsonl_files(files).select("file_id", "file_path"), "file_id")
-    parsed = with_extracted_turn(joined.withColumn("project", project_of_path("file_path")))
-    return parsed.select(*LOG_TURN_COLUMNS).withColumn("day", utc_day("ts"))
+    parsed = with_extracted_turn(usage.select("file_id", "line_no", "account_id", "line"))
+    return parsed.drop("line").withColumn("day", utc_day("ts"))
+
+
+def listed_turns(turns: DataFrame, files: DataFrame) -> DataFrame:
+    """The streamed turns of all ``.jsonl`` files listed by now, with their project."""
+    listing = jsonl_files(files).select("file_id", project_of_path("file_path").alias("project"))
+    return turns.drop("project").join(listing, "file_id").select(*LOG_TURN_COLUMNS)
 
 
 # ---------------------------------------------------------------- running
@@ -228,6 +245,13 @@ def session_alerts_result(state: DataFrame, limits: tuple[int, int] = OVERSIZE_L
     )
 
 
+def session_project_alerts_result(state: DataFrame, limits: tuple[int, int] = OVERSIZE_LIMITS) -> DataFrame:
+    """:func:`session_alerts_result` with the project where the peak was reached."""
+    peaks = state.select("account_id", "session_id", F.col("top.project").alias("project"), (-F.col("top.below")).alias("peak"))
+    levels = session_alerts_result(peaks, limits)
+    return peaks.join(levels, ["account_id", "session_id", "peak"]).select("account_id", "session_id", "project", "peak", "level")
+
+
 def usage_blocks_result(state: DataFrame, hours: int = BLOCK_HOURS) -> DataFrame:
     """Blocks recomputed from the running per-instant state.
 
