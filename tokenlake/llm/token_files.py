@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,9 @@ class PieceEncoder:
     ODD = re.compile(r"\s[ \n]|[ \n]\s|\x00")
     CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
 
+    #: Any text that ODD matches holds one of these; looking for them is faster.
+    SIGNS = ("  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
+
     class _Places(dict):
         def __missing__(self, piece: str) -> int:
             self[piece] = place = len(self)
@@ -81,7 +85,7 @@ class PieceEncoder:
         self.edges = np.zeros(1, np.int64)
 
     def pieces(self, text: str) -> list[str]:
-        if self.ODD.search(text):
+        if any(map(text.__contains__, self.SIGNS)) and self.ODD.search(text):
             return self.CUT.split(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
@@ -95,7 +99,7 @@ class PieceEncoder:
             new = list(self.places)[known:]
             coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-            flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))
+            flat = np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))
             self.ids = np.concatenate([self.ids, flat])
             self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(sizes)])
         places = np.concatenate(found) if found else np.zeros(0, np.int64)
