@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import usage_line
-from tokenlake.sources.lake import extract_turns, read_log_files, read_log_tree
+from tokenlake.sources.lake import extract_turns, import_log_tree, read_log_files, read_log_tree
 from tokenlake.sources.paths import MissingLogRoot
 from tokenlake.sources.records import SchemaMismatch, read_turn_records
+from tokenlake.sources.tree import list_logs, number_lines, read_pieces
 
 
 def test_log_tree_round_trip(spark, tmp_path):
@@ -65,11 +66,7 @@ def test_tree_round_trip_matches_tables(spark, data_root, tmp_path):
     files = read_log_files(spark, catalog.table_path(d, "log_files"))
     lines = distinct_lines(read_log_lines(spark, catalog.table_path(d, "log_lines")))
     one = files.select("account_id").orderBy("account_id").first()["account_id"]
-    # Spark's listing skips names starting with '_' or '.' below the project
-    # folder (project folders named so are read), so such deeper paths stay out.
-    mine = files.where(F.col("account_id") == one).where(
-        ~F.col("file_path").rlike("/[_.]") & F.col("file_path").endswith(".jsonl")
-    )
+    mine = files.where(F.col("account_id") == one).where(F.col("file_path").endswith(".jsonl"))
     root = tmp_path / "tree"
     by_file = {}
     for r in lines.join(mine.select("file_id", "file_path"), "file_id").collect():
@@ -101,3 +98,32 @@ def test_log_tree_leaves_old_files_unread(spark, tmp_path):
     files, lines = read_log_tree(spark, str(tmp_path / "logs"), "a", datetime.now(timezone.utc) - timedelta(days=7))
     assert {r["file_path"] for r in files.collect()} == {"p/new.jsonl", "p/old.jsonl"}
     assert [r["file_path"] for r in lines.join(files, "file_id").collect()] == ["p/new.jsonl"]
+
+
+def test_import_reads_names_that_spark_skips(spark, tmp_path):
+    line = usage_line("s", "2026-11-01T10:00:00Z", 1, 2, 3, 4)
+    names = ["_p/.deep/_s.jsonl", "p/.s.jsonl", "a b%20+/é.jsonl", "p/x/subagents/t.jsonl", "p/old.jsonl", "p/s.jsonl.bak"]
+    for name in names:
+        path = tmp_path / "acct" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"\r\n{line}\rstill the second line\n\n{line[:-1]}")
+    os.utime(tmp_path / "acct" / "p" / "old.jsonl", (1e9, 1e9))
+    rows = import_log_tree(spark, str(tmp_path)).collect()
+    expected = [(name, n, name.split("/")[-2]) for name in names[:3] for n in (2, 4)]
+    assert sorted((r["file_path"], r["line_no"], r["project"]) for r in rows) == sorted(expected)
+    assert {r["account_id"] for r in rows} == {"acct"} and {r["cache_creation_input_tokens"] for r in rows} == {4}
+    with pytest.raises(MissingLogRoot):
+        import_log_tree(spark, str(tmp_path / "absent"))
+
+
+@pytest.mark.parametrize("piece", [1, 2, 3, 7, 1000])
+def test_long_files_are_read_in_pieces(spark, tmp_path, piece):
+    texts = {"a/one.jsonl": "x\n\nlonger line\ny", "a/two.jsonl": "\n\n", "a/empty.jsonl": ""}
+    (tmp_path / "a").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    read = read_pieces(list_logs(spark, str(tmp_path)), str(tmp_path), piece)
+    got = number_lines(read.withColumn("is_end", F.col("line").isNull()), "is_end").collect()
+    expected = [("a/one.jsonl", 1, "x"), ("a/one.jsonl", 2, ""), ("a/one.jsonl", 3, "longer line"), ("a/one.jsonl", 4, "y")]
+    expected += [("a/two.jsonl", 1, ""), ("a/two.jsonl", 2, "")]
+    assert sorted((r["path"], r["line_no"], r["line"]) for r in got) == expected

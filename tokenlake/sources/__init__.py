@@ -7,6 +7,7 @@ from tokenlake.sources.lake import (
     distinct_lines,
     exclude_subagents,
     extract_turns,
+    import_log_tree,
     is_usage_line,
     jsonl_files,
     log_turns_as_turns,
@@ -49,6 +50,7 @@ __all__ = [
     "project_files",
     "read_log_files",
     "read_log_lines",
+    "import_log_tree",
     "read_log_tree",
     "read_turn_records",
     "recent_files",

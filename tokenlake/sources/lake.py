@@ -15,7 +15,7 @@ record's nesting is not fixed and cut-off lines still count.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ from tokenlake.functions.expressions import (
     project_of_path,
 )
 from tokenlake.functions.sql import LINES_CTE, LOG_TURN_SELECT, LOG_TURNS_CTE, counter_sql, quoted_sql
-from tokenlake.sources.paths import require_path, stored
+from tokenlake.sources import tree
+from tokenlake.sources.paths import stored
 from tokenlake.sources.records import (
     COUNTERS,
     TURN_COLUMNS,
@@ -293,71 +294,44 @@ def read_log_tree(
 ) -> tuple[DataFrame, DataFrame]:
     """Read a tree of ``*.jsonl`` files into ``(log_files, log_lines)`` frames.
 
-    Every file is listed; with ``modified_since`` the lines of files older than
-    that are not read.  Paths are made relative to ``root`` and URL-decoded.
-    Line numbers follow
-    the file's byte order: a file's splits are ordered by their start offset and
-    lines within a split by their position (the read assigns increasing ids
-    within each split).  Spark's listing skips names starting with ``_`` or
-    ``.``; project folders named so are added as input roots of their own,
-    while deeper folders and files named so are still skipped.  A missing
-    root raises :class:`~tokenlake.sources.paths.MissingLogRoot`.
+    Every file is listed, whatever its name and depth; with ``modified_since``
+    the lines of files older than that are not read.  Paths are relative to
+    ``root``.  A missing root raises
+    :class:`~tokenlake.sources.paths.MissingLogRoot`.
     """
-    require_path(spark, root)
-    roots = [root, *_hidden_project_dirs(spark, root)]
-    base = root.rstrip("/") + "/"
-
-    def read(kind: str, columns: list[Column], options: dict[str, str]) -> DataFrame:
-        reader = spark.read.format(kind).options(recursiveFileLookup="true", pathGlobFilter="*.jsonl", **options)
-        found = reader.load(roots).select(*columns, F.col("_metadata.file_path").alias("uri"))
-        decoded = F.url_decode(F.regexp_replace("uri", "\\+", "%2B"))
-        rel = F.regexp_replace(decoded, "^.*?" + _regex_quote(base.split("://")[-1]), "")
-        located = found.withColumn("file_path", rel).withColumn("account_id", F.lit(account_id))
-        return located.withColumn("file_id", F.xxhash64("account_id", "file_path"))
-
-    # Only the listing is used here; the contents stay unread.
-    listed = read("binaryFile", [F.col("_metadata.file_modification_time").alias("modified_at")], {})
-    files = listed.select("file_id", "account_id", "file_path", "modified_at")
-    recent = {}
+    logs = tree.list_logs(spark, root)
+    named = {"account_id": F.lit(account_id), "file_path": F.col("path")}
+    file_id = F.xxhash64("account_id", "file_path")
+    files = logs.withColumns(named).select(file_id.alias("file_id"), "account_id", "file_path", "modified_at")
     if modified_since is not None:
-        # Spark keeps files modified after the given second.
-        since = modified_since.astimezone(timezone.utc) - timedelta(seconds=1)
-        recent = {"modifiedAfter": since.strftime("%Y-%m-%dT%H:%M:%S"), "timeZone": "UTC"}
-    position = [
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
-    ]
-    raw = read("text", position, {"lineSep": "\n", **recent})
-    # Line numbers: a global range sort by (file, split start, position), then
-    # each line's position minus its file's first position, so a very large
-    # file is numbered by many tasks rather than one.  (Imported here: the
-    # ordering module itself imports from this package.)
-    from tokenlake.operators.ordering import global_row_number
-
-    order = [F.col("file_id"), F.col("block_start"), F.col("pos")]
-    numbered = global_row_number(raw.select("file_id", "block_start", "pos", "account_id", "line"), order, "g")
-    first = stored(numbered.groupBy("file_id").agg(F.min("g").alias("g0")), "first-lines")
-    lines = numbered.join(first, "file_id").select(
-        "file_id",
-        (F.col("g") - F.col("g0") + 1).cast("bigint").alias("line_no"),
-        "account_id",
-        "line",
-    )
-    return files, lines
-
+        logs = logs.where(F.col("modified_at") >= F.lit(modified_since))
+    read = tree.read_pieces(logs, root).withColumn("is_end", F.col("line").isNull())
+    lines = tree.number_lines(stored(read, "tree-lines"), "is_end").withColumns(named)
+    return files, lines.select(file_id.alias("file_id"), "line_no", "account_id", "line")
 
-def _hidden_project_dirs(spark: SparkSession, root: str) -> list[str]:
-    """Top-level folders of ``root`` whose names start with ``_`` or ``.``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/[._]*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    return [st.getPath().toString() for st in found if st.isDirectory()]
 
-
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
+def import_log_tree(
+    spark: SparkSession, root: str, days: int = REPORT_DAYS, as_of: datetime | str | None = None
+) -> DataFrame:
+    """Usage turns of the recent logs in a tree ``<root>/<account>/<project>/<session>.jsonl``.
+
+    Reads the ``*.jsonl`` files at any depth that were modified at or after
+    ``as_of - days * 24h`` and are not below a ``subagents`` folder; older files
+    stay unread.  A line counts as the report reads it, whole JSON or not.
+    Lines are parsed where they are read, so their text is neither stored nor
+    shuffled.  A missing root raises
+    :class:`~tokenlake.sources.paths.MissingLogRoot`.
+    """
+    inside = {"account_id": F.substring_index("path", "/", 1), "file_path": F.regexp_extract("path", "(?s)^[^/]*/(.*)$", 1)}
+    logs = tree.list_logs(spark, root).withColumns(inside).where("file_path != ''")
+    read = tree.read_pieces(exclude_subagents(recent_files(logs, days, as_of)), root)
+    wanted = read.where(F.col("line").isNull() | is_usage_line("line", require_type=True))
+    parsed = with_extracted_turn(wanted).withColumn("is_end", F.col("line").isNull())
+    turns = stored(parsed.select("path", "start", "place", "is_end", "session_id", "ts_text", *COUNTERS), "tree-turns")
+    placed = tree.number_lines(turns, "is_end").withColumns(inside)
+    return placed.select(
+        "account_id", "file_path", "line_no", project_of_path(F.col("path")).alias("project"), "session_id", "ts_text", *COUNTERS
+    )
 
 
 # Reference SQL (DuckDB) for the lake readers; see tokenlake.functions.sql.
