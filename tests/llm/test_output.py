@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tokenlake.llm import mixing, token_files
+from tokenlake.llm import mixing, queries, token_files
 from tokenlake.sources.paths import scratch_dir
 
 
@@ -58,3 +58,13 @@ def test_pieces_give_the_ids_of_the_whole_text():
 def test_planes_round_trip(n):
     ids = np.random.default_rng(n).integers(0, 1 << 32, n, dtype=np.uint32)
     assert (token_files.unpack(*token_files.pack(ids, block=1000)) == ids).all()
+
+
+def test_encoder_forgets_pieces_and_stays_right():
+    encoder = token_files.PieceEncoder(queries.tokenizer_file(), limit=4)
+    texts = ["a b c d e f g", "g f é\nb a x  y", "", "a b h i j k", "k j a\n\nb c"] * 2
+    for text in texts:
+        ids, sizes = encoder.encode([text, "a"])
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids[: sizes[0]].tolist() == whole
+        assert len(encoder.places) < 20

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,8 @@ class PieceEncoder:
     A byte-level tokenizer splits at white space before it merges anything, so
     a text may be cut where a single space or line break stands between two
     other characters.  Words repeat, and the ids of a piece are looked up the
-    next time.  The memory is emptied when it holds ``limit`` pieces.
+    next time.  When more than ``limit`` pieces are known, the later half is
+    forgotten: common pieces turn up early.
     """
 
     ODD = re.compile(r"\s[ \n]|[ \n]\s|\x00")
@@ -77,13 +78,16 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
-        self.clear()
-
-    def clear(self) -> None:
         self.places = self._Places()
         self.ids = np.zeros(0, np.uint32)
         self.edges = np.zeros(1, np.int64)
 
+    def forget(self) -> None:
+        kept = self.limit // 2
+        self.places = self._Places(islice(self.places.items(), kept))
+        self.edges = self.edges[: kept + 1]
+        self.ids = self.ids[: self.edges[-1]]
+
     def pieces(self, text: str) -> list[str]:
         if any(map(text.__contains__, self.SIGNS)) and self.ODD.search(text):
             return self.CUT.split(text)
@@ -92,11 +96,11 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
         if len(self.places) > self.limit:
-            self.clear()
+            self.forget()
         known, find = len(self.places), self.places.__getitem__
         found = [np.fromiter(map(find, p), np.int64, len(p)) for p in map(self.pieces, texts)]
         if len(self.places) > known:
-            new = list(self.places)[known:]
+            new = list(islice(reversed(self.places), len(self.places) - known))[::-1]
             coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             sizes = np.fromiter(map(len, coded), np.int64, len(coded))
             flat = np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))
