@@ -142,3 +142,32 @@ def test_license_notices(spark, documents, no_documents):
     assert got == {0: ["MIT"], 1: ["GPL-3.0"], 2: [], 3: [], 4: [], 5: [], 6: ["GPL-3.0"]}
     assert licenses.find_licenses(documents).count() == documents.count()
     assert licenses.find_licenses(no_documents).count() == 0
+
+
+def test_common_licenses_in_any_punctuation(spark):
+    apache = (
+        "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in\n"
+        "# compliance with the License."
+    )
+    header = lambda name, version: licenses.NOTICES["GPL-3.0"][-1].replace("General", name).replace("version 3", f"version {version}")
+    expected = {
+        "Released under the MIT License": ["MIT"],
+        "It is “released under the MIT License”, as is": ["MIT"],
+        apache: ["Apache-2.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 4.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        header("General", "2"): ["GPL-2.0"],
+        header("General", "4"): [],
+        header("Lesser General", "3"): ["LGPL-3.0"],
+        header("General", "2") + " " + header("Lesser General", "3"): ["GPL-2.0", "LGPL-3.0"],
+        "subject to the terms of the Mozilla Public\n * License, v. 2.0.": ["MPL-2.0"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 3.0.": ["CC-BY-NC-3.0"],
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(enumerate(expected.values()))
+    placed = docs.selectExpr("doc_id", "'a - b\n# (licensed under the MIT license)' as text")
+    assert {tuple(r.words) for r in licenses.find_licenses(placed).collect()} == {(4,)}
