@@ -87,6 +87,15 @@ def test_cutoffs_reject_few_good_documents(spark, documents, no_documents):
     assert quality_rules.judge_quality(no_documents, labels).count() == 0
 
 
+def test_cutoffs_from_few_good_documents(spark):
+    line = lambda i, junk: " ".join(f"{'%%%' if junk else ''}w{i}x{k}" for k in range(60))
+    rows = [(i, line(i, i >= 920), ("de", "en", "es", "fr")[i % 4]) for i in range(960)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 920) as quality")
+    judged = quality_rules.judge_quality(docs, labels)
+    assert judged.filter("kept != (doc_id < 920)").isEmpty(), "230 good documents in each language prove cut-offs"
+
+
 def test_classifier_on_held_out_documents(spark, documents, no_documents):
     rng = np.random.default_rng(6)
     word = lambda good: "".join(rng.choice(list("abcdefgh" if good else "efghijkl"), 5))

@@ -1,12 +1,13 @@
 """Quality rules whose cut-offs carry a guarantee against false rejection.
 
 Each rule rejects documents whose share of something undesirable (symbols,
-repeated lines, repeated phrases, exclamation marks) is above a cut-off.  The cut-offs are learned per stratum from labelled good documents: a
-cut-off is accepted only when an exact binomial test shows, at the stated
-confidence, that it rejects at most the allowed share of good documents.  The
-test levels are divided among all strata and rules; within one rule the
-cut-offs are tested from lax to strict and the first failure stops the search,
-which needs no further correction.
+repeated lines, repeated phrases, exclamation marks) is above a cut-off.  All
+cut-offs of a stratum are tightened together, in fixed proportions, and are
+learned from labelled good documents: a step is accepted only when an exact
+binomial test shows, at the stated confidence, that the rules together reject
+at most the allowed share of good documents.  The error level is divided among
+the strata; within one the steps are tested from lax to strict and the first
+failure stops the search, which needs no further correction.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ SHARES = {
     "shout_share": "n_shouts / greatest(word_chars, 1)",
 }
 
+#: Proportions of the cut-offs: prose repeats lines and phrases more often than it strings symbols together.
+PROPORTIONS = {"symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.5, "shout_share": 0.1}
+
+#: Steps from no cut-off to the strictest; at half of them the cut-offs equal :data:`PROPORTIONS`.
+STEPS = 100
+
 
 def count_chars(text: Column, chars: str) -> Column:
     """How many characters of ``text`` are among ``chars``."""
@@ -112,40 +119,37 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, F.exp(log_top) * series).otherwise(1.0)
 
 
+def last_step() -> Column:
+    """The last step whose cut-offs a document's shares all keep to."""
+    worst = F.greatest(*[F.col(name) / proportion for name, proportion in PROPORTIONS.items()])
+    return F.floor(STEPS / (1 + worst)).cast("int")
+
+
 def learn_cutoffs(
-    shares: DataFrame, labels: DataFrame, max_false_rejection: float = 0.02, confidence: float = 0.95, steps: int = 100
+    shares: DataFrame, labels: DataFrame, max_false_rejection: float = 0.02, confidence: float = 0.95
 ) -> DataFrame:
-    """``stratum`` and one cut-off per rule (NULL where no cut-off is proven safe).
+    """``stratum, step``: the strictest step proven safe (NULL where none is).
 
     ``shares`` has ``doc_id, lang`` and the columns of :data:`SHARES`;
-    documents labelled ``quality = 1`` are the good ones.  The allowance and
-    the error level are split evenly over the rules, the level also over the
-    strata, so a stratum's rules together reject at most the allowed share.
+    documents labelled ``quality = 1`` are the good ones.  The error level is
+    split evenly over the strata.
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("labelled")).distinct()
     held = shares.join(good, F.col("doc_id") == F.col("labelled"), "left_semi")
-    stack = ", ".join(f"'{name}', {name}" for name in SHARES)
-    bins = (
-        held.selectExpr("lang", f"stack({len(SHARES)}, {stack}) as (rule, share)")
-        .groupBy("lang", "rule", F.ceil(F.col("share") * steps).cast("int").alias("bin"))
-        .count()
-    )
-    # Every cut-off of the grid is tested, also those between observed shares.
-    grid = bins.groupBy("lang", "rule").agg(F.sum("count").alias("n"), F.collect_list(F.struct("bin", "count")).alias("seen"))
-    tested = grid.select("lang", "rule", "n", "seen", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))).alias("cut"))
-    rejected = total(F.transform(F.filter("seen", lambda x: x["bin"] > F.col("cut")), lambda x: x["count"]))
-    n_strata = max(1, shares.select("lang").distinct().count())
-    level = (1 - confidence) / (n_strata * len(SHARES))
-    passes = binomial_tail(F.col("k"), F.col("n"), max_false_rejection / len(SHARES)) <= level
-    lax_first = Window.partitionBy("lang", "rule").orderBy(F.desc("cut"))
-    kept = (
+    bins = held.groupBy("lang", last_step().alias("last")).count()
+    # Every step is tested, also those at which no further document is rejected.
+    grid = bins.groupBy("lang").agg(F.sum("count").alias("n"), F.collect_list(F.struct("last", "count")).alias("seen"))
+    tested = grid.select("lang", "n", "seen", F.explode(F.sequence(F.lit(1), F.lit(STEPS - 1))).alias("step"))
+    rejected = total(F.transform(F.filter("seen", lambda x: x["last"] < F.col("step")), lambda x: x["count"]))
+    level = (1 - confidence) / max(1, shares.select("lang").distinct().count())
+    passes = binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= level
+    lax_first = Window.partitionBy("lang").orderBy("step")
+    return (
         tested.withColumn("k", rejected)
         .withColumn("failed", F.max(F.when(passes, 0).otherwise(1)).over(lax_first))
         .groupBy(F.col("lang").alias("stratum"))
-        .pivot("rule", list(SHARES))
-        .agg(F.min(F.when(F.col("failed") == 0, F.col("cut") / float(steps))))
+        .agg(F.max(F.when(F.col("failed") == 0, F.col("step"))).alias("step"))
     )
-    return kept.select("stratum", *[F.col(name).alias(f"max_{name}") for name in SHARES])
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, **risk: float) -> DataFrame:
@@ -160,9 +164,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, **risk: float) -> Dat
     counts = stored(text_counts(documents), "text-counts")
     shares = counts.selectExpr("*", *[f"{rule} as {name}" for name, rule in SHARES.items()])
     cutoffs = stored(learn_cutoffs(shares, labels, **risk), "quality-cutoffs")
-    above = F.lit(False)
-    for name in SHARES:
-        above = above | F.coalesce(F.col(name) > F.col(f"max_{name}"), F.lit(False))
+    above = F.coalesce(last_step() < F.col("step"), F.lit(False))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return shares.join(cutoffs, F.col("lang").eqNullSafe(F.col("stratum")), "left").select(
         "doc_id",
