@@ -180,3 +180,11 @@ def test_common_licenses_in_any_punctuation(spark):
     assert got == dict(enumerate(expected.values()))
     placed = docs.selectExpr("doc_id", "'a - b\n# (licensed under the MIT license)' as text")
     assert {tuple(r.words) for r in licenses.find_licenses(placed).collect()} == {(4,)}
+
+
+def test_long_logins_in_urls(spark):
+    # The user name and the token are made up for the test.
+    url = "https://" + "u" * 70 + ":" + "t0" * 47 + "@host.example/x.git"
+    docs = spark.createDataFrame([(1, f"clone {url} now")], "doc_id bigint, text string")
+    found = secrets.find_secrets(docs).first()
+    assert ("url_login", 6, 6 + url.index("@") + 1) in list(zip(found.kinds, found.starts, found.ends))
