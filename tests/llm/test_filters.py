@@ -28,6 +28,15 @@ def test_stated_rules_and_learned_templates(spark):
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
 
 
+@pytest.mark.parametrize("sections", [["about", "shop"], [f"part{chr(97 + i)}" for i in range(12)]])
+def test_judged_sections_say_nothing_about_others(spark, sections):
+    clean = ["2024/05", "2023/11", *[f"{name}/7" for name in sections]]
+    urls = [f"http://site.net/{path}" for path in ["es/17", "fr/18", *clean]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = url_templates.judge_urls(pages, [("block", "net/es/"), ("block", "net/fr/")]).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {0, 1}
+
+
 def test_phrases_in_documents(spark, documents, no_documents, texts):
     passage = texts[9].split("\n")[0]
     items = spark.createDataFrame(

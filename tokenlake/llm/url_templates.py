@@ -2,8 +2,9 @@
 
 Paths form a tree per host.  Where a node has many different children (ids,
 slugs) they become one wildcard, and children whose share of blocked URLs does
-not differ from their parent's are merged into a wildcard too.  What is left
-are path templates such as ``/en/*``.  A template is rejected by its smoothed
+not differ from their parent's are merged into a wildcard too.  Sections that
+a stated rule judges are never merged with others, about which their verdicts
+say nothing.  What is left are path templates such as ``/en/*``.  A template is rejected by its smoothed
 share of blocked URLs: a host's own count is backed by the same template on
 its parent domain.  Without evidence a template is allowed.
 """
@@ -48,14 +49,17 @@ def path_templates(urls: DataFrame, depth: int = 3, min_children: int = 10, z: f
     ``urls`` has ``host, path, n, labelled, blocked``.  Segments below
     ``depth`` share one open end, ``/**``.  Levels are decided from the top: a
     node's children become a wildcard when there are at least ``min_children``
-    and on average fewer than two URLs in each, and a single child when its
-    share of blocked URLs lies within ``z`` standard errors of its parent's.
+    and on average fewer than two URLs in each, and a single child when it has
+    a digit or its share of blocked URLs lies within ``z`` standard errors of
+    its parent's.  Ids and last segments among many children share ``/*``;
+    other merged children are ``/*judged`` or ``/*open``, with labels or without.
     """
     tree = urls.withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit(""))
     for level in range(depth):
         child = F.get("segments", F.lit(level))
         children = tree.groupBy("host", "template", child.alias("child")).agg(
-            *[F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
+            *[F.sum(c).alias(c) for c in ("n", "labelled", "blocked")],
+            F.max(F.size("segments") > level + 1).alias("section"),
         )
         parents = children.groupBy(F.col("host").alias("h"), F.col("template").alias("t")).agg(
             F.count("child").alias("width"), *[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")]
@@ -65,13 +69,16 @@ def path_templates(urls: DataFrame, depth: int = 3, min_children: int = 10, z: f
         apart = F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - rate)
         variable = (F.col("width") >= min_children) & (F.col("all_n") < 2 * F.col("width"))
         alike = (F.col("width") > 1) & (F.col("labelled") > 0) & (apart <= z * spread)
+        numbered = F.col("child").rlike("[0-9]")
+        one_kind = variable & (numbered | ~F.col("section"))
+        wildcard = F.when(one_kind, "/*").when(F.col("labelled") > 0, "/*judged").otherwise("/*open")
         wild = stored(
             children.join(parents, (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")))
-            .filter(F.col("child").isNotNull() & (variable | alike | F.col("child").rlike("[0-9]")))
-            .select(F.col("host").alias("h"), F.col("template").alias("t"), F.col("child").alias("c")),
+            .filter(F.col("child").isNotNull() & (variable | alike | numbered))
+            .select(F.col("host").alias("h"), F.col("template").alias("t"), F.col("child").alias("c"), wildcard.alias("wildcard")),
             f"url-wildcards-{level}",
         )
-        step = F.when(child.isNull(), "").when(F.col("c").isNotNull(), "/*").otherwise(F.concat(F.lit("/"), child))
+        step = F.when(child.isNull(), "").when(F.col("c").isNotNull(), F.col("wildcard")).otherwise(F.concat(F.lit("/"), child))
         tree = tree.join(
             wild, (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")) & (child == F.col("c")), "left"
         ).select(*urls.columns, "segments", F.concat("template", step).alias("template"))
