@@ -37,6 +37,14 @@ def test_judged_sections_say_nothing_about_others(spark, sections):
     assert {r.page_id for r in got if r.verdict == "block"} == {0, 1}
 
 
+def test_sections_that_differ_far_down(spark):
+    urls = [f"http://site.org/a/b/c/d/{kind}/{i}/x" for kind in ("ads", "news") for i in range(4)] + ["http://site.org/e/f/g/h/i"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: r for r in url_templates.judge_urls(pages, [("block", "site.org/a/b/c/d/ads/")]).collect()}
+    assert {i for i, r in got.items() if r.verdict == "block"} == {0, 1, 2, 3}
+    assert got[8].template.endswith("/**") and got[8].template.count("**") == 1
+
+
 def test_phrases_in_documents(spark, documents, no_documents, texts):
     passage = texts[9].split("\n")[0]
     items = spark.createDataFrame(

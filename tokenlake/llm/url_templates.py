@@ -11,6 +11,8 @@ its parent domain.  Without evidence a template is allowed.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +45,20 @@ def stated_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tup
     return rule, verdict
 
 
+def undecided_nodes(tree: DataFrame, level: int) -> DataFrame:
+    """``h, t``: host and template of nodes whose URLs go on after ``level`` segments and differ in their labels."""
+    sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
+    nodes = tree.groupBy("host", "template").agg(*sums, F.max(F.size("segments") > level).alias("longer"))
+    alike = (F.col("labelled") == 0) | (F.col("blocked") == F.col("n")) | ((F.col("labelled") == F.col("n")) & (F.col("blocked") == 0))
+    return nodes.filter(F.col("longer") & ~alike).select(F.col("host").alias("h"), F.col("template").alias("t"))
+
+
 def path_templates(urls: DataFrame, depth: int = 3, min_children: int = 10, z: float = 2.0) -> DataFrame:
     """Template of every distinct ``host, path``, with its counts.
 
-    ``urls`` has ``host, path, n, labelled, blocked``.  Segments below
-    ``depth`` share one open end, ``/**``.  Levels are decided from the top: a
+    ``urls`` has ``host, path, n, labelled, blocked``.  From ``depth``
+    segments on, only nodes whose URLs differ in their labels are split further;
+    what follows elsewhere shares one open end, ``/**``.  Levels are decided from the top: a
     node's children become a wildcard when there are at least ``min_children``
     and on average fewer than two URLs in each, and a single child when it has
     a digit or its share of blocked URLs lies within ``z`` standard errors of
@@ -55,7 +66,21 @@ def path_templates(urls: DataFrame, depth: int = 3, min_children: int = 10, z: f
     other merged children are ``/*judged`` or ``/*open``, with labels or without.
     """
     tree = urls.withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit(""))
-    for level in range(depth):
+    node = (F.col("host") == F.col("h")) & (F.col("template") == F.col("t"))
+    for level in count():
+        if level >= depth:
+            undecided = stored(undecided_nodes(tree, level), f"url-undecided-{level}")
+            if undecided.isEmpty():
+                break
+            ends = F.col("t").isNull() & (F.size("segments") > level)
+            tree = stored(
+                tree.join(undecided, node, "left").select(
+                    *urls.columns,
+                    F.when(ends, F.slice("segments", 1, level)).otherwise(F.col("segments")).alias("segments"),
+                    F.concat("template", F.when(ends, "/**").otherwise("")).alias("template"),
+                ),
+                f"url-tree-{level}",
+            )
         child = F.get("segments", F.lit(level))
         children = tree.groupBy("host", "template", child.alias("child")).agg(
             *[F.sum(c).alias(c) for c in ("n", "labelled", "blocked")],
@@ -73,16 +98,16 @@ def path_templates(urls: DataFrame, depth: int = 3, min_children: int = 10, z: f
         one_kind = variable & (numbered | ~F.col("section"))
         wildcard = F.when(one_kind, "/*").when(F.col("labelled") > 0, "/*judged").otherwise("/*open")
         wild = stored(
-            children.join(parents, (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")))
+            children.join(parents, node)
             .filter(F.col("child").isNotNull() & (variable | alike | numbered))
             .select(F.col("host").alias("h"), F.col("template").alias("t"), F.col("child").alias("c"), wildcard.alias("wildcard")),
             f"url-wildcards-{level}",
         )
         step = F.when(child.isNull(), "").when(F.col("c").isNotNull(), F.col("wildcard")).otherwise(F.concat(F.lit("/"), child))
-        tree = tree.join(
-            wild, (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")) & (child == F.col("c")), "left"
-        ).select(*urls.columns, "segments", F.concat("template", step).alias("template"))
-    rest = F.when(F.size("segments") > depth, "/**").otherwise("")
+        tree = tree.join(wild, node & (child == F.col("c")), "left").select(
+            *urls.columns, "segments", F.concat("template", step).alias("template")
+        )
+    rest = F.when(F.size("segments") > level, "/**").otherwise("")
     return tree.select(*urls.columns, F.concat("template", rest).alias("template"))
 
 
