@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenlake.llm import (
     decontamination,
+    embedding_copies,
     jaccard_join,
     licenses,
     mixing,
@@ -130,3 +131,26 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages that stand earlier in the corpus."""
     return repeated_passages.remove_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate embeddings that every vector belongs to."""
+    return embedding_copies.link_vectors(table(spark, data_dir, "embeddings"))
+
+
+def describe_runs(found: DataFrame) -> DataFrame:
+    """Each document's most repetitive run, and digests of all its runs and of its shortened text."""
+    # Equal ratios of numbers this small are equal as doubles, and different ones differ.
+    order = lambda r: F.struct((-r["length"] / r["period"]).alias("below"), r["start"], r["period"], r["length"])
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = found.withColumn("top", F.array_min(F.transform("runs", order)))
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("top.start").alias("start"),
+        F.col("top.length").alias("length"),
+        F.col("top.period").alias("period"),
+        F.expr("(1000 * top.length) div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
