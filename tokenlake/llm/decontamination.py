@@ -31,13 +31,11 @@ def phrases(items: DataFrame, length: int) -> DataFrame:
 
     An item with fewer words is one phrase, one without words has none.
     ``phrase`` is a hash of the words with A-Z lower-cased; ``terms`` are the
-    words fully lower-cased, as the index spells them.
+    words fully lower-cased, as the index spells them: each by itself, since the
+    lower case of some letters depends on what stands next to them.
     """
-    cut = items.select(
-        "item_id",
-        letters_and_digits(ascii_lower(F.col("text"))).alias("w"),
-        letters_and_digits(F.lower("text")).alias("t"),
-    ).filter(F.size("w") > 0)
+    cut = items.select("item_id", letters_and_digits(ascii_lower(F.col("text"))).alias("w")).filter(F.size("w") > 0)
+    cut = cut.withColumn("t", F.transform("w", F.lower))
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("w") - length + 1, F.lit(1)))).alias("start")
     return (
         cut.select("*", start)
@@ -56,7 +54,7 @@ def anchors(found: DataFrame, documents: DataFrame) -> DataFrame:
     """
     spelled = found.select("phrase", "terms").distinct()
     wanted = stored(spelled.select(F.explode("terms").alias("term")).distinct(), "benchmark-terms")
-    held = documents.select(F.explode(letters_and_digits(F.lower("text"))).alias("term"))
+    held = documents.select(F.explode(letters_and_digits(F.col("text"))).alias("word")).select(F.lower("word").alias("term"))
     counts = stored(held.join(wanted, "term").groupBy("term").count(), "term-counts")
     ranked = (
         spelled.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
@@ -78,7 +76,8 @@ def anchors(found: DataFrame, documents: DataFrame) -> DataFrame:
 
 def index_postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Store ``term, doc_id, position`` for every occurrence of the given words in the documents."""
-    every = documents.select("doc_id", F.posexplode(letters_and_digits(F.lower("text"))).alias("position", "term"))
+    every = documents.select("doc_id", F.posexplode(letters_and_digits(F.col("text"))).alias("position", "word"))
+    every = every.select("doc_id", "position", F.lower("word").alias("term"))
     return stored(every.join(terms, "term").select("term", "doc_id", "position"), "postings")
 
 
