@@ -48,9 +48,12 @@ def test_sections_that_differ_far_down(spark):
 def test_phrases_in_documents(spark, documents, no_documents, texts):
     passage = texts[9].split("\n")[0]
     items = spark.createDataFrame(
-        [(1, passage.upper()), (2, " ".join(passage.split()[:14])), (3, "never seen words"), (4, "one"), (5, None), (5, ""), (None, passage)],
+        [(1, passage.upper()), (6, "ΟΔΟΣ ΑΒΓ one two three"), (2, " ".join(passage.split()[:14])), (3, "never seen words"), (4, "one"), (5, None), (5, ""), (None, passage)],
         "item_id bigint, text string",
     )
+    greek = spark.createDataFrame([(len(texts), "ΟΔΟΣ.ΑΒΓ ONE two three")], "doc_id bigint, text string")
+    documents = documents.select("doc_id", "text").union(greek)
+    texts = [*texts, "ΟΔΟΣ.ΑΒΓ ONE two three"]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
     phrases = {}
     for r in items.collect():
@@ -118,13 +121,13 @@ def test_classifier_on_held_out_documents(spark, documents, no_documents):
     word = lambda good: "".join(rng.choice(list("abcdefgh" if good else "efghijkl"), 5))
     rows = [(i, " ".join(word(i % 3) for _ in range(40)), int(i % 3 > 0)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
-    model = quality_classifier.train(docs.filter("doc_id < 400"))
+    model = quality_classifier.train(docs, docs.filter("doc_id < 400"))
     scored = quality_classifier.score(docs.filter("doc_id >= 400"), model).join(docs, "doc_id")
     assert scored.filter("(score >= 0.5) = (quality = 1)").count() >= 195
     every = quality_classifier.score(documents, model)
     assert every.count() == documents.count() and every.filter("score between 0 and 1").count() == documents.count()
     assert quality_classifier.keep_good(documents, model).columns == documents.columns
-    unlabelled = quality_classifier.train(docs.limit(0))
+    unlabelled = quality_classifier.train(docs, docs.limit(0))
     assert {r.score for r in quality_classifier.score(documents, unlabelled).collect()} == {0.5}
     assert quality_classifier.score(no_documents, model).count() == 0
 
@@ -139,6 +142,8 @@ def test_secrets_equal_a_plain_search(spark):
         None,
         "",
         "token token=" + "x" * 300_000,
+        "eyJ" * 400_000,
+        "a eyJ" + "k" * 9 + ".eyJ" + "p" * 9 + ".sig",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: list(zip(r.kinds, r.starts, r.ends)) for r in secrets.find_secrets(docs).collect()}

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenlake.llm.textbytes import Texts, find_words, segment_sums, slices, text_bytes
+from tokenlake.sources.paths import stored
 
 BITS = 17
 GRAMS = (3, 4)
@@ -75,8 +76,8 @@ def feature_counts(batches):
             rows.append(own)
             shares.append(n.astype(np.float32) / max(1, n.sum()))
         yield pa.RecordBatch.from_arrays(
-            [part.column("quality"), pa.array(rows, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-            names=["quality", "rows", "shares"],
+            [part.column("place"), part.column("quality"), pa.array(rows, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
+            names=["place", "quality", "rows", "shares"],
         )
 
 
@@ -114,22 +115,31 @@ def descend(
     return Model(table @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame, sample: int = 4000, width: int = 4, epochs: int = 8, rate: float = 2.0, seed: int = 7) -> Model:
-    """Fit a model to ``doc_id, text, quality`` (0 or 1); rows without a label are ignored.
-
-    At most ``sample`` documents are used, half of each label, chosen by a hash
-    of their ids, so a rerun trains on the same ones.  Whole texts count; what
-    reaches the driver is at most ``sample`` sparse vectors of ``2**17``
-    entries.  Without labels the model scores everything one half.
+def train(
+    documents: DataFrame, labels: DataFrame, sample: int = 4000, width: int = 4, epochs: int = 8, rate: float = 2.0, seed: int = 7
+) -> Model:
+    """Fit a model to ``documents`` (``doc_id, text``) with ``labels`` (``doc_id, quality``: 0 or 1).
+
+    At most ``sample`` labels are used, half of each quality, chosen by a hash
+    of their ids, so a rerun trains on the same ones.  They are chosen before any
+    text is read; the ids, ``sample`` at most, go to where the texts are.  Whole
+    texts count; what reaches the driver is a sparse vector of at most ``2**17``
+    entries for each.  NULL labels are ignored, and without labels the model
+    scores everything one half.
     """
+    known = labels.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     half = lambda label: (
-        labelled.filter(F.col("quality") == label)
-        .select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
+        known.filter(F.col("quality") == label)
+        .select("doc_id", F.col("quality").cast("int").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample // 2)
     )
-    ddl = "quality int, rows array<int>, shares array<float>"
-    table = half(0).unionByName(half(1)).select("text", "quality").mapInArrow(feature_counts, ddl).toArrow()
+    chosen = stored(half(0).unionByName(half(1)), "labelled-sample")
+    ddl = "place long, quality int, rows array<int>, shares array<float>"
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    table = texts.select(F.xxhash64("doc_id").alias("place"), "quality", "text").mapInArrow(feature_counts, ddl).toArrow()
+    # In a fixed order, so that a rerun takes the same steps.
+    table = table.sort_by([("place", "ascending"), ("quality", "ascending")])
     labels = table["quality"].to_numpy().astype(np.int64)
     if len(set(labels)) < 2:
         return Model(np.zeros(1 << BITS), 0.0)

@@ -78,7 +78,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.Mode
     """The classifier fitted to the labelled documents that are not held out."""
     labels = table(spark, data_dir, "labels").select("doc_id", "quality")
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality_classifier.train(documents.join(labels.filter(~held_out(F.col("doc_id"))), "doc_id"))
+    return quality_classifier.train(documents, labels.filter(~held_out(F.col("doc_id"))))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
