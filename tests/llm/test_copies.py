@@ -1,6 +1,7 @@
 """Near copies and repeated passages against brute force."""
 
 import hashlib
+import random
 import re
 import string
 
@@ -32,14 +33,35 @@ def test_links_equal_all_pairs(documents, texts):
     assert {r.doc_id for r in kept.collect()} == set(component)
 
 
+def test_documents_from_common_blocks_are_hardly_compared(spark, monkeypatch):
+    """Made-up pages of one template: a common head and two of 60 common blocks, mostly no near copies."""
+    rng = random.Random(5)
+    block = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))
+    head, blocks = block(), [block() for _ in range(60)]
+    compared = []
+    plain = jaccard_join.compare
+    monkeypatch.setattr(jaccard_join, "compare", lambda pairs, sets: compared.append(pairs.count()) or plain(pairs, sets))
+    numbers = []
+    for n in (300, 600):
+        pages = [" ".join([head, *rng.sample(blocks, 2), block()]) for _ in range(n)]
+        pages[7] = pages[3]
+        rows = spark.createDataFrame(list(enumerate(pages)), "doc_id bigint, text string")
+        compared.clear()
+        got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows).collect()}
+        assert got == {i: 3 if i == 7 else i for i in range(n)}
+        numbers.append(sum(compared))
+    assert numbers[1] < 3 * max(numbers[0], n), numbers
+
+
 def test_small_and_large_sets_meet_at_the_boundary():
     boundary = jaccard_join.size_boundary()
     rng = np.random.default_rng(1)
     for n in range(1, 40):
         own = np.sort(rng.integers(1 << 63, size=n).astype(np.uint64))
         for other in {n, jaccard_join.shared_at_least(n)}:
-            met = np.intersect1d(jaccard_join.keys(own, boundary), jaccard_join.keys(own[n - other :], boundary))
-            assert len(met), (n, other)
+            for common in (own[:0], own[::2], own):
+                met = np.intersect1d(jaccard_join.keys(own, boundary, common), jaccard_join.keys(own[n - other :], boundary, common))
+                assert len(met), (n, other)
 
 
 def test_removed_bytes_equal_a_scan_of_all_strings(documents, texts):

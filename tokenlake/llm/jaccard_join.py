@@ -5,11 +5,13 @@ The join is exact and depends on the size of the sets:
 * *Small sets* enumerate the subsets that a partner must share in full: all
   ways to leave out as many shingles as the similarity allows.
 * *Large sets* meet in inverted lists of single shingles.  Sets that are alike
-  enough must share several of their first shingles in hash order, so only
-  those are listed.
+  enough must share several of their first shingles in any fixed order, so only
+  those are listed.  The order puts shingles last that many documents have, such
+  as those of site templates, so the lists stay short.
 
 The boundary is the largest size whose subsets cost no more than scanning its
-lists.  Work then narrows in steps.  Equal sets count as one.  Sets whose keys
+lists.  Which shingles are common and how long lists are is measured on a sample
+of the documents; it decides the cost, never the result.  Work then narrows in steps.  Equal sets count as one.  Sets whose keys
 hardly recur anywhere drop out, and then those too few of whose shingles occur
 in any other set that is left.  The rest first link to the set they share most
 keys with, which joins large groups of near copies without comparing all their
@@ -35,6 +37,11 @@ from tokenlake.sources.paths import stored
 
 SHINGLE = 5
 
+#: Documents from which common shingles are learned, and how many of those must hold one.
+SAMPLE, LEAST_SHARED = 4096, 3
+#: At most so many common shingles are kept, the most frequent ones (eight bytes each).
+MOST_COMMON = 1 << 20
+
 
 def shared_at_least(n: np.ndarray | int) -> np.ndarray | int:
     """How many shingles a set of ``n`` shares with any partner: 80 %, rounded up."""
@@ -78,7 +85,37 @@ def set_key(own: np.ndarray) -> int:
     return int(mixed(own).sum(dtype=np.uint64) ^ np.uint64(len(own))) - (1 << 63) if len(own) else 0
 
 
-def keys(own: np.ndarray, boundary: int) -> np.ndarray:
+def shingle_use(documents: DataFrame) -> tuple[np.ndarray, float]:
+    """The common shingles in order, and how many sets a list of any other shingle holds on average."""
+    one_in = max(1, documents.count() // SAMPLE)
+    some = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
+
+    def listed_shingles(batches):
+        for part in slices(batches, "text"):
+            sets = document_sets(part.column("text"))
+            found = np.concatenate([*sets, np.zeros(0, np.uint64)])
+            # A row without a shingle carries the number of all.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*found.view(np.int64), None], pa.int64()), pa.array([1] * len(found) + [len(found)], pa.int64())], names=["shingle", "n"]
+            )
+
+    counts = some.mapInArrow(listed_shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    repeated = stored(counts.filter("n > 1 or shingle is null"), "repeated-shingles")
+    every = repeated.filter("shingle is null").agg(F.sum("n")).first()[0] or 1
+    pairs = repeated.filter(F.col("shingle").isNotNull() & (F.col("n") < LEAST_SHARED)).agg(F.sum(F.expr("n * (n - 1)"))).first()[0] or 0
+    common = repeated.filter(F.col("shingle").isNotNull() & (F.col("n") >= LEAST_SHARED)).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON)
+    return np.sort(common.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64)), 1 + one_in * pairs / every
+
+
+def rare_first(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A set's shingles in the order in which they are listed."""
+    if not len(common):
+        return own
+    often = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
+    return np.concatenate([own[~often], own[often]])
+
+
+def keys(own: np.ndarray, boundary: int, common: np.ndarray = np.zeros(0, np.uint64)) -> np.ndarray:
     """The keys by which a set may meet its partners.
 
     Sets up to a quarter above the boundary also enumerate subsets, so that a
@@ -90,7 +127,7 @@ def keys(own: np.ndarray, boundary: int) -> np.ndarray:
             out += [mixed(np.array([own[list(c)].sum(dtype=np.uint64)]))[0] for c in combinations(range(n), n - left_out)]
         out = [np.array(out, np.uint64)]
     if n > boundary:
-        out.append(own[: listed(n)])
+        out.append(rare_first(own, common)[: listed(n)])
     return np.concatenate(out) if out else own
 
 
@@ -143,7 +180,7 @@ def recurring_members(sets: DataFrame) -> DataFrame:
     return count_recurring(sets.select("set_id", "members").mapInArrow(send, PACKED_DDL))
 
 
-def recurring_sets(documents: DataFrame, boundary: int) -> tuple[DataFrame, DataFrame]:
+def recurring_sets(documents: DataFrame, boundary: int, common) -> tuple[DataFrame, DataFrame]:
     """All documents' ``doc_id, n_shingles, set_key``, and the keys of sets that may have a partner.
 
     A set qualifies when enough of its keys also occur in a different set.
@@ -163,7 +200,7 @@ def recurring_sets(documents: DataFrame, boundary: int) -> tuple[DataFrame, Data
         held, size = [], 0
         for part in slices(batches, "text"):
             for own in {set_key(x): x for x in document_sets(part.column("text"))}.values():
-                records = np.empty(len(k := keys(own, boundary)), KEY)
+                records = np.empty(len(k := keys(own, boundary, common.value)), KEY)
                 records["key"], records["set_key"] = k, set_key(own)
                 held.append(records)
                 size += len(k)
@@ -196,7 +233,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long, common int, linked boolean")
 
 
-def meet(sets: DataFrame, boundary: int, same_group: bool) -> DataFrame:
+def meet(sets: DataFrame, boundary: int, common_shingles, same_group: bool) -> DataFrame:
     """Pairs ``a, b`` of sets that share a key, with the number ``n`` of keys they share.
 
     With ``same_group`` each set meets only the first set of each list; otherwise
@@ -209,7 +246,7 @@ def meet(sets: DataFrame, boundary: int, same_group: bool) -> DataFrame:
         for batch in batches:
             held = []
             for members, *fields in zip(*(batch.column(c) for c in ("members", *MEMBER.names[1:]))):
-                own = keys(np.frombuffer(members.as_buffer(), np.uint64), boundary)
+                own = keys(np.frombuffer(members.as_buffer(), np.uint64), boundary, common_shingles.value)
                 records = np.empty(len(own), MEMBER)
                 records["key"] = own
                 for name, value in zip(MEMBER.names[1:], fields):
@@ -270,8 +307,9 @@ def link_documents(documents: DataFrame) -> DataFrame:
     set and no links.  Repeated rows give repeated results; other columns are
     ignored.
     """
-    boundary = size_boundary()
-    measured, recurring = recurring_sets(documents, boundary)
+    common, list_length = shingle_use(documents)
+    boundary, common = size_boundary(list_length), documents.sparkSession.sparkContext.broadcast(common)
+    measured, recurring = recurring_sets(documents, boundary, common)
     classes = stored(measured.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("set_id")), "set-classes")
     n = F.col("n_shingles")
     # A partner may be a fifth smaller and then lists fewer spare keys.
@@ -297,7 +335,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     sets = stored(able.select("set_id", "n", "members", F.col("found").alias("recurring")), "matching-sets")
 
     alone = {"group": F.col("set_id"), "center": F.col("set_id"), "common": F.col("n")}
-    nearest = meet(sets.withColumns(alone), boundary, same_group=True)
+    nearest = meet(sets.withColumns(alone), boundary, common, same_group=True)
     nearest = nearest.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
     compared = stored(compare(nearest.select("a", "b"), sets), "nearest-sets")
     first_links = compared.filter("linked").select("a", "b")
@@ -315,7 +353,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     )
     sizes = lambda side: sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"))
     smaller = F.least("n_a", "n_b")
-    across = stored(meet(grouped, boundary, same_group=False), "pairs-across-groups")
+    across = stored(meet(grouped, boundary, common, same_group=False), "pairs-across-groups")
     needed = F.when(4 * smaller <= 5 * boundary, 1).otherwise(F.floor(smaller / 20) + 1)
     across = across.join(sizes("a"), "a").join(sizes("b"), "b").filter(F.col("n") >= needed).select("a", "b")
     more_links = stored(compare(across, sets).filter("linked").select("a", "b"), "more-links")
