@@ -27,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenlake.llm.components import components
@@ -41,6 +41,8 @@ SHINGLE = 5
 SAMPLE, LEAST_SHARED = 4096, 3
 #: At most so many common shingles are kept, the most frequent ones (eight bytes each).
 MOST_COMMON = 1 << 20
+#: Size of the table that tells which texts are worth sending.
+SLOTS = 1 << 26
 
 
 def shared_at_least(n: np.ndarray | int) -> np.ndarray | int:
@@ -180,6 +182,25 @@ def recurring_members(sets: DataFrame) -> DataFrame:
     return count_recurring(sets.select("set_id", "members").mapInArrow(send, PACKED_DDL))
 
 
+def slot(doc_id: Column) -> Column:
+    """A document's place in :func:`possible_slots`."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))
+
+
+def possible_slots(ids: DataFrame) -> np.ndarray:
+    """One bit per slot, set where one of the given ``set_id`` falls.
+
+    Eight megabytes at any size: with more documents more slots are taken and
+    fewer texts are spared, but none that is wanted is left out.
+    """
+    place = slot(F.col("set_id")) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(place).alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    taken = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for bucket, some in bits.collect():
+        taken[bucket - 1] = np.frombuffer(bytes(some), np.uint8)
+    return taken.ravel()
+
+
 def recurring_sets(documents: DataFrame, boundary: int, common) -> tuple[DataFrame, DataFrame]:
     """All documents' ``doc_id, n_shingles, set_key``, and the keys of sets that may have a partner.
 
@@ -319,17 +340,23 @@ def link_documents(documents: DataFrame) -> DataFrame:
         "possible-sets",
     )
 
+    wanted = documents.sparkSession.sparkContext.broadcast(possible_slots(alive))
+
     def collect(batches):
+        taken = wanted.value
         for part in slices(batches, "text"):
+            place = part.column("slot").to_numpy()
+            part = part.filter(pa.array((taken[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
             sets = document_sets(part.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int32()), pa.array([x.tobytes() for x in sets], pa.binary())],
                 names=["set_id", "n", "members"],
             )
 
-    # Texts are dealt by id at every size, so the plan doesn't change as the data grow.
-    texts = documents.select("doc_id", "text").join(alive.hint("merge"), F.col("doc_id") == F.col("set_id")).select("doc_id", "text")
-    sets = stored(texts.mapInArrow(collect, "set_id long, n int, members binary").dropDuplicates(["set_id"]), "set-members")
+    # Sets are dealt by id at every size, so the plan doesn't change as the data grow.
+    read = documents.select("doc_id", "text", slot(F.col("doc_id")).alias("slot"))
+    sent = read.mapInArrow(collect, "set_id long, n int, members binary")
+    sets = stored(sent.join(alive.hint("merge"), "set_id").dropDuplicates(["set_id"]), "set-members")
     shared = recurring_members(sets).withColumnRenamed("recurring", "r")
     able = sets.join(shared, F.col("set_id") == F.col("r")).filter("9 * found >= 4 * (n + (4 * n + 4) div 5)")
     sets = stored(able.select("set_id", "n", "members", F.col("found").alias("recurring")), "matching-sets")
