@@ -73,7 +73,7 @@ class PieceEncoder:
             self[piece] = place = len(self)
             return place
 
-    def __init__(self, path: str, limit: int = 1_000_000) -> None:
+    def __init__(self, path: str, limit: int = 600_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
