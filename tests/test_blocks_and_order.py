@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, records_df
+from tokenlake.operators import diagnostics
 from tokenlake.operators.diagnostics import idle_gap_misses, usage_blocks
 from tokenlake.operators.limits import warmup_schedule_effect
 from tokenlake.operators.ordering import global_row_number
@@ -50,6 +51,29 @@ def test_usage_blocks_equal_brute_force(spark, span_blocks):
     assert got == _brute_blocks(times)
 
 
+def test_an_account_that_never_pauses_is_spread_over_many_tasks(spark, monkeypatch):
+    """No group of spans that one task works on holds more than two of them, whatever the account's history."""
+    levels = []
+    whole = diagnostics.joined_exits
+
+    def in_pairs(exits, _):
+        levels[:] = whole(exits, 2)
+        return levels
+
+    monkeypatch.setattr(diagnostics, "joined_exits", in_pairs)
+    rng = random.Random(3)
+    minutes = sorted({m + rng.randint(0, 40) for m in range(0, 30000, 47)})
+    rows = [dict(record_id=i, account_id="a", ts_text=(T0 + timedelta(minutes=m)).strftime("%Y-%m-%dT%H:%M:%SZ"), input_tokens=i)
+            for i, m in enumerate(minutes)]
+    times = {"a": [((T0 + timedelta(minutes=m)).replace(tzinfo=None), i) for i, m in enumerate(minutes)]}
+    got = usage_blocks(canonical_turns(records_df(spark, rows)), span_blocks=2).collect()
+    assert {(r["account_id"], r["block_start"]): [r["turns"], r["total_tokens"]] for r in got} == _brute_blocks(times)
+    assert len(levels) > 5
+    for level in levels:
+        spans = level.groupBy("account_id", "above").agg(F.count_distinct("span").alias("n"))
+        assert spans.agg(F.max("n")).first()[0] <= 2
+
+
 def test_idle_gap_classes_equal_brute_force(spark):
     rng = random.Random(11)
     rows = []

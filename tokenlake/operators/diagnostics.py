@@ -233,20 +233,85 @@ def _exits(length: int, width: int):
     return run
 
 
-def _carried(batches):
-    """Follow each account from span to span: when the block open at a span's start ends."""
-    never = -(1 << 62)
-    here, until, entered = (None, None), never, False
-    for batch in batches:
-        rows = []
-        for account, span, us, leaves in zip(*(batch[c].tolist() for c in (*_SPAN, "us", "leaves"))):
-            if (account, span) != here:
-                until = until if account == here[0] else never
-                here, entered = (account, span), False
-                rows.append((account, span, until))
-            if not entered and us >= until:
-                until, entered = leaves, True
-        yield pd.DataFrame(rows, columns=[*_SPAN, "until"]).astype({"span": "int64", "until": "int64"})
+#: So many spans of an account are joined in one task.
+SPANS_JOINED = 32
+_NEVER = -(1 << 62)
+_EXITS_DDL = "account_id string, span bigint, us bigint, leaves bigint"
+
+
+def _pass(us: np.ndarray, leaves: np.ndarray, until: np.ndarray) -> np.ndarray:
+    """When the last block of a span ends, given when the block carried into it ends.
+
+    The first instant from ``until`` on opens the span's first own block.  When
+    there is none, the carried block is still the last one.
+    """
+    at = np.searchsorted(us, until)
+    return np.where(at < len(us), leaves[np.minimum(at, len(us) - 1)], until)
+
+
+def _by_span(frame: pd.DataFrame) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    frame = frame.sort_values(["span", "us"])
+    return [(span, part["us"].to_numpy(), part["leaves"].to_numpy()) for span, part in frame.groupby("span")]
+
+
+def _join_exits(frame: pd.DataFrame) -> pd.DataFrame:
+    """The exits of several spans in a row as those of one long span."""
+    (_, us, leaves), *others = _by_span(frame)
+    if others:
+        # A block carried past the first span's instants meets the next span from its start.
+        us, leaves = np.append(us, -_NEVER), np.append(leaves, _NEVER)
+    for _, *span in others:
+        leaves = _pass(*span, leaves)
+    last = np.append(leaves[1:] != leaves[:-1], True)
+    return pd.DataFrame(
+        {"account_id": frame["account_id"].iloc[0], "span": frame["above"].iloc[0], "us": us[last], "leaves": leaves[last]}
+    )
+
+
+def _follow_exits(frame: pd.DataFrame) -> pd.DataFrame:
+    """For each of several spans in a row, when the block open at its start ends."""
+    until, rows = frame["until"].to_numpy()[:1], []
+    for span, us, leaves in _by_span(frame):
+        rows.append((frame["account_id"].iloc[0], span, int(until[0])))
+        until = _pass(us, leaves, until)
+    return pd.DataFrame(rows, columns=[*_SPAN, "until"])
+
+
+def joined_exits(exits: DataFrame, spans_joined: int = SPANS_JOINED) -> list[DataFrame]:
+    """Exits of spans, of groups of spans, of groups of groups and so on, up to one group per account.
+
+    Each table has the column ``above``: the group that a span belongs to in the
+    next one.  A table is smaller than the one before by about ``spans_joined``,
+    and no task works on more spans of an account than that.
+    """
+    first, last = exits.agg(F.min("span"), F.max("span")).first()
+    if first is None:
+        return [exits.withColumn("above", F.col("span"))]
+    above = F.floor((F.col("span") - first) / spans_joined).cast("bigint")
+    levels, groups = [exits.withColumn("above", above)], (last - first) // spans_joined
+    while groups:
+        joined = stored(levels[-1].groupBy("account_id", "above").applyInPandas(_join_exits, _EXITS_DDL), "joined-exits")
+        levels.append(joined.withColumn("above", F.floor(F.col("span") / spans_joined).cast("bigint")))
+        groups //= spans_joined
+    return levels
+
+
+def carried_blocks(exits: DataFrame, spans_joined: int = SPANS_JOINED) -> DataFrame:
+    """``account_id, span, until``: when the block that is open at each span's start ends.
+
+    A span turns one end time into another: when the carried block ends into when
+    its own last block does.  Neighbouring spans are joined into longer ones, level
+    by level, and the end times are then handed down again.  So the spans of an
+    account are never followed one by one in a single task.
+    """
+    until = None
+    for level in reversed(joined_exits(exits, spans_joined)):
+        if until is None:
+            entered = level.withColumn("until", F.lit(_NEVER))
+        else:
+            entered = level.join(until.withColumnRenamed("span", "above"), ["account_id", "above"])
+        until = entered.groupBy("account_id", "above").applyInPandas(_follow_exits, "account_id string, span bigint, until bigint")
+    return until
 
 
 def _block_sums(length: int, width: int):
@@ -286,8 +351,8 @@ def usage_blocks_from_times(times: DataFrame, hours: int = BLOCK_HOURS, span_blo
 
     1. Each span lists when its last block would end, for every instant that
        may open its first block.
-    2. These short lists are followed from span to span, which tells each span
-       until when the block before it lasts.
+    2. These short lists are joined in groups of spans, and groups of groups, which
+       tells each span until when the block before it lasts (:func:`carried_blocks`).
     3. Each span then sums its blocks; one that crosses into the next span is
        added up from both.
 
@@ -300,15 +365,8 @@ def usage_blocks_from_times(times: DataFrame, hours: int = BLOCK_HOURS, span_blo
     )
     placed = stored(placed, "block-times")
     in_order = lambda df: df.repartition(*_SPAN).sortWithinPartitions(*_SPAN, "us")
-    exits = in_order(placed.select(*_SPAN, "us")).mapInPandas(
-        _exits(length, width), "account_id string, span bigint, us bigint, leaves bigint"
-    )
-    carried = stored(
-        exits.repartition("account_id")
-        .sortWithinPartitions("account_id", "us")
-        .mapInPandas(_carried, "account_id string, span bigint, until bigint"),
-        "carried-blocks",
-    )
+    exits = stored(in_order(placed.select(*_SPAN, "us")).mapInPandas(_exits(length, width), _EXITS_DDL), "block-exits")
+    carried = stored(carried_blocks(exits), "carried-blocks")
     sums = in_order(placed.join(carried, list(_SPAN))).mapInPandas(
         _block_sums(length, width), "account_id string, start bigint, turns bigint, total bigint"
     )
