@@ -62,7 +62,7 @@ def landing(spark, tmp_path):
 
 
 def _run(spark, agg, keys, root):
-    streams.run_update_stream(agg, f"{root}/changes", f"{root}/checkpoint")
+    streams.run_update_stream(agg, f"{root}/changes", f"{root}/checkpoint", keys)
     return streams.latest_state(spark, f"{root}/changes", keys)
 
 
@@ -73,8 +73,8 @@ def test_streams_resume_and_match_batch(spark, landing):
     _land(spark, ordered, folder, 20, 34)
 
     def daily(r):
-        s = streams.read_record_stream(spark, folder, 1)
-        return _run(spark, streams.stream_daily_tokens(streams.stream_turns(s)), ["account_id", "day"], r)
+        streams.run_daily_tokens(streams.read_record_stream(spark, folder, 1), r)
+        return streams.daily_tokens_so_far(spark, r)
 
     first = daily(f"{root}/daily")
     assert first.count() > 0
@@ -82,7 +82,7 @@ def test_streams_resume_and_match_batch(spark, landing):
     _land(spark, ordered, folder, 34, len(ordered))
     state = daily(f"{root}/daily")
     batch = daily_tokens(canonical_turns(records_df(spark, rows)))
-    assert sort_rows(streams.daily_tokens_result(state).collect()) == sort_rows(batch.collect())
+    assert sort_rows(state.collect()) == sort_rows(batch.collect())
 
     s = streams.read_record_stream(spark, folder, 2)
     hit = _run(spark, streams.stream_daily_cache_hit_rate(streams.stream_turns(s)), ["account_id", "day"], f"{root}/hit")
@@ -148,3 +148,19 @@ def test_alert_and_block_streams_resume(spark, landing):
     assert sort_rows(streams.session_alerts_result(alerts()).collect()) == sort_rows(expected_alerts.collect())
     expected_blocks = usage_blocks(turns)
     assert sort_rows(streams.usage_blocks_result(blocks()).collect()) == sort_rows(expected_blocks.collect())
+
+
+def test_copies_a_year_late_count_once_without_state(spark, tmp_path):
+    rows = _records(spark)
+    folder, root = str(tmp_path / "landing"), str(tmp_path / "daily")
+    later = [dict(r, record_id=5000 + i, ingested_at=T0 + timedelta(days=400 + i)) for i, r in enumerate(rows[:6])]
+    for part in (rows[:30], rows[30:], later[:3] + rows[:5], rows[2:3] + later):
+        _land(spark, part, folder, 0, len(part))
+        query = streams.run_daily_tokens(streams.read_record_stream(spark, folder, 1), root)
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]
+    expected = daily_tokens(canonical_turns(records_df(spark, rows + later)))
+    assert sort_rows(streams.daily_tokens_so_far(spark, root).collect()) == sort_rows(expected.collect())
+    # A batch that is run again after it was stopped replaces what it wrote.
+    batch = records_df(spark, [dict(rows[1], record_id=9000)])
+    assert [streams.unseen_records(batch, 99, f"{root}/seen").count() for _ in range(2)] == [1, 1]
+    assert streams.unseen_records(batch, 100, f"{root}/seen").isEmpty()

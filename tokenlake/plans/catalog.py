@@ -442,15 +442,15 @@ def _record_stream(spark, data_dir):
 
 def _run_update(spark, df, keys, name):
     root = scratch_dir(spark, name)
-    streams.run_update_stream(df, f"{root}/changes", f"{root}/checkpoint")
+    streams.run_update_stream(df, f"{root}/changes", f"{root}/checkpoint", keys)
     return streams.latest_state(spark, f"{root}/changes", keys, df.schema)
 
 
 def stream_daily_tokens(spark, data_dir):
     """Daily token totals kept by a stream over the turn records."""
-    agg = streams.stream_daily_tokens(streams.stream_turns(_record_stream(spark, data_dir)))
-    state = _run_update(spark, agg, ["account_id", "day"], "stream-daily-tokens")
-    return streams.daily_tokens_result(state)
+    root = scratch_dir(spark, "stream-daily-tokens")
+    streams.run_daily_tokens(_record_stream(spark, data_dir), root)
+    return streams.daily_tokens_so_far(spark, root)
 
 
 def stream_daily_cache_hit_rate(spark, data_dir):

@@ -3,6 +3,7 @@
 from tokenlake.streaming.streams import (
     daily_hit_rate_result,
     daily_tokens_result,
+    daily_tokens_so_far,
     latest_state,
     read_line_stream,
     read_record_stream,
@@ -10,7 +11,7 @@ from tokenlake.streaming.streams import (
     run_update_stream,
     session_alerts_result,
     stream_daily_cache_hit_rate,
-    stream_daily_tokens,
+    run_daily_tokens,
     listed_turns,
     stream_log_turns,
     stream_session_peaks,
@@ -22,6 +23,7 @@ from tokenlake.streaming.streams import (
 __all__ = [
     "daily_hit_rate_result",
     "daily_tokens_result",
+    "daily_tokens_so_far",
     "latest_state",
     "read_line_stream",
     "read_record_stream",
@@ -29,7 +31,7 @@ __all__ = [
     "run_update_stream",
     "session_alerts_result",
     "stream_daily_cache_hit_rate",
-    "stream_daily_tokens",
+    "run_daily_tokens",
     "listed_turns",
     "stream_log_turns",
     "stream_session_peaks",

@@ -6,13 +6,13 @@ only; a file is read once).  Every query keeps its progress and state in a
 checkpoint folder, so a stopped query resumes where it left off.
 
 Turn records are delivered at least once, and a copy is an identical row.  They
-count in any order of arrival, so every ``record_id`` stays in state; see
-:func:`stream_turns` for a bounded state.
+count in any order of arrival, however late.  :func:`run_daily_tokens` keeps the
+ids it has seen in a table by day of delivery, so it has no state that grows; the
+other streams keep every ``record_id`` in state, see :func:`stream_turns`.
 
 Aggregates run in update mode and each micro-batch's changed rows go to a
-changelog folder, one sub-folder per batch id written with overwrite, so a
-replayed batch replaces itself.  :func:`latest_state` folds the changelog into
-the current result.
+:class:`~tokenlake.sources.changelog.Changelog`, where old batches are folded into
+a base table.  :func:`latest_state` reads the current result.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenlake.functions.expressions import MIN_CONTEXT, pct_one_decimal, project_of_path, utc_day
+from tokenlake.functions.expressions import pct_one_decimal, project_of_path, utc_day
 from tokenlake.operators.diagnostics import BLOCK_HOURS, usage_blocks_from_times
+from tokenlake.operators.series import daily_tokens
 from tokenlake.operators.sessions import OVERSIZE_LIMITS
+from tokenlake.sources.changelog import Changelog, latest, summed
 from tokenlake.sources.lake import (
     LOG_LINES_SCHEMA,
     LOG_TURN_COLUMNS,
@@ -30,8 +32,8 @@ from tokenlake.sources.lake import (
     jsonl_files,
     with_extracted_turn,
 )
-from tokenlake.sources.paths import path_exists
-from tokenlake.sources.records import COUNTERS, TURN_RECORDS_SCHEMA, UNKNOWN_SESSION, with_turn_measures
+from tokenlake.sources.paths import path_exists, stored
+from tokenlake.sources.records import COUNTERS, TURN_RECORDS_SCHEMA, UNKNOWN_SESSION, canonical_turns, with_turn_measures
 
 # ---------------------------------------------------------------- sources
 
@@ -87,16 +89,6 @@ def stream_turns(records: DataFrame, dedup_delay: str | None = None) -> DataFram
 # ---------------------------------------------------------------- queries
 
 
-def stream_daily_tokens(turns: DataFrame, min_context: int = MIN_CONTEXT) -> DataFrame:
-    """Running per-account, per-UTC-day totals of timed significant turns.
-
-    No watermark on the turn time: a record counts however late it arrives,
-    and the state is one row per account and day.
-    """
-    sig = turns.where(F.col("ts").isNotNull() & (F.col("context") > min_context))
-    return sig.groupBy("account_id", "day").agg(F.sum("total").alias("total_tokens"))
-
-
 def stream_daily_cache_hit_rate(turns: DataFrame) -> DataFrame:
     """Running per-account, per-UTC-day turns and misses of timed turns."""
     return turns.where(F.col("ts").isNotNull()).groupBy("account_id", "day").agg(
@@ -165,29 +157,67 @@ def listed_turns(turns: DataFrame, files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- running
 
 
-def _changelog_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
+def _run(writer, once: bool):
+    if once:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.start()
 
 
-def run_update_stream(df: DataFrame, changelog_dir: str, checkpoint_dir: str, once: bool = True):
-    """Run an aggregating stream in update mode into a per-batch changelog.
+def run_update_stream(df: DataFrame, changelog_dir: str, checkpoint_dir: str, keys: list[str], once: bool = True):
+    """Run an aggregating stream in update mode; its rows replace those with the same ``keys``.
 
     ``once`` processes what is available and stops; otherwise the query keeps
     running and is returned.
     """
-    writer = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(_changelog_writer(changelog_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    changes = Changelog(df.sparkSession, changelog_dir, latest(*keys))
+    writer = df.writeStream.outputMode("update").foreachBatch(changes.write).option("checkpointLocation", checkpoint_dir)
+    return _run(writer, once)
+
+
+def unseen_records(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The records of a batch that no earlier batch had, each once; their ids are noted in ``seen_dir``.
+
+    A copy is an identical row, so it names the same time of delivery as the first
+    one.  Ids are stored by that day, and only the days in the batch are looked up,
+    however long ago they were.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))
+    fresh = stored(batch.dropDuplicates(["record_id"]).withColumn("delivered", day), "delivered-records")
+    if path_exists(spark, seen_dir):
+        days = [r[0] for r in fresh.select("delivered").distinct().collect()]
+        seen = spark.read.schema("record_id bigint, batch_id bigint, delivered date").parquet(seen_dir)
+        # What this batch itself noted before it was stopped does not count.
+        seen = seen.filter(F.col("delivered").isin(days) & (F.col("batch_id") != batch_id))
+        fresh = stored(fresh.join(seen, ["delivered", "record_id"], "left_anti").select(*fresh.columns), "unseen-records")
+    noted = fresh.select("record_id", "delivered", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    noted.repartition("delivered").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "delivered", "batch_id"
+    ).parquet(seen_dir)
+    return fresh.drop("delivered")
+
+
+def run_daily_tokens(records: DataFrame, root: str, once: bool = True):
+    """Keep :func:`daily_tokens` of a record stream below ``root``; read it with :func:`daily_tokens_so_far`.
+
+    Each batch adds the tokens of the records that are new in it.  The stream needs
+    no state store: what it has seen lies in tables.
+    """
+    totals = Changelog(records.sparkSession, f"{root}/totals", summed("account_id", "day"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_records(batch, batch_id, f"{root}/seen")
+        totals.write(daily_tokens(canonical_turns(new)).drop("total_m"), batch_id)
+
+    return _run(records.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/checkpoint"), once)
+
+
+def daily_tokens_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """The daily series as of the last finished batch of :func:`run_daily_tokens`."""
+    totals = Changelog(spark, f"{root}/totals", summed("account_id", "day"))
+    return daily_tokens_result(totals.read("account_id string, day date, total_tokens bigint").drop("batch_id"))
 
 
 def run_append_stream(df: DataFrame, out_dir: str, checkpoint_dir: str, partition_by=("day",), once: bool = True):
@@ -199,11 +229,7 @@ def run_append_stream(df: DataFrame, out_dir: str, checkpoint_dir: str, partitio
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    return _run(writer, once)
 
 
 def latest_state(spark: SparkSession, changelog_dir: str, keys: list[str], schema=None) -> DataFrame:
@@ -212,14 +238,7 @@ def latest_state(spark: SparkSession, changelog_dir: str, keys: list[str], schem
     ``schema`` (the aggregate's) gives an empty result when no batch has
     written anything yet.
     """
-    if not path_exists(spark, changelog_dir):
-        if schema is None:
-            raise FileNotFoundError(f"no changelog at {changelog_dir}")
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(changelog_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return Changelog(spark, changelog_dir, latest(*keys)).read(schema).drop("batch_id")
 
 
 def daily_tokens_result(state: DataFrame) -> DataFrame:
