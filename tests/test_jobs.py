@@ -27,8 +27,9 @@ def test_report_job_writes_one_json_per_account(spark, data_root, tmp_path):
     rows = {r["account_id"]: json.loads(r["report_json"]) for r in result.collect()}
     owners = {r["account_id"] for r in files.select("account_id").distinct().collect()}
     assert set(rows) == owners
-    folders = {p.split("=", 1)[1] for p in os.listdir(out) if p.startswith("account_id=")}
-    assert folders == owners
+    assert len([p for p in os.listdir(out) if p.endswith(".parquet")]) < len(owners) / 2
+    one = sorted(owners)[3]
+    assert json.loads(jobs.read_report(spark, out, one)) == rows[one] and jobs.read_report(spark, out, "nobody") is None
     for body in rows.values():
         assert ("error" in body) or ({"period", "top_expensive", "cache_hit_rate_pct"} <= set(body))
 

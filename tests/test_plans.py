@@ -32,3 +32,9 @@ def test_file_selection_pushes_into_listing_scan(spark, data_root):
 def test_time_filter_reaches_the_turn_scan(spark, data_root):
     plan = _plan(catalog.daily_tokens(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(ts_text)]" in plan
+
+
+def test_only_wanted_fields_are_shuffled(spark, data_root):
+    plan = _plan(catalog.extract_tokens(spark, f"{data_root}/sf0.001"))
+    assert "sessionId" not in plan and "timestamp" not in plan
+    assert "input_tokens" not in _plan(catalog.extract_identity(spark, f"{data_root}/sf0.001")).replace('"input_tokens"', "")

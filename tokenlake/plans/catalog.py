@@ -27,7 +27,7 @@ from tokenlake.operators import (
     validation,
 )
 from tokenlake.plans import ingest, jobs
-from tokenlake.sources import lake, records
+from tokenlake.sources import lake, line_store, records
 from tokenlake.sources.paths import is_folder, scratch_dir
 from tokenlake.streaming import streams
 from tokenlake.thresholds import REPORT_DAYS
@@ -364,14 +364,17 @@ def usage_lines(spark, data_dir):
 
 def extract_tokens(spark, data_dir):
     """The four token counters of each usage line."""
-    fields = lake.extract_line_fields(_lines(spark, data_dir))
-    return fields.select("file_id", "line_no", *records.COUNTERS)
+    return lake.extract_line_fields(_lines(spark, data_dir), *records.COUNTERS)
 
 
 def extract_identity(spark, data_dir):
     """The session id and raw time text of each usage line."""
-    fields = lake.extract_line_fields(_lines(spark, data_dir))
-    return fields.select("file_id", "line_no", "session_id", "ts_text")
+    return lake.extract_line_fields(_lines(spark, data_dir), "session_id", "ts_text")
+
+
+def store_log_lines(spark, data_dir):
+    """The lake's lines stored by the day their file was last modified: files and lines per day."""
+    return line_store.store_log_lines(spark, _files(spark, data_dir), _lines(spark, data_dir), scratch_dir(spark, "line-store"))
 
 
 def ingest_log_turns(spark, data_dir):
@@ -395,7 +398,7 @@ def report_turn_counts_from_logs(spark, data_dir):
 
 
 def context_report_job(spark, data_dir):
-    """The 7-day report job: one JSON report per account, written per account."""
+    """The 7-day report job: one JSON report per account, written to a few files."""
     return jobs.context_report_job(
         spark,
         _files(spark, data_dir),

@@ -92,17 +92,30 @@ def context_report_job(
 ) -> DataFrame:
     """One JSON report per account (error object when no file qualifies).
 
-    With ``out_path`` the reports are written as text, one folder per account.
+    With ``out_path`` the reports are written there, many accounts to a file and
+    in the order of their ids; :func:`read_report` finds one of them.
     """
     reports = stored(report_json(account_reports(files, lines, days, as_of)), "report-json")
     all_owners = files.select("account_id").distinct()
     missing = all_owners.join(reports.select("account_id"), "account_id", "left_anti")
     result = reports.unionByName(no_files_report_json(missing, days))
     if out_path is not None:
-        result.repartition("account_id").write.mode("overwrite").partitionBy("account_id").text(out_path)
+        in_order = result.repartitionByRange("account_id").sortWithinPartitions("account_id")
+        in_order.write.mode("overwrite").parquet(out_path)
+        return spark.read.parquet(out_path)
     return result
 
 
+def read_report(spark: SparkSession, out_path: str, account_id: str) -> str | None:
+    """One account's report from those that :func:`context_report_job` wrote.
+
+    The files are sorted, and each names the first and last account of its parts, so
+    only the part that can hold the report is read.
+    """
+    row = spark.read.parquet(out_path).filter(F.col("account_id") == account_id).first()
+    return row and row["report_json"]
+
+
 def context_advice_job(files: DataFrame, lines: DataFrame, days: int = REPORT_DAYS, as_of=None) -> DataFrame:
     """The advice each account's 7-day report triggers: fired rules only."""
     return fired_advice(account_reports(files, lines, days, as_of))

@@ -98,22 +98,23 @@ def project_files(files: DataFrame) -> DataFrame:
     return files.where(path.endswith(".jsonl") & one_slash)
 
 
+def modified_since(days: int = REPORT_DAYS, as_of: datetime | str | None = None) -> Column:
+    """The instant ``as_of - days * 24h``; ``as_of`` defaults to the current one."""
+    if as_of is None:
+        return F.current_timestamp() - F.make_dt_interval(F.lit(days))
+    instant = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
+    return F.lit(instant - timedelta(days=days)).cast("timestamp")
+
+
 def recent_files(files: DataFrame, days: int = REPORT_DAYS, as_of: datetime | str | None = None) -> DataFrame:
     """Files modified at or after ``as_of - days * 24h``.
 
     The look-back is on the file's modification time, so old turns inside a
     recent file stay.  ``as_of`` defaults to the current instant; files modified
-    after it are kept.  Partition pruning applies when ``files`` is stored
-    partitioned by modification date.
+    after it are kept.  The lines of recent files alone are read from
+    :mod:`tokenlake.sources.line_store`.
     """
-    if as_of is None:
-        cutoff: Column = F.current_timestamp() - F.make_dt_interval(F.lit(days))
-    else:
-        instant = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(
-            str(as_of).replace("Z", "+00:00")
-        )
-        cutoff = F.lit(instant - timedelta(days=days)).cast("timestamp")
-    return files.where(F.col("modified_at") >= cutoff)
+    return files.where(F.col("modified_at") >= modified_since(days, as_of))
 
 
 def exclude_subagents(files: DataFrame, dirs: tuple[str, ...] = SUBAGENT_DIRS) -> DataFrame:
@@ -215,12 +216,13 @@ def with_extracted_turn(df: DataFrame) -> DataFrame:
     ).withColumn("ts", parse_iso_instant("ts_text"))
 
 
-def extract_line_fields(lines: DataFrame) -> DataFrame:
-    """Counters, session id and raw time of every distinct usage line, any file.
+def extract_line_fields(lines: DataFrame, *fields: str) -> DataFrame:
+    """The given fields of every distinct usage line (:func:`with_extracted_turn`), any file.
 
-    Needs only the lines; the text of a line is parsed where it is read.
+    Copies of a line parse to equal rows, so they are dropped after parsing; only the
+    fields that are wanted are parsed and cross the network.
     """
-    return parsed_lines(lines.where(is_usage_line("line")))
+    return with_extracted_turn(lines.where(is_usage_line("line"))).select("file_id", "line_no", *fields).distinct()
 
 
 def parsed_lines(usage: DataFrame) -> DataFrame:
