@@ -6,9 +6,11 @@ from tests.helpers import FILES_DDL, LINES_DDL, T0, records_df, usage_line
 
 from tokenlake.functions.expressions import exact_div, pct_one_decimal
 from tokenlake.operators import validation
+from tokenlake.operators.sessions import session_rollup, session_summary
 from tokenlake.plans import catalog, ingest
 from tokenlake.sources import lake
 from tokenlake.sources.paths import scratch_dir
+from tokenlake.sources.records import canonical_turns
 
 
 def test_division_does_not_round_before_the_floor(spark):
@@ -74,3 +76,13 @@ def test_refresh_without_a_manifest_forgets_vanished_files(spark):
     ingest.write_turns_table(ingest.log_turns_with_day(lake.jsonl_files(files), lines), table)
     got = ingest.refresh_log_turns(spark, files.where("file_id = 1"), lines, table)
     assert [r.file_id for r in got.collect()] == [1]
+
+
+def test_first_turn_at_the_peak_names_the_project(spark):
+    """One made-up file with turns of two projects that reach the same peak."""
+    places = [("q", 7, 500), ("p", 9, 500), ("a", 3, 499), ("p", 12, 500)]
+    for order in (places, places[::-1]):
+        rows = [dict(project=project, seq=seq, input_tokens=tokens) for project, seq, tokens in order]
+        turns = canonical_turns(records_df(spark, rows))
+        assert session_rollup(turns).first()["project"] == "q"
+        assert session_summary(turns).first()["project"] == "q"

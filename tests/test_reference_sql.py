@@ -21,7 +21,7 @@ from tokenlake.operators import (
     validation,
 )
 from tokenlake.plans import catalog, ingest
-from tokenlake.sources import lake
+from tokenlake.sources import lake, line_store
 
 EXACT = {
     "turn_sizes": (catalog.turn_sizes, turns.TURN_SIZES_SQL),
@@ -74,6 +74,7 @@ EXACT = {
     "usage_lines": (catalog.usage_lines, lake.USAGE_LINES_SQL),
     "extract_tokens": (catalog.extract_tokens, lake.EXTRACT_TOKENS_SQL),
     "extract_identity": (catalog.extract_identity, lake.EXTRACT_IDENTITY_SQL),
+    "store_log_lines": (catalog.store_log_lines, line_store.STORE_LOG_LINES_SQL),
     "ingest_log_turns": (catalog.ingest_log_turns, lake.INGEST_LOG_TURNS_SQL),
     "union_turn_sources": (catalog.union_turn_sources, ingest.UNION_TURN_SOURCES_SQL),
     "report_turn_counts_from_logs": (catalog.report_turn_counts_from_logs, ingest.REPORT_TURN_COUNTS_FROM_LOGS_SQL),
