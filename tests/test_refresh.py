@@ -3,6 +3,7 @@
 The small lakes here are made up for the tests.
 """
 
+import shutil
 from datetime import timedelta
 
 from tests.helpers import FILES_DDL, LINES_DDL, T0, sort_rows, usage_line
@@ -75,3 +76,17 @@ def test_two_refreshes_in_a_row(spark, tmp_path):
     got = refresh_log_turns(spark, files_df, lines_df, table)
     full = ingest_log_turns(spark, files_df, lines_df, str(tmp_path / "full"))
     assert sort_rows(got.collect()) == sort_rows(full.collect())
+
+
+def test_run_stopped_before_its_manifest(spark, tmp_path):
+    """A refresh wrote the table but not its manifest; then the file it had added vanishes."""
+    table, manifest = str(tmp_path / "turns"), tmp_path / "turns" / "_manifest"
+    state, lines = [(1, "acct", "p/a.jsonl", T0)], [_line(1, 1, 1, 6000)]
+    ingest_log_turns(spark, *_lake(spark, state, lines), table)
+    shutil.copytree(manifest, tmp_path / "old")
+    more = _lake(spark, [*state, (2, "acct", "p/b.jsonl", T0)], [*lines, _line(2, 1, 1, 7000), _line(2, 2, 5, 8000)])
+    refresh_log_turns(spark, *more, table)
+    manifest.rename(tmp_path / "new")
+    shutil.copytree(tmp_path / "old", manifest)
+    got = refresh_log_turns(spark, *_lake(spark, state, lines), table)
+    assert [(r["file_id"], r["line_no"]) for r in got.collect()] == [(1, 1)]

@@ -111,12 +111,13 @@ def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, t
     """Bring the turns table at ``table_path`` up to date with the lake.
 
     The manifest from the last run lists each file with the modification time
-    it had then and the days its rows fall on.  Files that are new or whose
+    it had then.  Files that are new or whose
     time changed are parsed again; files that vanished lose their rows; all
     other rows stay as they are.  Rows are merged per file (delete, then
     insert) and only the day partitions that gain or lose rows are read and
     rewritten; the list of those days (bounded by the calendar) is the only
-    thing brought to the driver, to prune partitions.  With no change nothing
+    thing brought to the driver, to prune partitions.  They come from the table, of
+    which two columns are read, so a run may stop at any step.  With no change nothing
     is written.  Without a manifest (a first run, or one that was stopped before
     it wrote one) the table is written anew from all files.
     """
@@ -133,12 +134,19 @@ def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, t
     else:
         seen = spark.createDataFrame([], "file_id bigint, seen_at timestamp, days array<date>, has_untimed boolean")
     # The changed set is written once so every later step sees the same files.
+    if known and path_exists(spark, f"{table_path}/_SUCCESS"):
+        existing = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(table_path)
+    else:
+        existing = spark.createDataFrame([], LOG_TURNS_TABLE_DDL)
+    # Where rows lie is asked of the table itself: a run may have stopped before it wrote its manifest.
+    existing.select("file_id", "day").distinct().write.parquet(f"{stage_root}/placed")
+    placed = spark.read.schema("file_id bigint, day date").parquet(f"{stage_root}/placed")
     changed = listing.join(seen.select("file_id", "seen_at"), "file_id", "left").where(
         F.col("seen_at").isNull() | (F.col("seen_at") != F.col("modified_at"))
     ).select("file_id", "file_path", "modified_at")
     changed.write.parquet(f"{stage_root}/changed")
     changed = spark.read.parquet(f"{stage_root}/changed")
-    vanished = seen.join(listing, "file_id", "left_anti").select("file_id")
+    vanished = seen.select("file_id").union(placed.select("file_id")).distinct().join(listing, "file_id", "left_anti")
     touched = changed.select("file_id").unionByName(vanished)
     touched.write.parquet(f"{stage_root}/touched")
     touched = spark.read.parquet(f"{stage_root}/touched")
@@ -149,17 +157,10 @@ def refresh_log_turns(spark: SparkSession, files: DataFrame, lines: DataFrame, t
     fresh = log_turns_with_day(changed, lines, narrow_first=True)
     fresh.write.parquet(f"{stage_root}/fresh")
     fresh = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(f"{stage_root}/fresh")
-    old = seen.join(touched, "file_id", "left_semi")
-    old_days = old.select(F.explode("days").alias("day"))
+    old_days = placed.join(touched, "file_id", "left_semi").select("day")
     day_rows = old_days.unionByName(fresh.select("day")).where(F.col("day").isNotNull()).distinct().collect()
     days = sorted(r["day"] for r in day_rows)
-    untimed = bool(old.where("has_untimed").limit(1).count()) or bool(
-        fresh.where(F.col("day").isNull()).limit(1).count()
-    )
-    if known and path_exists(spark, f"{table_path}/_SUCCESS"):
-        existing = spark.read.schema(LOG_TURNS_TABLE_DDL).parquet(table_path)
-    else:
-        existing = spark.createDataFrame([], LOG_TURNS_TABLE_DDL)
+    untimed = not old_days.unionByName(fresh.select("day")).where(F.col("day").isNull()).isEmpty()
     kept = existing.where(_day_filter(days, untimed)).join(touched, "file_id", "left_anti")
     staged_path = f"{stage_root}/rows"
     kept.unionByName(fresh.select(*existing.columns)).repartitionByRange("day", "file_id", "line_no").write.partitionBy(
