@@ -288,6 +288,26 @@ def union_logs(sources: dict) -> tuple[DataFrame, DataFrame]:
     return files_out, lines_out
 
 
+def read_lakes(spark: SparkSession, folders: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`union_logs` of stored lakes, ``{account_id: folder}``, with one scan for each table.
+
+    Each folder holds ``log_files.parquet`` and ``log_lines.parquet``.  A row's account
+    follows from the path of its file, so the plan is the same for two lakes and for
+    thousands.
+    """
+    place = lambda path: F.regexp_replace(path, "^file:/+", "/")
+    qualified = [(str(spark._jvm.org.apache.hadoop.fs.Path(folder).toUri()).rstrip("/"), account) for account, folder in folders.items()]
+    owners = spark.createDataFrame(qualified, "folder string, account_id string").withColumn("folder", place("folder"))
+
+    def table(name: str, schema: T.StructType) -> DataFrame:
+        read = spark.read.schema(schema).parquet(*[f"{folder.rstrip('/')}/{name}.parquet" for folder in folders.values()])
+        folder = place(F.substring_index(F.col("_metadata.file_path"), f"/{name}.parquet", 1))
+        owned = read.drop("account_id").withColumn("folder", folder).join(owners, "folder")
+        return owned.withColumn("file_id", F.xxhash64("account_id", "file_id")).select(*schema.names)
+
+    return table("log_files", LOG_FILES_SCHEMA), table("log_lines", LOG_LINES_SCHEMA)
+
+
 # ---------------------------------------------------------------- a tree of files
 
 
