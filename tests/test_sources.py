@@ -10,7 +10,6 @@ from tests.helpers import usage_line
 from tokenlake.sources.lake import extract_turns, import_log_tree, read_log_files, read_log_tree
 from tokenlake.sources.paths import MissingLogRoot
 from tokenlake.sources.records import SchemaMismatch, read_turn_records
-from tokenlake.sources.tree import list_logs, number_lines, read_pieces
 
 
 def test_log_tree_round_trip(spark, tmp_path):
@@ -116,14 +115,19 @@ def test_import_reads_names_that_spark_skips(spark, tmp_path):
         import_log_tree(spark, str(tmp_path / "absent"))
 
 
-@pytest.mark.parametrize("piece", [1, 2, 3, 7, 1000])
-def test_long_files_are_read_in_pieces(spark, tmp_path, piece):
-    texts = {"a/one.jsonl": "x\n\nlonger line\ny", "a/two.jsonl": "\n\n", "a/empty.jsonl": ""}
-    (tmp_path / "a").mkdir()
+@pytest.mark.parametrize("part_bytes", [1, 2, 3, 7, 1000])
+@pytest.mark.parametrize("folder", ["a", "_a"])
+def test_long_files_are_read_in_parts(spark, tmp_path, folder, part_bytes):
+    texts = {f"{folder}/one.jsonl": "x\n\nlonger line\ny", f"{folder}/two.jsonl": "\n\n", f"{folder}/empty.jsonl": ""}
+    (tmp_path / folder).mkdir()
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
-    read = read_pieces(list_logs(spark, str(tmp_path)), str(tmp_path), piece)
-    got = number_lines(read.withColumn("is_end", F.col("line").isNull()), "is_end").collect()
-    expected = [("a/one.jsonl", 1, "x"), ("a/one.jsonl", 2, ""), ("a/one.jsonl", 3, "longer line"), ("a/one.jsonl", 4, "y")]
-    expected += [("a/two.jsonl", 1, ""), ("a/two.jsonl", 2, "")]
-    assert sorted((r["path"], r["line_no"], r["line"]) for r in got) == expected
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", f"{part_bytes}b")
+    try:
+        files, lines = read_log_tree(spark, str(tmp_path), "acct")
+        got = lines.join(files, "file_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    expected = [("one", 1, "x"), ("one", 2, ""), ("one", 3, "longer line"), ("one", 4, "y"), ("two", 1, ""), ("two", 2, "")]
+    assert sorted((r["file_path"], r["line_no"], r["line"]) for r in got) == [(f"{folder}/{name}.jsonl", n, line) for name, n, line in expected]

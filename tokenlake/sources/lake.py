@@ -325,10 +325,9 @@ def read_log_tree(
     named = {"account_id": F.lit(account_id), "file_path": F.col("path")}
     file_id = F.xxhash64("account_id", "file_path")
     files = logs.withColumns(named).select(file_id.alias("file_id"), "account_id", "file_path", "modified_at")
-    if modified_since is not None:
-        logs = logs.where(F.col("modified_at") >= F.lit(modified_since))
-    read = tree.read_pieces(logs, root).withColumn("is_end", F.col("line").isNull())
-    lines = tree.number_lines(stored(read, "tree-lines"), "is_end").withColumns(named)
+    recent = F.lit(True) if modified_since is None else F.col("modified_at") >= F.lit(modified_since)
+    read = tree.read_lines(logs, root, lambda found: found.where(recent))
+    lines = tree.number_lines(stored(read, "tree-lines")).withColumns(named)
     return files, lines.select(file_id.alias("file_id"), "line_no", "account_id", "line")
 
 
@@ -341,16 +340,19 @@ def import_log_tree(
     ``as_of - days * 24h`` and are not below a ``subagents`` folder; older files
     stay unread.  A line counts as the report reads it, whole JSON or not.
     Lines are parsed where they are read, so their text is neither stored nor
-    shuffled.  A missing root raises
-    :class:`~tokenlake.sources.paths.MissingLogRoot`.
+    shuffled; of other lines only the places are stored, to number the lines.
+    A missing root raises :class:`~tokenlake.sources.paths.MissingLogRoot`.
     """
     inside = {"account_id": F.substring_index("path", "/", 1), "file_path": F.regexp_extract("path", "(?s)^[^/]*/(.*)$", 1)}
-    logs = tree.list_logs(spark, root).withColumns(inside).where("file_path != ''")
-    read = tree.read_pieces(exclude_subagents(recent_files(logs, days, as_of)), root)
-    wanted = read.where(F.col("line").isNull() | is_usage_line("line", require_type=True))
-    parsed = with_extracted_turn(wanted).withColumn("is_end", F.col("line").isNull())
-    turns = stored(parsed.select("path", "start", "place", "is_end", "session_id", "ts_text", *COUNTERS), "tree-turns")
-    placed = tree.number_lines(turns, "is_end").withColumns(inside)
+
+    def wanted(logs: DataFrame) -> DataFrame:
+        return exclude_subagents(recent_files(logs.withColumns(inside).where("file_path != ''"), days, as_of))
+
+    read = tree.read_lines(tree.list_logs(spark, root), root, wanted)
+    usage = read.withColumn("line", F.when(is_usage_line("line", require_type=True), F.col("line")))
+    parsed = with_extracted_turn(usage).withColumn("is_usage", F.col("line").isNotNull())
+    turns = stored(parsed.select("path", "start", "place", "is_usage", "session_id", "ts_text", *COUNTERS), "tree-turns")
+    placed = tree.number_lines(turns, F.col("is_usage")).withColumns(inside)
     return placed.select(
         "account_id", "file_path", "line_no", project_of_path(F.col("path")).alias("project"), "session_id", "ts_text", *COUNTERS
     )
