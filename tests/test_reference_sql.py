@@ -10,7 +10,9 @@ from tests.helpers import duck, sort_rows
 from tokenlake.operators import (
     approx,
     breakdowns,
+    context_use,
     diagnostics,
+    handoffs,
     limits,
     report,
     rules,
@@ -63,6 +65,8 @@ EXACT = {
     "blocks_by_plan": (catalog.blocks_by_plan, limits.BLOCKS_BY_PLAN_SQL),
     "model_usage": (catalog.model_usage, spending.MODEL_USAGE_SQL),
     "prompt_costs": (catalog.prompt_costs, spending.PROMPT_COSTS_SQL),
+    "tool_context_growth": (catalog.tool_context_growth, context_use.TOOL_CONTEXT_GROWTH_SQL),
+    "session_handoffs": (catalog.session_handoffs, handoffs.SESSION_HANDOFFS_SQL),
     "stream_flag_sessions_with_project": (catalog.stream_flag_sessions_with_project, sessions.FLAG_SESSIONS_SQL),
     "approx_heavy_sessions": (catalog.approx_heavy_sessions, approx.APPROX_HEAVY_SESSIONS_SQL),
     "turn_records_validation": (catalog.turn_records_validation, validation.TURN_RECORDS_VALIDATION_SQL),

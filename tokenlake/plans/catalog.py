@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenlake.operators import (
     approx,
     breakdowns,
+    context_use,
     diagnostics,
+    handoffs,
     limits,
     report,
     rules,
@@ -302,6 +304,21 @@ def prompt_costs(spark, data_dir):
     return spending.prompt_costs(_files(spark, data_dir), _lines(spark, data_dir))
 
 
+def tool_context_growth(spark, data_dir):
+    """Per account and tool: uses, and how much the context grew by the next model call."""
+    return context_use.tool_context_growth(_files(spark, data_dir), _lines(spark, data_dir))
+
+
+def clear_context_savings(spark, data_dir):
+    """Per account: context tokens as sent, and with every session cleared before 200K."""
+    return context_use.clear_context_savings(_turns(spark, data_dir, _SESSION_ORDER, _timed()))
+
+
+def session_handoffs(spark, data_dir):
+    """Per session: its last prompt and the files it worked on, to start the next one from."""
+    return handoffs.session_handoffs(_files(spark, data_dir), _lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- approximate
 
 
