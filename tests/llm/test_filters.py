@@ -204,6 +204,24 @@ def test_common_licenses_in_any_punctuation(spark):
     assert {tuple(r.words) for r in licenses.find_licenses(placed).collect()} == {(4,)}
 
 
+def test_tags_and_titles_of_licenses(spark):
+    expected = {
+        "// SPDX-License-Identifier: MIT\nint x;": [("MIT", 1)],
+        "a b # spdx-license-identifier: (Apache-2.0 OR GPL-2.0-or-later WITH Classpath-exception-2.0) AND Zlib": [
+            ("Apache-2.0", 3), ("GPL-2.0", 3), ("Zlib", 3),
+        ],
+        "SPDX-License-Identifier: BSD-3-Clause */ rest of it": [("BSD", 0)],
+        "SPDX-License-Identifier:": [],
+        "é\n# MIT License\n\nCopyright": [("MIT", 2)],
+        "x\r\n  The BSD 3-Clause License.\r\ny": [("BSD", 2)],
+        "We talked about the MIT License for long": [],
+        "MIT License": [("MIT", 0)],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: list(zip(r.licenses, r.words)) for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(enumerate(expected.values()))
+
+
 def test_long_logins_in_urls(spark):
     # The user name and the token are made up for the test.
     url = "https://" + "u" * 70 + ":" + "t0" * 47 + "@host.example/x.git"

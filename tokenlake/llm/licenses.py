@@ -9,6 +9,9 @@ value each; with the default number of bands a notice that is 80 % present
 meets its window with a probability above 99.9 %.  Every pair that meets is
 then checked exactly: the share of the notice's shingles found in the window,
 and whether the license's name and version stand where the notice has them.
+
+Notices of fewer than five words have no shingles.  SPDX tags, and lines that
+hold nothing but a license's title, are therefore searched for as they are.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tokenlake.llm.textbytes import SPACE, Texts, Words, find_words, shingles, slices, text_bytes
@@ -117,6 +121,23 @@ NOTICES = {
     for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
 }
 
+#: Titles that name a license when they have a line to themselves.
+TITLES = {
+    "MIT License": "MIT",
+    "MIT License (MIT)": "MIT",
+    "ISC License": "ISC",
+    "Unlicense": "Unlicense",
+    "BSD License": "BSD",
+    **{f"{title} License": "BSD" for n in (2, 3) for title in (f"BSD {n}-Clause", f"{n}-Clause BSD")},
+    "Apache License 2.0": "Apache-2.0",
+    "Apache License, Version 2.0": "Apache-2.0",
+    "Mozilla Public License 2.0": "MPL-2.0",
+    "Mozilla Public License Version 2.0": "MPL-2.0",
+}
+TAG = r"SPDX-License-Identifier:[ \t]*([^\r\n]*)"
+TITLE_LINE = r"^[^0-9A-Za-z\n]*(?:the )?(" + "|".join(map(re.escape, TITLES)) + r")[^0-9A-Za-z\n]*$"
+SHORT = re.compile(f"(?im){TAG}|{TITLE_LINE}")
+
 #: By byte value: letters in lower case, digits and parts of longer characters; a blank for all else.
 PLAIN = np.array([ord(chr(b).lower()) if chr(b).isalnum() and b < 128 else b if b > 127 else 32 for b in range(256)], np.uint8)
 
@@ -224,6 +245,32 @@ def one_of_family(hashes: np.ndarray, key: np.uint32) -> np.ndarray:
     return h ^ (h >> np.uint32(15))
 
 
+def tagged_licenses(expression: str) -> list[str]:
+    """Names of the licenses in an SPDX expression such as ``(MIT OR GPL-2.0-or-later WITH exception)``."""
+    known = {name.lower(): name for name in NOTICES}
+    ids = re.findall(r"[0-9A-Za-z][0-9A-Za-z.+-]*", re.sub(r"(?i)\bwith\s+[0-9A-Za-z.-]+", " ", expression))
+    # A tag may be followed by other text; only operators join licenses.
+    names: list[str] = []
+    for i, name in enumerate(ids[::2]):
+        if i and ids[2 * i - 1].upper() not in ("AND", "OR"):
+            break
+        plain = re.sub(r"(?i)(-only|-or-later|\+)$", "", name).rstrip(".-")
+        names.append("BSD" if plain.upper().startswith("BSD-") else known.get(plain.lower(), plain))
+    return names
+
+
+def short_notices(text: str) -> list[tuple[str, int]]:
+    """License and place, in words between white space, of every SPDX tag and title line."""
+    found = []
+    for match in SHORT.finditer(text):
+        names = [next(n for t, n in TITLES.items() if t.lower() == match[2].lower())] if match[2] else tagged_licenses(match[1])
+        start = match.start(2) if match[2] else match.start()
+        # The word that holds the first letter counts as the place.
+        place = len(re.findall(r"[^\x20\x09-\x0D]+", text[: start + 1])) - 1
+        found += [(name, place) for name in names]
+    return found
+
+
 def find_licenses(
     documents: DataFrame, notices: dict[str, list[str]] | None = None, containment: float = 0.8, bands: int = 28
 ) -> DataFrame:
@@ -261,6 +308,10 @@ def find_licenses(
                     # Places count words between white space.
                     blank = SPACE[texts.data[texts.starts[doc] : words.starts[word] + 1]]
                     names[name] = (-share, int((~blank[1:] & blank[:-1]).sum() - blank[0]))
+            short = pc.fill_null(pc.match_substring_regex(part.column("text"), SHORT.pattern), False)
+            for doc in np.flatnonzero(short.to_numpy(zero_copy_only=False)).tolist():
+                for name, place in short_notices(part.column("text")[doc].as_py()):
+                    found[doc][name] = min(found[doc].get(name, (1.0, place)), (1.0, place), key=lambda f: (-f[0], f[1]))
             rows = [sorted(f.items()) for f in found]
             yield pa.RecordBatch.from_arrays(
                 [
