@@ -308,7 +308,8 @@ def find_licenses(
                     # Places count words between white space.
                     blank = SPACE[texts.data[texts.starts[doc] : words.starts[word] + 1]]
                     names[name] = (-share, int((~blank[1:] & blank[:-1]).sum() - blank[0]))
-            short = pc.fill_null(pc.match_substring_regex(part.column("text"), SHORT.pattern), False)
+            # The tag and all titles have this word.
+            short = pc.fill_null(pc.match_substring(part.column("text"), "license", ignore_case=True), False)
             for doc in np.flatnonzero(short.to_numpy(zero_copy_only=False)).tolist():
                 for name, place in short_notices(part.column("text")[doc].as_py()):
                     found[doc][name] = min(found[doc].get(name, (1.0, place)), (1.0, place), key=lambda f: (-f[0], f[1]))
