@@ -38,3 +38,9 @@ def test_only_wanted_fields_are_shuffled(spark, data_root):
     plan = _plan(catalog.extract_tokens(spark, f"{data_root}/sf0.001"))
     assert "sessionId" not in plan and "timestamp" not in plan
     assert "input_tokens" not in _plan(catalog.extract_identity(spark, f"{data_root}/sf0.001")).replace('"input_tokens"', "")
+
+
+def test_final_context_needs_no_sort_of_all_turns(spark, data_root):
+    plan = _plan(catalog.session_profile(spark, f"{data_root}/sf0.001"))
+    # The turns at each session's latest time are picked before copies are removed, and only they are sorted.
+    assert plan.rindex("LeftSemi") > plan.rindex("HashAggregate") and "Sort " not in plan[plan.rindex("HashAggregate") :]
